@@ -74,3 +74,27 @@ def party_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sort_array(F.collect_list("account_id")).alias("accounts"),
         F.sum("primary").cast("bigint").alias("primary_rows"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the plain-column jobs.
+
+LOOKUP_LEFT_JOIN_SQL = """
+SELECT r.account_id, r.party_id, r.relation_type, r.relation_start_date,
+       a.address_line_1, a.address_line_2, a.city, a.postal_code, a.country_of_address, a.address_start_date
+FROM relations r LEFT JOIN addresses a ON r.party_id = a.party_id
+"""
+
+ATTACH_CHILDREN_SQL = """
+SELECT a.account_id, a.source_sys, c.party_ids
+FROM accounts a LEFT JOIN (
+  SELECT account_id, list(party_id ORDER BY party_id NULLS FIRST) AS party_ids
+  FROM relations WHERE account_id IS NOT NULL GROUP BY account_id
+) c ON a.account_id = c.account_id
+"""
+
+PARTY_DOCUMENTS_SQL = """
+SELECT party_id, count(*) AS relation_rows,
+       coalesce(list_sort(list_distinct(list(account_id))), []) AS accounts,
+       count(*) FILTER (WHERE relation_type = 'F-N') AS primary_rows
+FROM relations WHERE party_id IS NOT NULL GROUP BY party_id
+"""

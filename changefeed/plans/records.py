@@ -112,3 +112,10 @@ def event_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 def account_rows_as_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each accounts row as a message keyed by its id, the whole row as JSON."""
     return keyed_json_messages(read_table(spark, folder, "accounts"), F.col("account_id"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the plain-column jobs.
+
+FILTER_ACTIVE_SQL = "SELECT * FROM accounts WHERE active_ind = 1"
+
+ACTIVE_COUNT_SQL = "SELECT count(*) FILTER (WHERE active_ind = 1) AS active FROM accounts"

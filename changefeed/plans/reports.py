@@ -163,3 +163,92 @@ def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
     party_part = profiling.stack_metrics(party_metrics, ["relations", "no_address", "addresses"])
     return account_part.unionByName(party_part)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each report returns.
+
+DUPLICATE_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS name, (SELECT count(*) FROM {t}) AS row_count, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated"
+    for t in FEED_TABLES
+)
+
+LOAD_DATE_COUNTS_SQL = """
+SELECT 'accounts' AS name, load_date, count(*) AS row_count, count(DISTINCT account_id) AS ids
+FROM accounts GROUP BY load_date
+UNION ALL
+SELECT 'relations', load_date, count(*), count(DISTINCT account_id) FROM relations GROUP BY load_date
+UNION ALL
+SELECT 'addresses', load_date, count(*), count(DISTINCT party_id) FROM addresses GROUP BY load_date
+"""
+
+RELATIONS_PER_ACCOUNT_HISTOGRAM_SQL = """
+WITH k AS (SELECT DISTINCT account_id FROM accounts WHERE account_id IS NOT NULL),
+     n AS (SELECT account_id, count(*) AS n FROM relations WHERE account_id IS NOT NULL GROUP BY account_id)
+SELECT CAST(coalesce(n.n, 0) AS BIGINT) AS relations, count(*) AS accounts
+FROM k LEFT JOIN n ON k.account_id = n.account_id
+GROUP BY 1
+"""
+
+TOP_PARTIES_BY_ACCOUNTS_SQL = """
+WITH c AS (
+  SELECT party_id, count(DISTINCT account_id) AS accounts
+  FROM relations WHERE party_id IS NOT NULL GROUP BY party_id
+)
+SELECT CAST(row_number() OVER (ORDER BY accounts DESC, party_id) AS INTEGER) AS rank, party_id, accounts
+FROM c ORDER BY accounts DESC, party_id LIMIT 20
+"""
+
+ORPHAN_RELATIONS_SQL = """
+SELECT * FROM relations r
+WHERE r.account_id IS NULL OR NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = r.account_id)
+"""
+
+RELATIONS_WITHOUT_ADDRESS_SQL = """
+SELECT * FROM relations r
+WHERE r.party_id IS NULL OR NOT EXISTS (SELECT 1 FROM addresses a WHERE a.party_id = r.party_id)
+"""
+
+ACCOUNTS_WITHOUT_RELATIONS_SQL = """
+SELECT * FROM accounts a
+WHERE a.account_id IS NULL OR NOT EXISTS (SELECT 1 FROM relations r WHERE r.account_id = a.account_id)
+"""
+
+MULTI_ADDRESS_PARTIES_SQL = """
+SELECT party_id, count(*) AS address_rows,
+       count(DISTINCT {'l1': address_line_1, 'l2': address_line_2, 'c': city, 'p': postal_code,
+                       'k': country_of_address, 'd': address_start_date}) AS distinct_addresses
+FROM addresses WHERE party_id IS NOT NULL
+GROUP BY party_id HAVING count(*) >= 2
+"""
+
+BRANCH_COUNTRY_CHECK_SQL = """
+SELECT * FROM (
+  SELECT a.load_date, a.account_id, a.branch_code, a.country,
+         CASE WHEN b.branch_code IS NULL THEN 'unknown_branch'
+              WHEN a.country IS NULL OR a.country <> b.country THEN 'country_mismatch' END AS issue
+  FROM accounts a LEFT JOIN branches b ON a.branch_code = b.branch_code
+) WHERE issue IS NOT NULL
+"""
+
+FEED_QUALITY_REPORT_SQL = """
+WITH r AS (SELECT account_id, count(*) AS n FROM relations WHERE account_id IS NOT NULL GROUP BY account_id),
+     acc AS (SELECT account_id, max(CASE WHEN active_ind = 1 THEN 1 ELSE 0 END) AS any_active
+             FROM accounts WHERE account_id IS NOT NULL GROUP BY account_id)
+SELECT 'accounts' AS metric, (SELECT count(*) FROM accounts) AS value
+UNION ALL SELECT 'active', (SELECT count(*) FROM accounts WHERE active_ind = 1)
+UNION ALL SELECT 'no_title', (SELECT count(*) FROM accounts WHERE legal_title_1 IS NULL AND legal_title_2 IS NULL)
+UNION ALL SELECT 'no_tax', (SELECT count(*) FROM accounts WHERE tax_id_type IS NULL AND tax_id IS NULL)
+UNION ALL SELECT 'no_relations', (SELECT count(*) FROM accounts a
+    WHERE a.account_id IS NULL OR a.account_id NOT IN (SELECT account_id FROM r))
+UNION ALL SELECT 'relations', (SELECT count(*) FROM relations)
+UNION ALL SELECT 'no_address', (SELECT count(*) FROM relations x
+    WHERE x.party_id IS NULL OR NOT EXISTS (SELECT 1 FROM addresses d WHERE d.party_id = x.party_id))
+UNION ALL SELECT 'unknown_account', (SELECT count(*) FROM relations x
+    WHERE x.account_id IS NULL OR x.account_id NOT IN (SELECT account_id FROM acc))
+UNION ALL SELECT 'inactive_only', (SELECT count(*) FROM relations x JOIN acc ON x.account_id = acc.account_id
+    WHERE acc.any_active = 0)
+UNION ALL SELECT 'max_relations', (SELECT coalesce(max(n), 0) FROM r)
+UNION ALL SELECT 'addresses', (SELECT count(*) FROM addresses)
+"""

@@ -4,43 +4,68 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Column names and types of the three feeds, in delivery (CSV header) order.
-ACCOUNTS_DDL = (
-    "load_date date, active_ind tinyint, account_id string, source_sys string, "
-    "account_start_date timestamp, legal_title_1 string, legal_title_2 string, "
-    "tax_id_type string, tax_id string, branch_code string, country string"
+_TYPES = {
+    "date": T.DateType(),
+    "tinyint": T.ByteType(),
+    "string": T.StringType(),
+    "timestamp": T.TimestampType(),
+}
+
+
+def _columns(*pairs: tuple[str, str]) -> T.StructType:
+    return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in pairs])
+
+
+# Column names and types of the feeds, in delivery (CSV header) order.
+ACCOUNTS = _columns(
+    ("load_date", "date"), ("active_ind", "tinyint"), ("account_id", "string"), ("source_sys", "string"),
+    ("account_start_date", "timestamp"), ("legal_title_1", "string"), ("legal_title_2", "string"),
+    ("tax_id_type", "string"), ("tax_id", "string"), ("branch_code", "string"), ("country", "string"),
 )
-RELATIONS_DDL = (
-    "load_date date, account_id string, party_id string, relation_type string, "
-    "relation_start_date timestamp"
+RELATIONS = _columns(
+    ("load_date", "date"), ("account_id", "string"), ("party_id", "string"), ("relation_type", "string"),
+    ("relation_start_date", "timestamp"),
 )
-ADDRESSES_DDL = (
-    "load_date date, party_id string, address_line_1 string, address_line_2 string, "
-    "city string, postal_code string, country_of_address string, address_start_date date"
+ADDRESSES = _columns(
+    ("load_date", "date"), ("party_id", "string"), ("address_line_1", "string"), ("address_line_2", "string"),
+    ("city", "string"), ("postal_code", "string"), ("country_of_address", "string"),
+    ("address_start_date", "date"),
 )
-BRANCHES_DDL = "branch_code string, branch_name string, country string"
+BRANCHES = _columns(("branch_code", "string"), ("branch_name", "string"), ("country", "string"))
 
-ENTITY_DDL = {
-    "accounts": ACCOUNTS_DDL,
-    "relations": RELATIONS_DDL,
-    "addresses": ADDRESSES_DDL,
-}
 
+def ddl(schema: T.StructType) -> str:
+    """The schema as a DDL column list, e.g. ``load_date date, account_id string``."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
 
-def struct_type(ddl: str) -> T.StructType:
-    """The ``StructType`` of a DDL column list; every field nullable."""
-    return T.StructType.fromDDL(ddl)
+
+ACCOUNTS_DDL = ddl(ACCOUNTS)
+RELATIONS_DDL = ddl(RELATIONS)
+ADDRESSES_DDL = ddl(ADDRESSES)
+BRANCHES_DDL = ddl(BRANCHES)
+
+ENTITY_SCHEMAS = {"accounts": ACCOUNTS, "relations": RELATIONS, "addresses": ADDRESSES}
+ENTITY_DDL = {name: ddl(schema) for name, schema in ENTITY_SCHEMAS.items()}
+_BY_DDL = {ddl(s): s for s in (ACCOUNTS, RELATIONS, ADDRESSES, BRANCHES)}
+
+
+def struct_type(text: str) -> T.StructType:
+    """The ``StructType`` of one of the declared DDL column lists."""
+    try:
+        return _BY_DDL[text]
+    except KeyError:
+        raise ValueError(f"not a declared schema: {text!r}") from None
 
 
-def column_names(ddl: str) -> list[str]:
-    return [f.name for f in struct_type(ddl).fields]
+def column_names(text: str) -> list[str]:
+    return [f.name for f in struct_type(text).fields]
 
 
 def entity_schema(entity: str) -> T.StructType:
     try:
-        return struct_type(ENTITY_DDL[entity])
+        return ENTITY_SCHEMAS[entity]
     except KeyError:
-        raise ValueError(f"unknown entity {entity!r}; expected one of {sorted(ENTITY_DDL)}") from None
+        raise ValueError(f"unknown entity {entity!r}; expected one of {sorted(ENTITY_SCHEMAS)}") from None
 
 
 def _change(value_type: T.DataType) -> T.StructType:
