@@ -106,14 +106,15 @@ def relation_changes(relations: DataFrame) -> DataFrame:
     )
 
 
-def relations_with_address(relations: DataFrame, addresses: DataFrame) -> DataFrame:
+def relations_with_address(relations: DataFrame, addresses: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Each relation with its party's address, as raw columns (no change records).
 
     ``address`` is the nested address struct, null when the party has no address row.
+    ``by`` adds columns both sides must also share, such as the delivery day.
     """
-    lookup = addresses.select("party_id", address_value().alias("address"))
-    rel = relations.select("account_id", "party_id", "relation_type", "relation_start_date")
-    return lookup_left_join(rel, lookup, "party_id")
+    lookup = addresses.select("party_id", *by, address_value().alias("address"))
+    rel = relations.select("account_id", "party_id", *by, "relation_type", "relation_start_date")
+    return lookup_left_join(rel, lookup, ["party_id", *by])
 
 
 def _wrap_relation(element: Column) -> Column:
@@ -126,18 +127,19 @@ def _wrap_relation(element: Column) -> Column:
     )
 
 
-def party_relations(relations: DataFrame, addresses: DataFrame) -> DataFrame:
+def party_relations(relations: DataFrame, addresses: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``account_id`` of relations with ``partyRelations``, the array of its relations.
 
     Raw values are collected and wrapped after the shuffle, so the constant parts of the
     change records never travel. Elements are sorted on (party, role, start, address),
-    which gives the same array on every run.
+    which gives the same array on every run. With ``by`` (e.g. the delivery day) the
+    address lookup and the grouping also match on those columns.
     """
-    joined = relations_with_address(relations, addresses)
+    joined = relations_with_address(relations, addresses, by)
     grouped = collect_children(
-        joined, "account_id", ["party_id", "relation_type", "relation_start_date", "address"], "children"
+        joined, ["account_id", *by], ["party_id", "relation_type", "relation_start_date", "address"], "children"
     )
-    return grouped.select("account_id", F.transform("children", _wrap_relation).alias("partyRelations"))
+    return grouped.select("account_id", *by, F.transform("children", _wrap_relation).alias("partyRelations"))
 
 
 def contract_documents(
@@ -145,16 +147,18 @@ def contract_documents(
     relations: DataFrame,
     addresses: DataFrame,
     keep: tuple[str, ...] = (),
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """One document per accounts row: its id, any ``keep`` columns, six change records
     and ``partyRelations``.
 
     ``partyRelations`` is null (not empty) for an account without relations and for a
     null id. Relations of unknown accounts are dropped. Repeated account rows each get
-    the same array.
+    the same array. With ``by`` (e.g. the delivery day) relations and addresses must
+    also share those columns with the account row.
     """
-    docs = accounts.select("account_id", *keep, *account_attribute_columns())
-    return attach_children(docs, party_relations(relations, addresses), "account_id")
+    docs = accounts.select("account_id", *by, *keep, *account_attribute_columns())
+    return attach_children(docs, party_relations(relations, addresses, by), ["account_id", *by])
 
 
 def contract_payload() -> Column:

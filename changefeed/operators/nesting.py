@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup_left_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def lookup_left_join(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Add the ``lookup`` columns to every row with an equal ``key``.
 
     Left outer equi-join: a row without a match is kept once with null lookup columns,
@@ -37,7 +37,7 @@ def lookup_left_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
 def collect_children(
     rows: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     fields: Sequence[str | Column],
     name: str,
     *,
@@ -53,10 +53,11 @@ def collect_children(
     collected = F.collect_list(element)
     if sort:
         collected = F.sort_array(collected)
-    return rows.groupBy(key).agg(collected.alias(name))
+    keys = [key] if isinstance(key, str) else list(key)
+    return rows.groupBy(*keys).agg(collected.alias(name))
 
 
-def attach_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+def attach_children(parents: DataFrame, children: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Attach the grouped ``children`` to every parent row with an equal ``key``.
 
     Every parent row survives, repeats included; a parent without children, or with

@@ -39,12 +39,15 @@ def contract_event_rows(
     active_only: bool = True,
     load_date=None,
     run_at: datetime | str | None = None,
+    same_day: bool = False,
 ) -> DataFrame:
     """``account_id`` plus ``(eventHeader, keys, payload)`` for each accounts row.
 
     ``active_only`` keeps accounts whose flag is 1. ``load_date`` restricts all three
-    feeds to one delivery day. ``run_at`` makes the output reproducible: the header
-    time becomes that instant in UTC and the event id a UUID of the account row's values.
+    feeds to one delivery day. ``same_day`` gives each account row only the relations
+    and addresses delivered on its own day, for many days in one job. ``run_at`` makes
+    the output reproducible: the header time becomes that instant in UTC and the event
+    id a UUID of the account row's values.
     """
     if load_date is not None:
         accounts, relations, addresses = (for_load_date(d, load_date) for d in (accounts, relations, addresses))
@@ -58,7 +61,8 @@ def contract_event_rows(
         keep = (EVENT_ID_COLUMN,)
         event_id = F.col(EVENT_ID_COLUMN)
         event_time = fixed_time(run_at)
-    docs = contract_documents(accounts, relations, addresses, keep)
+    by = ("load_date",) if same_day else ()
+    docs = contract_documents(accounts, relations, addresses, keep, by)
     return contract_events(docs, event_type, event_id, event_time)
 
 
@@ -71,6 +75,7 @@ def contract_messages(
     active_only: bool = True,
     load_date=None,
     run_at: datetime | str | None = None,
+    same_day: bool = False,
 ) -> DataFrame:
     """``(key, value)``: the account id and the event as compact JSON, one per accounts row."""
     events = contract_event_rows(
@@ -81,6 +86,7 @@ def contract_messages(
         active_only=active_only,
         load_date=load_date,
         run_at=run_at,
+        same_day=same_day,
     )
     return events_to_messages(events)
 
