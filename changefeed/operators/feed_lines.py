@@ -19,8 +19,10 @@ from changefeed import schemas
 # One CSV field: a quoted field (doubled inner quotes, commas allowed), an unquoted
 # field that does not start with a quote and holds no comma, or nothing.
 FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
-# The same, captured, with the comma or line start before it, for extraction.
-FIELD_CAPTURE = r'(?:\A|,)("(?:[^"]|"")*"|[^,"][^,]*|)'
+# The same, captured, with the comma before it. Lines get a leading comma before
+# extraction, so no match is empty (an empty match would make the search skip a
+# character and lose an empty first field).
+FIELD_CAPTURE = r',("(?:[^"]|"")*"|[^,"][^,]*|)'
 DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIMESTAMP_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})\z"
 INTEGER_SHAPE = r"\A[+-]?[0-9]+\z"
@@ -109,7 +111,7 @@ def line_checks(text: Column, ddl: str) -> tuple[Column, list[Column]]:
     """(whether a line is a valid row of ``ddl``, the raw values of its fields)."""
     fields = _fields(ddl)
     shape = r"\A" + ",".join([FIELD] * len(fields)) + r"\z"
-    parts = F.regexp_extract_all(text, F.lit(FIELD_CAPTURE), 1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_CAPTURE), 1)
     values = [_unquote(F.try_element_at(parts, F.lit(i + 1))) for i in range(len(fields))]
     types_ok = [_field_ok(v, f.dataType) for v, f in zip(values, fields)]
     valid = text.rlike(shape)
