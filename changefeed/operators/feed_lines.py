@@ -49,20 +49,25 @@ def expected_headers(feed_ddl: Mapping[str, str]) -> Column:
     return F.create_map(*pairs)
 
 
-def header_check(lines: DataFrame, feed_ddl: Mapping[str, str] = schemas.ENTITY_DDL) -> DataFrame:
-    """One row per file: ``file_name``, ``header_ok`` and ``lines``.
+def header_verdicts(lines: DataFrame, feed_ddl: Mapping[str, str] = schemas.ENTITY_DDL) -> DataFrame:
+    """One row per file that has a line 1: ``file_name`` and ``header_ok``.
 
+    Only the line-1 rows are aggregated, so the data lines never take part.
     ``header_ok`` is true when line 1, without one leading byte-order mark and one
     trailing carriage return, equals the feed's column names joined by commas.
     """
-    first = F.when(F.col("line_no") == 1, F.col("line"))
-    per_file = lines.groupBy("file_name").agg(
-        F.max(first).alias("_header"),
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-    )
+    first = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(F.max("line").alias("_header"))
     header = strip_line_end(F.regexp_replace(F.col("_header"), r"\A\x{FEFF}", ""))
     expected = expected_headers(feed_ddl)[feed_of(F.col("file_name"))]
-    return per_file.select("file_name", F.coalesce(header == expected, F.lit(False)).alias("header_ok"), "lines")
+    return first.select("file_name", F.coalesce(header == expected, F.lit(False)).alias("header_ok"))
+
+
+def header_check(lines: DataFrame, feed_ddl: Mapping[str, str] = schemas.ENTITY_DDL) -> DataFrame:
+    """One row per file: ``file_name``, ``header_ok`` and ``lines``, its number of lines."""
+    counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
+    verdicts = header_verdicts(lines, feed_ddl)
+    joined = counts.join(verdicts, "file_name", "left")
+    return joined.select("file_name", F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"), "lines")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -107,34 +112,60 @@ def _fields(ddl: str) -> list[T.StructField]:
     return schemas.struct_type(ddl).fields
 
 
-def line_checks(text: Column, ddl: str) -> tuple[Column, list[Column]]:
-    """(whether a line is a valid row of ``ddl``, the raw values of its fields)."""
+# A well-formed line: fields as above, separated by commas.
+LINE_SHAPE = r"\A" + FIELD + "(?:," + FIELD + r")*\z"
+
+
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns``, evaluated exactly once per row.
+
+    They are produced by a one-row ``inline`` generator. A filter that uses them cannot
+    be pushed below a generator, so the optimizer never copies their (regex) expressions
+    into every condition that reads them.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
+def split_fields(df: DataFrame, text: str, width: int) -> DataFrame:
+    """Add ``_well_formed``, ``_count`` and ``_values`` (the first ``width`` field values) for column ``text``.
+
+    The line is split once per row; every check then reads the one array of values.
+    """
+    line = F.col(text)
+    split = _once(
+        df,
+        _parts=F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_CAPTURE), 1),
+        _well_formed=line.rlike(LINE_SHAPE),
+    )
+    values = [_unquote(F.try_element_at(F.col("_parts"), F.lit(i + 1))) for i in range(width)]
+    return _once(split, _count=F.size("_parts"), _values=F.array(*values)).drop("_parts")
+
+
+def _row_ok(ddl: str) -> Column:
+    """Whether the split line is a valid row of ``ddl``: right field count, every field of its type."""
     fields = _fields(ddl)
-    shape = r"\A" + ",".join([FIELD] * len(fields)) + r"\z"
-    parts = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_CAPTURE), 1)
-    values = [_unquote(F.try_element_at(parts, F.lit(i + 1))) for i in range(len(fields))]
-    types_ok = [_field_ok(v, f.dataType) for v, f in zip(values, fields)]
-    valid = text.rlike(shape)
-    for ok in types_ok:
-        valid = valid & ok
-    return valid, values
+    ok = F.col("_well_formed") & (F.col("_count") == len(fields))
+    for i, f in enumerate(fields):
+        ok = ok & _field_ok(F.col("_values")[i], f.dataType)
+    return ok
 
 
 def validate_lines(lines: DataFrame, feed_ddl: Mapping[str, str] = schemas.ENTITY_DDL) -> DataFrame:
-    """Every non-blank data line: ``file_name``, ``line_no``, ``feed``, ``text`` and ``valid``.
+    """Every non-blank data line: ``file_name``, ``line_no``, ``feed``, ``text``, ``valid``, ``values``.
 
     A line is valid when its file's header is right, it has exactly the schema's number of
     fields (quoted fields may hold commas and doubled quotes; an unclosed quote is bad) and
     every non-empty field parses as its column's type. A bad header invalidates its file.
+    ``values`` holds the line's field values (quotes removed, empty as null).
     """
-    headers = header_check(lines, feed_ddl).select(
+    headers = header_verdicts(lines, feed_ddl).select(
         F.col("file_name").alias("_file"), F.col("header_ok").alias("_header_ok")
     )
-    body = data_lines(lines).withColumn("feed", feed_of(F.col("file_name")))
+    width = max(len(_fields(ddl)) for ddl in feed_ddl.values())
+    body = split_fields(data_lines(lines).withColumn("feed", feed_of(F.col("file_name"))), "text", width)
     valid = F.lit(False)
     for feed, ddl in feed_ddl.items():
-        feed_valid, _ = line_checks(F.col("text"), ddl)
-        valid = F.when(F.col("feed") == feed, feed_valid).otherwise(valid)
+        valid = F.when(F.col("feed") == feed, _row_ok(ddl)).otherwise(valid)
     checked = body.join(headers, body["file_name"] == headers["_file"], "left")
     return checked.select(
         "file_name",
@@ -142,14 +173,14 @@ def validate_lines(lines: DataFrame, feed_ddl: Mapping[str, str] = schemas.ENTIT
         "feed",
         "text",
         (F.coalesce(F.col("_header_ok"), F.lit(False)) & F.coalesce(valid, F.lit(False))).alias("valid"),
+        F.col("_values").alias("values"),
     )
 
 
 def parse_valid_lines(validated: DataFrame, feed: str, ddl: str) -> DataFrame:
     """The valid lines of one feed as typed rows: ``file_name``, ``line_no`` and the schema's columns."""
     rows = validated.where((F.col("feed") == feed) & F.col("valid"))
-    _, values = line_checks(F.col("text"), ddl)
-    typed = [_typed(v, f.dataType).alias(f.name) for v, f in zip(values, _fields(ddl))]
+    typed = [_typed(F.col("values")[i], f.dataType).alias(f.name) for i, f in enumerate(_fields(ddl))]
     return rows.select("file_name", "line_no", *typed)
 
 
