@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from changefeed.functions.records import change_record, nest_columns, tagged_lines
 from changefeed.operators.events import event_envelope, event_header, event_keys, event_payload
-from changefeed.operators.nesting import attach_children, collect_children, lookup_left_join
+from changefeed.operators.nesting import collect_children, lookup_left_join, nest_children
 
 # Tags of the two legal title lines of a contract.
 TITLE_TAGS = ("lgl_ttl_ln_1", "lgl_ttl_ln_2")
@@ -158,7 +158,14 @@ def contract_documents(
     also share those columns with the account row.
     """
     docs = accounts.select("account_id", *by, *keep, *account_attribute_columns())
-    return attach_children(docs, party_relations(relations, addresses, by), ["account_id", *by])
+    joined = relations_with_address(relations, addresses, by)
+    nested = nest_children(
+        docs, joined, "account_id", ["party_id", "relation_type", "relation_start_date", "address"], "children", by=by
+    )
+    return nested.select(
+        *[c for c in nested.columns if c != "children"],
+        F.transform("children", _wrap_relation).alias("partyRelations"),
+    )
 
 
 def contract_payload() -> Column:

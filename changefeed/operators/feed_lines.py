@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changefeed import schemas
+from changefeed.operators.skew import spread_join
 
 # One CSV field: a quoted field (doubled inner quotes, commas allowed), an unquoted
 # field that does not start with a quote and holds no comma, or nothing.
@@ -158,15 +159,13 @@ def validate_lines(lines: DataFrame, feed_ddl: Mapping[str, str] = schemas.ENTIT
     every non-empty field parses as its column's type. A bad header invalidates its file.
     ``values`` holds the line's field values (quotes removed, empty as null).
     """
-    headers = header_verdicts(lines, feed_ddl).select(
-        F.col("file_name").alias("_file"), F.col("header_ok").alias("_header_ok")
-    )
+    headers = header_verdicts(lines, feed_ddl).select("file_name", F.col("header_ok").alias("_header_ok"))
     width = max(len(_fields(ddl)) for ddl in feed_ddl.values())
     body = split_fields(data_lines(lines).withColumn("feed", feed_of(F.col("file_name"))), "text", width)
     valid = F.lit(False)
     for feed, ddl in feed_ddl.items():
         valid = F.when(F.col("feed") == feed, _row_ok(ddl)).otherwise(valid)
-    checked = body.join(headers, body["file_name"] == headers["_file"], "left")
+    checked = spread_join(body, headers, "file_name", "left")
     return checked.select(
         "file_name",
         "line_no",

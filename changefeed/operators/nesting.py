@@ -5,14 +5,13 @@ applies them to accounts, relations and addresses.
 
 Scale notes
 -----------
-* No join here carries a broadcast hint. Spark broadcasts a side only when its
-  measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution
-  re-checks the size at run time) and otherwise shuffles both sides; a lookup table
-  that grows with the data therefore never overflows the driver.
-* A hot key on the row side of a left join (one party on a tenth of all relations,
-  or the many rows with a null key) makes one oversized shuffle partition. Adaptive
-  execution's skew-join handling splits that partition for left outer joins; the
-  session settings in ``changefeed.config`` keep it on.
+* No join here carries a broadcast hint on data that grows. Spark broadcasts a side
+  only when its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
+  otherwise shuffles both sides, so a lookup that grows never overflows the driver.
+* A hot key on the row side of a join (one party on a tenth of all relations, an
+  account delivered many times, or the null key) would make one oversized task. The
+  joins go through ``skew.spread_join``, which spreads hot and null keys of the row
+  side over several buckets and copies only the hot keys' lookup rows.
 * ``collect_children`` aggregates with a map-side partial step, so each task ships
   one partial list per key instead of one row per child.
 """
@@ -24,15 +23,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changefeed.operators.skew import SALTS, hot_flags, hot_keys, salt_copies, salt_rows, spread_join
+
+
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
 
 def lookup_left_join(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Add the ``lookup`` columns to every row with an equal ``key``.
 
     Left outer equi-join: a row without a match is kept once with null lookup columns,
     a key with k lookup rows repeats the row k times, and a null key matches nothing.
-    The key appears once in the result, first.
+    The key columns appear once in the result, first. The first key column is the one
+    whose hot values are spread.
     """
-    return rows.join(lookup, on=key, how="left")
+    first, *also = _keys(key)
+    return spread_join(rows, lookup, first, "left", also=also)
 
 
 def collect_children(
@@ -53,8 +60,7 @@ def collect_children(
     collected = F.collect_list(element)
     if sort:
         collected = F.sort_array(collected)
-    keys = [key] if isinstance(key, str) else list(key)
-    return rows.groupBy(*keys).agg(collected.alias(name))
+    return rows.groupBy(*_keys(key)).agg(collected.alias(name))
 
 
 def attach_children(parents: DataFrame, children: DataFrame, key: str | Sequence[str]) -> DataFrame:
@@ -62,6 +68,36 @@ def attach_children(parents: DataFrame, children: DataFrame, key: str | Sequence
 
     Every parent row survives, repeats included; a parent without children, or with
     a null key, gets null (not an empty array). Children without a parent are dropped.
-    The join keeps the parents' order of columns, with the child columns appended.
+    The key columns come first, then the parents' other columns, then the child columns.
+    """
+    first, *also = _keys(key)
+    return spread_join(parents, children, first, "left", also=also)
+
+
+def nest_children(
+    parents: DataFrame,
+    rows: DataFrame,
+    key: str,
+    fields: Sequence[str | Column],
+    name: str,
+    *,
+    by: Sequence[str] = (),
+    sort: bool = True,
+    hot: DataFrame | None = None,
+    salts: int = SALTS,
+) -> DataFrame:
+    """``collect_children`` of ``rows`` attached to every parent row, in one shuffle per side.
+
+    Every parent row survives, with ``name`` null when it has no children (or a null
+    key). Children whose key names no parent are dropped. Parent keys holding a large
+    share of the parent rows, and null keys, are spread over ``salts`` buckets: the
+    children of such a key are copied into every bucket before they are grouped, so
+    each bucket's parents meet a complete array. The children are grouped by
+    (key, ``by``, bucket) and the parents shuffled the same way, so the join reuses the
+    grouping's partitioning instead of shuffling the arrays again. ``hot`` defaults to
+    ``skew.hot_keys(parents, key)``.
     """
-    return parents.join(children, on=key, how="left")
+    flags = hot_flags(hot_keys(parents, key) if hot is None else hot, key)
+    children = collect_children(salt_copies(rows, key, flags, salts), [key, *by, "_salt"], fields, name, sort=sort)
+    joined = salt_rows(parents, key, flags, salts).join(children, [key, *by, "_salt"], "left")
+    return joined.select(key, *by, *[c for c in parents.columns if c not in (key, *by)], name)

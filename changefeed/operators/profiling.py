@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changefeed.operators.skew import spread_join
+
 
 def duplicate_summary(df: DataFrame, name: str) -> DataFrame:
     """One row: ``name``, ``row_count``, ``distinct_rows`` and ``repeated``.
@@ -30,12 +32,12 @@ def duplicate_summary(df: DataFrame, name: str) -> DataFrame:
 def rows_without_match(rows: DataFrame, other: DataFrame, key: str, other_key: str | None = None) -> DataFrame:
     """Rows of ``rows`` whose ``key`` is null or equals no ``other_key`` of ``other``.
 
-    A left anti join: only the distinct keys of ``other`` are shuffled (or broadcast
-    when Spark measures them small), and every column of ``rows`` is kept unchanged.
+    A left anti join against the distinct keys of ``other``; hot and null keys of
+    ``rows`` are spread over several tasks, and every column of ``rows`` is kept unchanged.
     """
     other_key = other_key or key
-    keys = other.select(F.col(other_key).alias("_match_key")).where(F.col("_match_key").isNotNull()).distinct()
-    return rows.join(keys, rows[key] == keys["_match_key"], "left_anti")
+    keys = other.select(F.col(other_key).alias(key)).where(F.col(key).isNotNull()).distinct()
+    return spread_join(rows, keys, key, "left_anti")
 
 
 def per_day_counts(df: DataFrame, name: str, id_column: str, day_column: str = "load_date") -> DataFrame:

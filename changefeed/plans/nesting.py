@@ -38,9 +38,8 @@ def accounts_with_party_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every accounts row with the sorted party ids of its relations, null when it has none."""
     accounts = read_table(spark, folder, "accounts").select("account_id", "source_sys")
     relations = read_table(spark, folder, "relations")
-    children = nesting.collect_children(relations, "account_id", ["party_id"], "parties")
-    children = children.select("account_id", F.col("parties.party_id").alias("party_ids"))
-    return nesting.attach_children(accounts, children, "account_id")
+    nested = nesting.nest_children(accounts, relations, "account_id", ["party_id"], "parties")
+    return nested.select("account_id", "source_sys", F.col("parties.party_id").alias("party_ids"))
 
 
 def account_documents(spark: SparkSession, folder: str) -> DataFrame:

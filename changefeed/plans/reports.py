@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.operators import profiling
+from changefeed.operators.skew import spread_join
 from changefeed.tables import read_table
 
 FEED_TABLES = ("accounts", "relations", "addresses", "branches", "feed_lines")
@@ -82,13 +83,13 @@ def multi_address_parties(spark: SparkSession, folder: str) -> DataFrame:
 def branch_country_check(spark: SparkSession, folder: str) -> DataFrame:
     """Account rows whose branch is unknown or whose country differs from the branch's.
 
-    The branch lookup is a small dimension; Spark broadcasts it after measuring its size.
+    A branch holding a large share of the accounts is spread over several tasks.
     """
     accounts = read_table(spark, folder, "accounts").select("load_date", "account_id", "branch_code", "country")
     branches = read_table(spark, folder, "branches").select(
-        F.col("branch_code").alias("_branch"), F.col("country").alias("_branch_country")
+        "branch_code", F.col("branch_code").alias("_branch"), F.col("country").alias("_branch_country")
     )
-    joined = accounts.join(branches, accounts["branch_code"] == branches["_branch"], "left")
+    joined = spread_join(accounts, branches, "branch_code", "left")
     issue = (
         F.when(F.col("_branch").isNull(), F.lit("unknown_branch"))
         .when(F.col("country").isNull() | (F.col("country") != F.col("_branch_country")), F.lit("country_mismatch"))
