@@ -43,6 +43,8 @@ RELATION_FIELDS = (
     "partyAddress",
 )
 KEY_FIELD = "contractIdentifier"
+# Raw columns of a relation element, in sort order, before they are wrapped.
+RAW_RELATION_FIELDS = ("party_id", "relation_type", "relation_start_date", "address")
 
 
 def filter_active(accounts: DataFrame) -> DataFrame:
@@ -136,10 +138,9 @@ def party_relations(relations: DataFrame, addresses: DataFrame, by: tuple[str, .
     address lookup and the grouping also match on those columns.
     """
     joined = relations_with_address(relations, addresses, by)
-    grouped = collect_children(
-        joined, ["account_id", *by], ["party_id", "relation_type", "relation_start_date", "address"], "children"
+    return collect_children(
+        joined, ["account_id", *by], RAW_RELATION_FIELDS, "partyRelations", finish=_wrap_relation
     )
-    return grouped.select("account_id", *by, F.transform("children", _wrap_relation).alias("partyRelations"))
 
 
 def contract_documents(
@@ -159,13 +160,8 @@ def contract_documents(
     """
     docs = accounts.select("account_id", *by, *keep, *account_attribute_columns())
     joined = relations_with_address(relations, addresses, by)
-    nested = nest_children(
-        docs, joined, "account_id", ["party_id", "relation_type", "relation_start_date", "address"], "children", by=by
-    )
-    return nested.select(
-        *[c for c in nested.columns if c != "children"],
-        F.transform("children", _wrap_relation).alias("partyRelations"),
-    )
+    return nest_children(docs, joined, "account_id", RAW_RELATION_FIELDS, "partyRelations", by=by,
+                         finish=_wrap_relation)
 
 
 def contract_payload() -> Column:

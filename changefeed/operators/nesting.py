@@ -18,7 +18,7 @@ Scale notes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,17 +49,22 @@ def collect_children(
     name: str,
     *,
     sort: bool = True,
+    finish: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Group ``rows`` by ``key`` into one array of ``struct(*fields)`` per key.
 
     Duplicated rows stay duplicated elements and a null key forms its own group.
     With ``sort`` the elements are ordered on the whole struct (first field first,
     nulls first), so equal inputs give identical arrays in any partitioning.
+    ``finish`` maps each element after the shuffle (e.g. to wrap it), so only the raw
+    fields travel.
     """
     element = F.struct(*[F.col(f) if isinstance(f, str) else f for f in fields])
     collected = F.collect_list(element)
     if sort:
         collected = F.sort_array(collected)
+    if finish is not None:
+        collected = F.transform(collected, finish)
     return rows.groupBy(*_keys(key)).agg(collected.alias(name))
 
 
@@ -83,6 +88,7 @@ def nest_children(
     *,
     by: Sequence[str] = (),
     sort: bool = True,
+    finish: Callable[[Column], Column] | None = None,
     hot: DataFrame | None = None,
     salts: int = SALTS,
 ) -> DataFrame:
@@ -98,6 +104,8 @@ def nest_children(
     ``skew.hot_keys(parents, key)``.
     """
     flags = hot_flags(hot_keys(parents, key) if hot is None else hot, key)
-    children = collect_children(salt_copies(rows, key, flags, salts), [key, *by, "_salt"], fields, name, sort=sort)
+    children = collect_children(
+        salt_copies(rows, key, flags, salts), [key, *by, "_salt"], fields, name, sort=sort, finish=finish
+    )
     joined = salt_rows(parents, key, flags, salts).join(children, [key, *by, "_salt"], "left")
     return joined.select(key, *by, *[c for c in parents.columns if c not in (key, *by)], name)
