@@ -166,6 +166,58 @@ def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return account_part.unionByName(party_part)
 
 
+# Account columns compared between deliveries of one account, in table order.
+REDELIVERY_COLUMNS = (
+    "active_ind", "source_sys", "account_start_date", "legal_title_1", "legal_title_2",
+    "tax_id_type", "tax_id", "branch_code", "country",
+)
+
+
+def redelivered_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Account ids delivered on more than one day, with the columns whose values differ.
+
+    ``changed`` names, in table order, the columns that do not hold one value on all of
+    the account's rows (a null counts as a value). Min, max and null counts decide it,
+    all of which combine map-side, so an account delivered very often costs no more.
+    """
+    accounts = read_table(spark, folder, "accounts").where(F.col("account_id").isNotNull())
+    stats = []
+    for c in REDELIVERY_COLUMNS:
+        stats += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_n_{c}")]
+    grouped = accounts.groupBy("account_id").agg(
+        F.count_distinct("load_date").cast("bigint").alias("deliveries"),
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.min("load_date").alias("first_load_date"),
+        F.max("load_date").alias("last_load_date"),
+        *stats,
+    )
+    flags = [
+        F.when(
+            (F.col(f"_min_{c}") != F.col(f"_max_{c}"))
+            | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("rows"))),
+            F.lit(c),
+        )
+        for c in REDELIVERY_COLUMNS
+    ]
+    return grouped.where(F.col("deliveries") >= 2).select(
+        "account_id", "deliveries", "rows", "first_load_date", "last_load_date",
+        F.array_compact(F.array(*flags)).alias("changed"),
+    )
+
+
+# Role codes the event carries for a relation: primary holder and secondary holder.
+RELATION_ROLES = ("F-N", "F-S")
+
+
+def relation_role_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Relation rows whose role is not exactly a known code: ``missing`` (null) or ``unknown_role``."""
+    relations = read_table(spark, folder, "relations")
+    issue = F.when(F.col("relation_type").isNull(), F.lit("missing")).when(
+        ~F.col("relation_type").isin(*RELATION_ROLES), F.lit("unknown_role")
+    )
+    return relations.select(*relations.columns, issue.alias("issue")).where(F.col("issue").isNotNull())
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each report returns.
 
 DUPLICATE_ROWS_SQL = " UNION ALL ".join(
@@ -253,3 +305,16 @@ UNION ALL SELECT 'inactive_only', (SELECT count(*) FROM relations x JOIN acc ON
 UNION ALL SELECT 'max_relations', (SELECT coalesce(max(n), 0) FROM r)
 UNION ALL SELECT 'addresses', (SELECT count(*) FROM addresses)
 """
+
+REDELIVERED_ACCOUNTS_SQL = """
+SELECT account_id, count(DISTINCT load_date) AS deliveries, count(*) AS rows,
+       min(load_date) AS first_load_date, max(load_date) AS last_load_date,
+       list_filter([CASE WHEN count(DISTINCT active_ind) + (count(*) > count(active_ind))::INT > 1 THEN 'active_ind' END, CASE WHEN count(DISTINCT source_sys) + (count(*) > count(source_sys))::INT > 1 THEN 'source_sys' END, CASE WHEN count(DISTINCT account_start_date) + (count(*) > count(account_start_date))::INT > 1 THEN 'account_start_date' END, CASE WHEN count(DISTINCT legal_title_1) + (count(*) > count(legal_title_1))::INT > 1 THEN 'legal_title_1' END, CASE WHEN count(DISTINCT legal_title_2) + (count(*) > count(legal_title_2))::INT > 1 THEN 'legal_title_2' END, CASE WHEN count(DISTINCT tax_id_type) + (count(*) > count(tax_id_type))::INT > 1 THEN 'tax_id_type' END, CASE WHEN count(DISTINCT tax_id) + (count(*) > count(tax_id))::INT > 1 THEN 'tax_id' END, CASE WHEN count(DISTINCT branch_code) + (count(*) > count(branch_code))::INT > 1 THEN 'branch_code' END, CASE WHEN count(DISTINCT country) + (count(*) > count(country))::INT > 1 THEN 'country' END], lambda x: x IS NOT NULL) AS changed
+FROM accounts WHERE account_id IS NOT NULL
+GROUP BY account_id HAVING count(DISTINCT load_date) >= 2
+"""
+
+RELATION_ROLE_CHECK_SQL = """
+SELECT *, CASE WHEN relation_type IS NULL THEN 'missing' ELSE 'unknown_role' END AS issue
+FROM relations WHERE relation_type IS NULL OR relation_type NOT IN ('F-N', 'F-S')
+"""
