@@ -10,8 +10,9 @@ null key) holds a large share of the rows, that task becomes the whole job.
    speed, never the result. At most ``max_keys`` keys are kept, so the set that is
    broadcast has a fixed size bound.
 2. Rows of a hot key, and rows with a null key (which match nothing), get a salt from
-   their position in the input, spreading them evenly over ``salts`` buckets; all
-   other rows get salt 0.
+   a hash of their values and their input partition, spreading them over ``salts``
+   buckets; all other rows get salt 0. The salt is the same when a lost task is
+   recomputed, and exact copies are spread across input partitions.
 3. Lookup rows of a hot key are copied once per salt; all others keep salt 0.
 4. The join runs on (key, salt), so every bucket of a hot key meets its own copy of
    the key's lookup rows, and no bucket holds more than its share.
@@ -64,12 +65,12 @@ def hot_flags(hot: DataFrame, key: str) -> DataFrame:
 
 
 def salt_rows(df: DataFrame, key: str, flags: DataFrame, salts: int = SALTS, column: str = "_salt") -> DataFrame:
-    """``df`` plus ``column``: rows of a hot or null key get a bucket in ``[0, salts)`` from
-    their position in the input (a retried task sees the same rows in the same order),
-    all other rows get 0."""
+    """``df`` plus ``column``: rows of a hot or null key get a bucket in ``[0, salts)`` from a
+    hash of their values and input partition (the same on a retried task), all other rows 0."""
     tagged = df.join(flags, key, "left")
     spread = F.col("_hot").isNotNull() | F.col(key).isNull()
-    bucket = F.when(spread, F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0))
+    mixed = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in df.columns])
+    bucket = F.when(spread, F.pmod(mixed, F.lit(salts))).otherwise(F.lit(0))
     return tagged.select(*df.columns, bucket.cast("int").alias(column))
 
 
