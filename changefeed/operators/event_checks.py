@@ -113,14 +113,21 @@ def unpublishable(messages: DataFrame, max_bytes: int = DEFAULT_MAX_MESSAGE_BYTE
 
     Nothing is cut or split; ``bytes`` is the value's full UTF-8 length.
     """
-    size = utf8_bytes("value")
-    reason = F.when(F.col("key").isNull(), F.lit("null_key")).when(size > max_bytes, F.lit("too_large"))
-    return (
-        messages.select(F.col("key").alias("account_id"), reason.alias("reason"), size.cast("bigint").alias("bytes"))
-        .where(F.col("reason").isNotNull())
-    )
+    return quarantine(messages, max_bytes).drop("value")
 
 
 def publishable(messages: DataFrame, max_bytes: int = DEFAULT_MAX_MESSAGE_BYTES) -> DataFrame:
     """The complement of ``unpublishable``: messages a topic accepts."""
     return messages.where(F.col("key").isNotNull() & (utf8_bytes("value") <= max_bytes))
+
+
+def quarantine(messages: DataFrame, max_bytes: int = DEFAULT_MAX_MESSAGE_BYTES) -> DataFrame:
+    """The unpublishable messages whole: ``unpublishable``'s columns plus the untouched ``value``."""
+    size = utf8_bytes("value")
+    reason = F.when(F.col("key").isNull(), F.lit("null_key")).when(size > max_bytes, F.lit("too_large"))
+    return (
+        messages.select(
+            F.col("key").alias("account_id"), reason.alias("reason"), size.cast("bigint").alias("bytes"), "value"
+        )
+        .where(F.col("reason").isNotNull())
+    )

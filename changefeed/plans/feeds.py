@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed import schemas
+from changefeed.config import scratch_folder
 from changefeed.operators import feed_lines as fl
 from changefeed.tables import read_table
 
@@ -22,39 +23,62 @@ def feed_header_check(spark: SparkSession, folder: str) -> DataFrame:
     return fl.header_check(_lines(spark, folder))
 
 
+def land_feed_lines(
+    spark: SparkSession,
+    lines: DataFrame,
+    tables_folder: str,
+    quarantine_path: str,
+    work_folder: str,
+) -> DataFrame:
+    """Validate landed lines, append valid rows to each feed's table and bad lines to a quarantine.
+
+    Bad lines never fail the run. The validated lines are written once to
+    ``work_folder`` (a table on shared storage, which also cuts the lineage), and the
+    typed tables, the quarantine and the returned frame are all read from it, so the
+    lines are split and checked only once. Each feed's table lives at
+    ``tables_folder/<feed>``. Returns the validated lines as written.
+    """
+    fl.validate_lines(lines).write.mode("overwrite").parquet(work_folder)
+    validated = spark.read.parquet(work_folder)
+    for feed, ddl in schemas.ENTITY_DDL.items():
+        rows = fl.parse_valid_lines(validated, feed, ddl).select(*schemas.column_names(ddl))
+        rows.write.mode("append").parquet(f"{tables_folder.rstrip('/')}/{feed}")
+    fl.quarantined_lines(validated).write.mode("append").parquet(quarantine_path)
+    return validated
+
+
+def _landed(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
+    """Land the feed lines of ``folder`` (one feed's files, or all) under a fresh scratch folder."""
+    lines = _lines(spark, folder)
+    if feed is not None:
+        lines = lines.where(F.col("file_name").startswith(f"landing/{feed}/"))
+    root = scratch_folder(spark, "landed-feeds")
+    return land_feed_lines(spark, lines, f"{root}/tables", f"{root}/quarantine", f"{root}/validated")
+
+
 def feed_line_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per non-blank data line: whether it is a valid row of its feed."""
-    return fl.validate_lines(_lines(spark, folder)).select("file_name", "line_no", "valid")
+    """Per non-blank data line: whether it is a valid row of its feed.
+
+    Valid rows are appended to their feed's table and bad lines to a quarantine table
+    on the way.
+    """
+    return _landed(spark, folder).select("file_name", "line_no", "valid")
 
 
 def _parsed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    lines = _lines(spark, folder).where(F.col("file_name").startswith(f"landing/{feed}/"))
-    return fl.parse_valid_lines(fl.validate_lines(lines), feed, schemas.ENTITY_DDL[feed])
+    return fl.parse_valid_lines(_landed(spark, folder, feed), feed, schemas.ENTITY_DDL[feed])
 
 
 def parsed_accounts_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid lines of the accounts files as typed accounts rows."""
+    """Valid lines of the accounts files as typed accounts rows, also appended to the accounts table."""
     return _parsed(spark, folder, "accounts")
 
 
 def parsed_relations_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid lines of the relations files as typed relations rows."""
+    """Valid lines of the relations files as typed relations rows, also appended to the relations table."""
     return _parsed(spark, folder, "relations")
 
 
 def parsed_addresses_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid lines of the addresses files as typed addresses rows."""
+    """Valid lines of the addresses files as typed addresses rows, also appended to the addresses table."""
     return _parsed(spark, folder, "addresses")
-
-
-def land_feed_lines(lines: DataFrame, tables_folder: str, quarantine_path: str) -> None:
-    """Append the valid lines to each feed's Parquet table and the bad ones to a quarantine table.
-
-    Bad lines never fail the run. The validated lines are computed once per write;
-    each feed's table lives at ``tables_folder/<feed>``.
-    """
-    validated = fl.validate_lines(lines)
-    for feed, ddl in schemas.ENTITY_DDL.items():
-        rows = fl.parse_valid_lines(validated, feed, ddl).select(*schemas.column_names(ddl))
-        rows.write.mode("append").parquet(f"{tables_folder.rstrip('/')}/{feed}")
-    fl.quarantined_lines(validated).write.mode("append").parquet(quarantine_path)

@@ -144,6 +144,7 @@ def test_parsed_lines_and_quarantine(spark, scratch):
     assert parsed[2].account_id == "0012" and parsed[2].party_id == '00"9,9'
     assert parsed[2].relation_start_date == dt.datetime(2018, 3, 24, 8, 26, 45)
     assert parsed[3].account_id is None and parsed[3].party_id == "  " and parsed[3].relation_type == "f-n"
-    feeds.land_feed_lines(lines, f"{scratch}/tables", f"{scratch}/quarantine")
+    landed = feeds.land_feed_lines(spark, lines, f"{scratch}/tables", f"{scratch}/quarantine", f"{scratch}/work")
+    assert landed.where("valid").count() == 2
     assert spark.read.parquet(f"{scratch}/tables/relations").count() == 2
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 4
