@@ -33,36 +33,12 @@ def _strip_cr(text):
 
 
 def _split(text):
-    """Fields of one line, or None when it is not well-formed CSV (quotes only at field start)."""
-    fields, i, n = [], 0, len(text)
-    while True:
-        if i < n and text[i] == '"':
-            j, value = i + 1, []
-            while True:
-                k = text.find('"', j)
-                if k < 0:
-                    return None
-                value.append(text[j:k])
-                if k + 1 < n and text[k + 1] == '"':
-                    value.append('"')
-                    j = k + 2
-                    continue
-                i = k + 1
-                break
-            fields.append(("".join(value), True))
-            if i < n and text[i] != ",":
-                return None
-        else:
-            k = text.find(",", i)
-            raw = text[i:] if k < 0 else text[i:k]
-            fields.append((raw, False))
-            i = n if k < 0 else k
-        if i >= n:
-            return fields
-        i += 1
-        if i == n:
-            fields.append(("", False))
-            return fields
+    """Fields of one line read by Python's csv module in strict mode, or None when it is malformed."""
+    try:
+        rows = list(csv.reader([text], strict=True))
+    except csv.Error:
+        return None
+    return rows[0] if rows else [""]
 
 
 def _typed_ok(value, data_type):
@@ -105,7 +81,7 @@ def _expected(folder):
             fields = _split(text)
             types = schemas.entity_schema(feed).fields
             ok = fields is not None and len(fields) == len(types) and all(
-                (v == "" or q is False or True) and _typed_ok(v, t.dataType) for (v, q), t in zip(fields, types)
+                _typed_ok(v, t.dataType) for v, t in zip(fields, types)
             )
         valid[(r["file_name"], r["line_no"])] = bool(ok)
     return header_ok, valid
