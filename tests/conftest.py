@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -10,19 +9,6 @@ from pyspark.sql import SparkSession
 
 from changefeed.config import CHECKPOINT_DIR_KEY
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    """The folder of tables ``name`` (``sf0.001``, ``sf0.01``, ``sf0.1``) under the test data root."""
-    return os.path.join(DATA_ROOT, name)
-
-
-def odd_dir() -> str:
-    """Tables with nulls, repeated rows and repeated keys, beside the scale-factor folders."""
-    return os.path.join(DATA_ROOT, "odd")
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

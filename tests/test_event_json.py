@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from changefeed.plans import events, nesting, records
-from conftest import odd_dir
+from datasets import odd_dir
 
 FOLDER = odd_dir()
 

@@ -17,7 +17,7 @@ import pytest
 from changefeed import schemas
 from changefeed.operators import feed_lines as fl
 from changefeed.plans import feeds
-from conftest import data_dir, odd_dir
+from datasets import data_dir, odd_dir
 
 HEADERS = {f: ",".join(schemas.column_names(d)) for f, d in schemas.ENTITY_DDL.items()}
 TS = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}(Z|[+-]\d{2}:\d{2})")
