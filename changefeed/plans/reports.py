@@ -218,6 +218,30 @@ def relation_role_check(spark: SparkSession, folder: str) -> DataFrame:
     return relations.select(*relations.columns, issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
+def current_party_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per party with an address: the address with the latest start date.
+
+    Ties on the start date go to the later delivery day, then to the larger address
+    (column by column), so the pick is the same on every run. Rows without a start date
+    lose to any dated row. ``address_rows`` counts all of the party's address rows.
+    ``max_by`` combines map-side, so a party with very many rows costs no more.
+    """
+    addresses = read_table(spark, folder, "addresses").where(F.col("party_id").isNotNull())
+    fields = ["address_line_1", "address_line_2", "city", "postal_code", "country_of_address", "address_start_date"]
+    order = F.struct(
+        F.col("address_start_date").isNotNull().alias("dated"),
+        F.col("address_start_date"),
+        F.col("load_date"),
+        *[F.col(c) for c in fields],
+    )
+    picked = addresses.groupBy("party_id").agg(
+        F.max_by(F.struct(*fields, "load_date"), order).alias("_current"),
+        F.count(F.lit(1)).cast("bigint").alias("address_rows"),
+    )
+    return picked.select("party_id", *[F.col(f"_current.{c}").alias(c) for c in fields],
+                         F.col("_current.load_date").alias("load_date"), "address_rows")
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each report returns.
 
 DUPLICATE_ROWS_SQL = " UNION ALL ".join(
@@ -318,3 +342,16 @@ RELATION_ROLE_CHECK_SQL = """
 SELECT *, CASE WHEN relation_type IS NULL THEN 'missing' ELSE 'unknown_role' END AS issue
 FROM relations WHERE relation_type IS NULL OR relation_type NOT IN ('F-N', 'F-S')
 """
+
+CURRENT_PARTY_ADDRESSES_SQL = """
+SELECT party_id, address_line_1, address_line_2, city, postal_code, country_of_address, address_start_date,
+       load_date, address_rows
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY party_id) AS address_rows,
+         row_number() OVER (PARTITION BY party_id ORDER BY address_start_date IS NOT NULL DESC,
+                            address_start_date DESC, load_date DESC, address_line_1 DESC NULLS LAST,
+                            address_line_2 DESC NULLS LAST, city DESC NULLS LAST, postal_code DESC NULLS LAST,
+                            country_of_address DESC NULLS LAST) AS pick
+  FROM addresses WHERE party_id IS NOT NULL
+) WHERE pick = 1
+"""
