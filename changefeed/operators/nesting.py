@@ -109,3 +109,33 @@ def nest_children(
     )
     joined = salt_rows(parents, key, flags, salts).join(children, [key, *by, "_salt"], "left")
     return joined.select(key, *by, *[c for c in parents.columns if c not in (key, *by)], name)
+
+
+def as_of_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    at: str,
+    since: str,
+    fields: Sequence[str],
+    tie_breakers: Sequence[str] = (),
+) -> DataFrame:
+    """Each row with ``since`` and the ``fields`` of the one ``lookup`` row in force at the row's ``at``.
+
+    In force means: same ``key``, and the latest ``since`` on or before ``at``; ties go to
+    the larger ``tie_breakers`` and then the larger ``fields`` (column by column). A row
+    with no such lookup row keeps null fields. Every row survives, repeats included.
+
+    Rows get a position-based id in the scan (stable when a task is recomputed), meet
+    their key's candidates through ``spread_join`` (hot keys spread), and the pick per id
+    is a ``max_by`` that combines map-side; no group is ever sorted or collected.
+    """
+    ids = rows.withColumn("_row", F.monotonically_increasing_id())
+    candidates = lookup.where(F.col(since).isNotNull()).select(
+        key, F.struct(since, *tie_breakers, *fields).alias("_candidate")
+    )
+    joined = spread_join(ids, candidates, key, "left")
+    in_force = F.col("_candidate")[since] <= F.col(at)
+    ranked = F.when(in_force, F.col("_candidate"))
+    picked = joined.groupBy("_row", *rows.columns).agg(F.max_by(ranked, ranked).alias("_picked"))
+    return picked.select(*rows.columns, *[F.col("_picked")[f].alias(f) for f in (since, *fields)])

@@ -75,6 +75,24 @@ def party_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def relation_address_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every relation with the one address of its party in force on its delivery day.
+
+    In force: the latest address start on or before the relation's load date; ties go to
+    the later address delivery, then to the larger address. No such address leaves the
+    address columns null. Unlike the event, which repeats a relation per address row,
+    each relation row appears once.
+    """
+    relations = read_table(spark, folder, "relations")
+    addresses = read_table(spark, folder, "addresses").withColumnRenamed("load_date", "address_load_date")
+    fields = [c for c in ADDRESS_COLUMNS if c != "address_start_date"]
+    joined = nesting.as_of_lookup(
+        relations, addresses, "party_id", at="load_date", since="address_start_date", fields=fields,
+        tie_breakers=["address_load_date"],
+    )
+    return joined.select(*relations.columns, *ADDRESS_COLUMNS)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the plain-column jobs.
 
 LOOKUP_LEFT_JOIN_SQL = """
@@ -97,3 +115,19 @@ SELECT party_id, count(*) AS relation_rows,
        count(*) FILTER (WHERE relation_type = 'F-N') AS primary_rows
 FROM relations WHERE party_id IS NOT NULL GROUP BY party_id
 """
+
+RELATION_ADDRESS_AS_OF_SQL = """
+WITH r AS (SELECT *, row_number() OVER () AS rid FROM relations),
+c AS (
+  SELECT r.rid, a.address_line_1, a.address_line_2, a.city, a.postal_code, a.country_of_address,
+         a.address_start_date,
+         row_number() OVER (PARTITION BY r.rid ORDER BY a.address_start_date DESC, a.load_date DESC,
+                            a.address_line_1 DESC NULLS LAST, a.address_line_2 DESC NULLS LAST,
+                            a.city DESC NULLS LAST, a.postal_code DESC NULLS LAST,
+                            a.country_of_address DESC NULLS LAST) AS pick
+  FROM r JOIN addresses a ON r.party_id = a.party_id AND a.address_start_date <= r.load_date
+)
+SELECT r.load_date, r.account_id, r.party_id, r.relation_type, r.relation_start_date,
+       c.address_line_1, c.address_line_2, c.city, c.postal_code, c.country_of_address, c.address_start_date
+FROM r LEFT JOIN c ON r.rid = c.rid AND c.pick = 1
+"""
