@@ -43,6 +43,11 @@ RELATION_FIELDS = (
     "partyAddress",
 )
 KEY_FIELD = "contractIdentifier"
+# Account columns the six attributes are built from.
+RAW_ACCOUNT_FIELDS = (
+    "source_sys", "account_start_date", "legal_title_1", "legal_title_2", "tax_id_type", "tax_id",
+    "branch_code", "country",
+)
 # Raw columns of a relation element, in sort order, before they are wrapped.
 RAW_RELATION_FIELDS = ("party_id", "relation_type", "relation_start_date", "address")
 
@@ -158,10 +163,13 @@ def contract_documents(
     the same array. With ``by`` (e.g. the delivery day) relations and addresses must
     also share those columns with the account row.
     """
-    docs = accounts.select("account_id", *by, *keep, *account_attribute_columns())
+    # Raw account columns travel through the join; the change records are built after
+    # it, in the final (parallel) projection, so their constant parts are never shuffled.
+    docs = accounts.select("account_id", *by, *keep, *RAW_ACCOUNT_FIELDS)
     joined = relations_with_address(relations, addresses, by)
-    return nest_children(docs, joined, "account_id", RAW_RELATION_FIELDS, "partyRelations", by=by,
-                         finish=_wrap_relation)
+    nested = nest_children(docs, joined, "account_id", RAW_RELATION_FIELDS, "partyRelations", by=by,
+                           finish=_wrap_relation)
+    return nested.select("account_id", *by, *keep, *account_attribute_columns(), "partyRelations")
 
 
 def contract_payload() -> Column:
