@@ -36,12 +36,6 @@ ACCOUNT_ATTRIBUTES = (
     "contractBranchCode",
     "contractCountry",
 )
-RELATION_FIELDS = (
-    "partyIdentifier",
-    "partyRelationshipType",
-    "partyRelationStartDateTime",
-    "partyAddress",
-)
 KEY_FIELD = "contractIdentifier"
 # Account columns the six attributes are built from.
 RAW_ACCOUNT_FIELDS = (
