@@ -97,6 +97,7 @@ def test_validation_matches_python_csv(spark, folder):
 
 
 def test_parsed_lines_and_quarantine(spark, scratch):
+    # Landed lines made up for the test, several of them deliberately malformed.
     lines = spark.createDataFrame(
         [
             ("landing/relations/load_date=2026-12-01/a.csv", 1, "\ufeff" + HEADERS["relations"] + "\r"),
