@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from changefeed.functions.json import compact_json, parse_json, utf8_bytes
-from changefeed.schemas import CONTRACT_EVENT
+from changefeed.functions.json import JSON_OPTIONS, compact_json, parse_json, utf8_bytes
+from changefeed.schemas import CONTRACT_EVENT, CONTRACT_PAYLOAD
 
 # Default largest message a broker accepts (message.max.bytes), in bytes.
 DEFAULT_MAX_MESSAGE_BYTES = 1_000_000
@@ -43,15 +44,35 @@ def json_roundtrip_summary(messages: DataFrame) -> DataFrame:
     )
 
 
+# The parts of an event that a comparison reads, each nested value kept as its JSON text:
+# Spark's JSON reader returns an object or array as compact text when the schema says string.
+_BODY_PARTS = T.StructType(
+    [
+        T.StructField("keys", T.StringType()),
+        T.StructField(
+            "payload",
+            T.StructType(
+                [T.StructField(f.name, T.StringType()) for f in CONTRACT_PAYLOAD.fields if f.name != "partyRelations"]
+                + [T.StructField("partyRelations", T.ArrayType(T.StringType()))]
+            ),
+        ),
+    ]
+)
+
+
 def event_body(messages: DataFrame) -> Column:
     """A message's comparable body: key, keys and payload, with relations in a canonical order.
 
-    The header is left out; ``partyRelations`` is sorted so that arrays holding the same
-    elements the same number of times compare equal.
+    The header is left out; ``partyRelations`` elements are sorted by their text, so that
+    arrays holding the same elements the same number of times compare equal. Nested
+    values stay JSON text, so no message is rebuilt as nested rows.
     """
-    event = parse_json("value", CONTRACT_EVENT)
-    payload = event["payload"].withField("partyRelations", F.sort_array(event["payload"]["partyRelations"]))
-    return compact_json(F.struct(F.col("key").alias("key"), event["keys"].alias("keys"), payload.alias("payload")))
+    parts = F.from_json(F.col("value"), _BODY_PARTS, JSON_OPTIONS)
+    payload = parts["payload"]
+    fields = [payload[f.name].alias(f.name) for f in _BODY_PARTS["payload"].dataType.fields
+              if f.name != "partyRelations"]
+    relations = F.sort_array(payload["partyRelations"]).alias("partyRelations")
+    return compact_json(F.struct(F.col("key").alias("key"), parts["keys"].alias("keys"), *fields, relations))
 
 
 def message_diff(left: DataFrame, right: DataFrame) -> DataFrame:
