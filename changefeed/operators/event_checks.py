@@ -22,9 +22,43 @@ def parsed_events(messages: DataFrame) -> DataFrame:
     return messages.select("key", parse_json("value", CONTRACT_EVENT).alias("event"))
 
 
+def _new_value(data_type: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("newValue", data_type)])
+
+
+# Only the parts of an event that the relation view reads; the reader skips the rest.
+_RELATION_PARTS = T.StructType(
+    [
+        T.StructField(
+            "payload",
+            T.StructType(
+                [
+                    T.StructField(
+                        "partyRelations",
+                        T.ArrayType(
+                            T.StructType(
+                                [
+                                    T.StructField("partyIdentifier", _new_value(T.StringType())),
+                                    T.StructField("partyRelationshipType", _new_value(T.StringType())),
+                                    T.StructField("partyRelationStartDateTime", _new_value(T.TimestampType())),
+                                    T.StructField(
+                                        "partyAddress",
+                                        _new_value(T.StructType([T.StructField("addressPostalCode", T.StringType())])),
+                                    ),
+                                ]
+                            )
+                        ),
+                    )
+                ]
+            ),
+        )
+    ]
+)
+
+
 def relation_rows(messages: DataFrame) -> DataFrame:
     """One flat row per ``partyRelations`` element of each message: the consumer's view."""
-    events = parsed_events(messages)
+    events = messages.select("key", parse_json("value", _RELATION_PARTS).alias("event"))
     exploded = events.select("key", F.explode("event.payload.partyRelations").alias("r"))
     return exploded.select(
         F.col("key").alias("account_id"),
