@@ -6,9 +6,11 @@ How it works
 * Each feed folder is read as a Structured Streaming file source under the feed's
   declared schema, strictly (a malformed row fails the batch). The three streams are
   unioned into one, so one checkpoint tracks progress over all feeds.
-* Every micro-batch lands its rows as Parquet under ``state/landed/<feed>``, in a
-  folder named after the batch id and partitioned by delivery day. A batch replayed
-  after a stop overwrites its own folder, so landing is idempotent.
+* Every micro-batch lands its rows as Parquet under
+  ``state/landed/<feed>/load_date=<day>/batch=<id>``, written with dynamic partition
+  overwrite: a batch replayed after a stop replaces exactly its own folders, so landing
+  is idempotent. Publishing reads only the folders of the days it publishes, so the
+  listing does not grow with the number of batches or days already landed.
 * A day is complete when every feed has delivered a later day and ``lateness_days``
   more: the per-feed high-water marks are kept as a small progress table, and the
   watermark is the lowest of them. Days at or below the watermark are published in
@@ -130,10 +132,11 @@ class IncrementalEventJob:
             for feed in {r.feed for r in summary}:
                 (
                     batch.where(F.col("feed") == feed)
-                    .select(f"{feed}.*")
+                    .select(f"{feed}.*", F.lit(batch_id).alias("batch"))
                     .write.mode("overwrite")
-                    .partitionBy("load_date")
-                    .parquet(f"{self._landed(feed)}/batch={batch_id}")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("load_date", "batch")
+                    .parquet(self._landed(feed))
                 )
             if summary:
                 spark.createDataFrame(
@@ -152,9 +155,12 @@ class IncrementalEventJob:
                 return []
             raise
 
+    def _progress_rows(self, spark: SparkSession) -> list:
+        return self._read_small(spark, self._progress, "feed string, load_date date, rows long, batch long")
+
     def open_days(self, spark: SparkSession, final: bool) -> list[date]:
         """Delivery days whose rows are complete and not yet published with all their rows."""
-        progress = self._read_small(spark, self._progress, "feed string, load_date date, rows long, batch long")
+        progress = self._progress_rows(spark)
         if not progress:
             return []
         published = self._read_small(spark, self._published, "load_date date, batch long")
@@ -180,7 +186,8 @@ class IncrementalEventJob:
         days = self.open_days(spark, final)
         if not days:
             return []
-        feeds = [self._landed_rows(spark, f, days) for f in FEEDS]
+        present = {(r.feed, r.load_date) for r in self._progress_rows(spark)}
+        feeds = [self._landed_rows(spark, f, [d for d in days if (f, d) in present]) for f in FEEDS]
         messages = contract_messages(*feeds, event_type=self.event_type, same_day=True)
         self.publish(messages, batch_id)
         spark.createDataFrame([(d, batch_id) for d in days], "load_date date, batch long").write.mode(
@@ -189,22 +196,17 @@ class IncrementalEventJob:
         return days
 
     def _landed_rows(self, spark: SparkSession, feed: str, days: list[date]) -> DataFrame:
-        """The landed rows of ``feed`` for ``days``; the day filter prunes partitions."""
+        """The landed rows of ``feed`` for ``days``, reading only those days' folders."""
         schema = schemas.entity_schema(feed)
-        try:
-            rows = spark.read.option("basePath", self._landed(feed)).parquet(self._landed(feed))
-        except Exception as error:
-            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return spark.createDataFrame([], schema)
-            raise
-        return rows.where(F.col("load_date").isin(days)).select(
-            *[F.col(c.name).cast(c.dataType) for c in schema.fields]
-        )
+        if not days:
+            return spark.createDataFrame([], schema)
+        root = self._landed(feed)
+        rows = spark.read.option("basePath", root).parquet(*[f"{root}/load_date={d.isoformat()}" for d in days])
+        return rows.select(*[F.col(c.name).cast(c.dataType) for c in schema.fields])
 
     def flush(self) -> list[date]:
         """Publish every day still open; call when no more rows will arrive for them."""
         return self._publish_ready(self.spark, self._next_batch_marker(), final=True)
 
     def _next_batch_marker(self) -> int:
-        progress = self._read_small(self.spark, self._progress, "feed string, load_date date, rows long, batch long")
-        return max((r.batch for r in progress), default=0)
+        return max((r.batch for r in self._progress_rows(self.spark)), default=0)
