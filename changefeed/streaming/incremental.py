@@ -20,6 +20,8 @@ How it works
   stop in between republishes it: delivery is at least once. Rows arriving for a day
   already published (later than the allowed lateness) make that day publish again.
 * ``flush`` publishes the days still open when the input is known to be complete.
+* With ``run_at`` every message is byte-identical on each publication (name-based event
+  ids, a fixed header time), so consumers can drop the repeats a republished day brings.
 
 All state lives under one folder on shared storage, never on a machine-local path.
 """
@@ -56,6 +58,7 @@ class IncrementalEventJob:
         lateness_days: int = 0,
         files_per_trigger: int | None = None,
         keep_empty_strings: bool = True,
+        run_at: str | None = None,
     ) -> None:
         missing = set(FEEDS) - set(landing)
         if missing:
@@ -68,6 +71,7 @@ class IncrementalEventJob:
         self.lateness = timedelta(days=lateness_days)
         self.files_per_trigger = files_per_trigger
         self.keep_empty_strings = keep_empty_strings
+        self.run_at = run_at
 
     # -- state layout -------------------------------------------------------------
 
@@ -188,7 +192,7 @@ class IncrementalEventJob:
             return []
         present = {(r.feed, r.load_date) for r in self._progress_rows(spark)}
         feeds = [self._landed_rows(spark, f, [d for d in days if (f, d) in present]) for f in FEEDS]
-        messages = contract_messages(*feeds, event_type=self.event_type, same_day=True)
+        messages = contract_messages(*feeds, event_type=self.event_type, same_day=True, run_at=self.run_at)
         self.publish(messages, batch_id)
         spark.createDataFrame([(d, batch_id) for d in days], "load_date date, batch long").write.mode(
             "overwrite"
