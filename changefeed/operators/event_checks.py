@@ -139,6 +139,23 @@ def message_diff(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
+def repeated_keys(messages: DataFrame) -> DataFrame:
+    """Non-null keys carried by more than one message, with how many distinct bodies they carry.
+
+    A topic compacted by key keeps only the last message per key, so these are the events
+    a keyed consumer would overwrite. Bodies are compared as in ``message_diff``.
+    """
+    bodies = messages.where(F.col("key").isNotNull()).select("key", F.sha2(event_body(messages), 256).alias("_body"))
+    return (
+        bodies.groupBy("key")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("messages"),
+            F.count_distinct("_body").cast("bigint").alias("distinct_bodies"),
+        )
+        .where(F.col("messages") > 1)
+    )
+
+
 def size_quantiles(messages: DataFrame, quantiles=(0.5, 0.9, 0.99, 0.999, 1.0), accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of the values' UTF-8 sizes; ``1.0`` is the exact largest size.
 
