@@ -36,13 +36,14 @@ def land_feed_lines(
     ``work_folder`` (a table on shared storage, which also cuts the lineage), and the
     typed tables, the quarantine and the returned frame are all read from it, so the
     lines are split and checked only once. Each feed's table lives at
-    ``tables_folder/<feed>``. Returns the validated lines as written.
+    ``tables_folder/<feed>``, partitioned by delivery day so that reading one day lists
+    and scans only that day's folder. Returns the validated lines as written.
     """
     fl.validate_lines(lines).write.mode("overwrite").parquet(work_folder)
     validated = spark.read.parquet(work_folder)
     for feed, ddl in schemas.ENTITY_DDL.items():
         rows = fl.parse_valid_lines(validated, feed, ddl).select(*schemas.column_names(ddl))
-        rows.write.mode("append").parquet(f"{tables_folder.rstrip('/')}/{feed}")
+        rows.write.mode("append").partitionBy("load_date").parquet(f"{tables_folder.rstrip('/')}/{feed}")
     fl.quarantined_lines(validated).write.mode("append").parquet(quarantine_path)
     return validated
 
