@@ -1,11 +1,12 @@
 """The account event job: three flat feeds in, one keyed JSON change event per account out.
 
-Plan shape (checked with ``explain``): relations and addresses are shuffled on
-``party_id`` for the address lookup (or the addresses are broadcast when Spark
-measures them small), the joined rows are shuffled once on ``account_id`` with a
-map-side partial collect, and the accounts are shuffled on ``account_id`` into a
-sort-merge join that reuses the aggregate's partitioning. Everything after that,
-the envelope and the JSON text, is one projection inside whole-stage codegen.
+Plan shape (checked with ``explain``): relations and addresses meet on ``party_id``
+(shuffled on party and salt bucket, or with the addresses broadcast when Spark measures
+them small); the joined rows are shuffled once on (``account_id``, bucket) with a
+map-side partial collect; the accounts, carrying raw columns only, are shuffled the same
+way into a sort-merge join that reuses that partitioning. Hot parties and accounts are
+found from a sample and spread over buckets (``operators.skew``). Everything after the
+join, change records, envelope and JSON text, is one projection in whole-stage codegen.
 """
 
 from __future__ import annotations
