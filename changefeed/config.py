@@ -11,10 +11,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are designed for. Adaptive execution re-plans on measured sizes:
-# it coalesces small shuffle partitions, splits skewed ones (a custodian party or a
-# null key holding a large share of rows), and turns a join into a broadcast only
-# when the measured side is under the broadcast threshold.
+# Settings the jobs are designed for. Adaptive execution re-plans on measured sizes: it
+# coalesces small shuffle partitions and turns a join into a broadcast only when the
+# measured side is under the broadcast threshold. Its skew-join splitting is a second line
+# of defence; hot keys are spread by the jobs themselves (``operators.skew``), because
+# skew measured in compressed shuffle bytes can stay hidden.
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
