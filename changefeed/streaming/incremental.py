@@ -151,31 +151,45 @@ class IncrementalEventJob:
             batch.unpersist()
         self._publish_ready(spark, batch_id, final=False)
 
-    def _read_small(self, spark: SparkSession, path: str, ddl: str) -> list:
+    def _read_state(self, spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
+        """A small state table, or None before anything was written there."""
         try:
-            return spark.read.schema(ddl).parquet(path).collect()
+            return spark.read.schema(ddl).parquet(path)
         except Exception as error:
             if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return []
+                return None
             raise
 
-    def _progress_rows(self, spark: SparkSession) -> list:
-        return self._read_small(spark, self._progress, "feed string, load_date date, rows long, batch long")
+    def _progress_table(self, spark: SparkSession) -> DataFrame | None:
+        return self._read_state(spark, self._progress, "feed string, load_date date, rows long, batch long")
+
+    def _present(self, spark: SparkSession) -> set:
+        """The (feed, day) pairs that have landed rows."""
+        progress = self._progress_table(spark)
+        if progress is None:
+            return set()
+        return {(r.feed, r.load_date) for r in progress.select("feed", "load_date").distinct().collect()}
 
     def open_days(self, spark: SparkSession, final: bool) -> list[date]:
-        """Delivery days whose rows are complete and not yet published with all their rows."""
-        progress = self._progress_rows(spark)
-        if not progress:
+        """Delivery days whose rows are complete and not yet published with all their rows.
+
+        The state tables are aggregated by Spark; only one row per feed and one per day
+        reach the driver, however many batches have run.
+        """
+        progress = self._progress_table(spark)
+        if progress is None:
             return []
-        published = self._read_small(spark, self._published, "load_date date, batch long")
+        high = {r.feed: r.day for r in progress.groupBy("feed").agg(F.max("load_date").alias("day")).collect()}
+        last_rows = {
+            r.load_date: r.batch for r in progress.groupBy("load_date").agg(F.max("batch").alias("batch")).collect()
+        }
+        published = self._read_state(spark, self._published, "load_date date, batch long")
         last_published = {}
-        for r in published:
-            last_published[r.load_date] = max(last_published.get(r.load_date, -1), r.batch)
-        last_rows = {}
-        high = {}
-        for r in progress:
-            last_rows[r.load_date] = max(last_rows.get(r.load_date, -1), r.batch)
-            high[r.feed] = max(high.get(r.feed, r.load_date), r.load_date)
+        if published is not None:
+            last_published = {
+                r.load_date: r.batch
+                for r in published.groupBy("load_date").agg(F.max("batch").alias("batch")).collect()
+            }
         if final:
             watermark = max(last_rows)
         elif set(high) != set(FEEDS):
@@ -190,7 +204,7 @@ class IncrementalEventJob:
         days = self.open_days(spark, final)
         if not days:
             return []
-        present = {(r.feed, r.load_date) for r in self._progress_rows(spark)}
+        present = self._present(spark)
         feeds = [self._landed_rows(spark, f, [d for d in days if (f, d) in present]) for f in FEEDS]
         messages = contract_messages(*feeds, event_type=self.event_type, same_day=True, run_at=self.run_at)
         self.publish(messages, batch_id)
@@ -213,4 +227,7 @@ class IncrementalEventJob:
         return self._publish_ready(self.spark, self._next_batch_marker(), final=True)
 
     def _next_batch_marker(self) -> int:
-        return max((r.batch for r in self._progress_rows(self.spark)), default=0)
+        progress = self._progress_table(self.spark)
+        if progress is None:
+            return 0
+        return progress.agg(F.coalesce(F.max("batch"), F.lit(0)).alias("batch")).collect()[0].batch
