@@ -179,6 +179,8 @@ class IncrementalEventJob:
         progress = self._progress_table(spark)
         if progress is None:
             return []
+        # Rows without a delivery day belong to no day and are never published.
+        progress = progress.where(F.col("load_date").isNotNull())
         high = {r.feed: r.day for r in progress.groupBy("feed").agg(F.max("load_date").alias("day")).collect()}
         last_rows = {
             r.load_date: r.batch for r in progress.groupBy("load_date").agg(F.max("batch").alias("batch")).collect()
@@ -190,6 +192,8 @@ class IncrementalEventJob:
                 r.load_date: r.batch
                 for r in published.groupBy("load_date").agg(F.max("batch").alias("batch")).collect()
             }
+        if not last_rows:
+            return []
         if final:
             watermark = max(last_rows)
         elif set(high) != set(FEEDS):
