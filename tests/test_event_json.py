@@ -16,13 +16,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from changefeed.plans import events, nesting, records
-from datasets import odd_dir
+from datasets import data_dir, odd_dir
 
-FOLDER = odd_dir()
 
+@pytest.fixture(scope="module", params=[odd_dir(), data_dir("sf0.01")], ids=["odd", "sf0.01"])
+def folder(request):
+    return request.param
 
-def _rows(name):
-    return pq.read_table(os.path.join(FOLDER, f"{name}.parquet")).to_pylist()
+
+def _rows(folder, name):
+    return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
 
 
 def _value(v):
@@ -82,8 +85,8 @@ def account_fields(a):
 
 
 @pytest.fixture(scope="module")
-def tables():
-    return {n: _rows(n) for n in ("accounts", "relations", "addresses")}
+def tables(folder):
+    return {n: _rows(folder, n) for n in ("accounts", "relations", "addresses")}
 
 
 @pytest.fixture(scope="module")
@@ -122,33 +125,33 @@ def _same(actual, expected):
     assert a == e, f"missing {list((e - a).elements())[:3]} extra {list((a - e).elements())[:3]}"
 
 
-def test_account_changes(spark, tables):
-    got = [tuple(r) for r in records.account_changes(spark, FOLDER).collect()]
+def test_account_changes(spark, folder, tables):
+    got = [tuple(r) for r in records.account_changes(spark, folder).collect()]
     want = [(a["account_id"], *[text(v) for v in account_fields(a).values()]) for a in tables["accounts"]]
     _same(got, want)
 
 
-def test_change_records_and_title_lines(spark, tables):
-    got = [tuple(r) for r in records.change_records(spark, FOLDER).collect()]
+def test_change_records_and_title_lines(spark, folder, tables):
+    got = [tuple(r) for r in records.change_records(spark, folder).collect()]
     want = [
         (a["account_id"], text(change(a["branch_code"])), text(change(a["account_start_date"])),
          text(change({"taxIdType": a["tax_id_type"], "taxId": a["tax_id"]})))
         for a in tables["accounts"]
     ]
     _same(got, want)
-    got = [tuple(r) for r in records.title_lines(spark, FOLDER).collect()]
+    got = [tuple(r) for r in records.title_lines(spark, folder).collect()]
     _same(got, [(a["account_id"], text(titles(a))) for a in tables["accounts"]])
 
 
-def test_address_jobs(spark, tables):
-    got = [tuple(r) for r in records.nested_addresses(spark, FOLDER).collect()]
+def test_address_jobs(spark, folder, tables):
+    got = [tuple(r) for r in records.nested_addresses(spark, folder).collect()]
     _same(got, [(d["party_id"], text(address(d))) for d in tables["addresses"]])
-    got = [tuple(r) for r in records.address_changes(spark, FOLDER).collect()]
+    got = [tuple(r) for r in records.address_changes(spark, folder).collect()]
     _same(got, [(d["party_id"], text(change(address(d)))) for d in tables["addresses"]])
 
 
-def test_relation_changes(spark, tables):
-    got = [tuple(r) for r in records.relation_changes(spark, FOLDER).collect()]
+def test_relation_changes(spark, folder, tables):
+    got = [tuple(r) for r in records.relation_changes(spark, folder).collect()]
     want = [
         (r["account_id"], r["party_id"], text(change(r["party_id"])), text(change(r["relation_type"])),
          text(change(r["relation_start_date"])))
@@ -157,32 +160,32 @@ def test_relation_changes(spark, tables):
     _same(got, want)
 
 
-def test_event_keys_and_row_messages(spark, tables):
-    got = [tuple(r) for r in records.event_keys(spark, FOLDER).collect()]
+def test_event_keys_and_row_messages(spark, folder, tables):
+    got = [tuple(r) for r in records.event_keys(spark, folder).collect()]
     want = [(a["account_id"], text([{"keyField": "contractIdentifier", "keyValue": a["account_id"]}]))
             for a in tables["accounts"]]
     _same(got, want)
-    got = [tuple(r) for r in records.account_rows_as_messages(spark, FOLDER).collect()]
+    got = [tuple(r) for r in records.account_rows_as_messages(spark, folder).collect()]
     _same(got, [(a["account_id"], text(a)) for a in tables["accounts"]])
 
 
-def test_event_payload(spark, tables, relations_by_account):
-    got = [(r.account_id, _canonical_payload(r.payload)) for r in records.event_payloads(spark, FOLDER).collect()]
+def test_event_payload(spark, folder, tables, relations_by_account):
+    got = [(r.account_id, _canonical_payload(r.payload)) for r in records.event_payloads(spark, folder).collect()]
     want = [(a["account_id"], _canonical_payload(text(_payload(a, relations_by_account))))
             for a in tables["accounts"]]
     _same(got, want)
 
 
-def test_collect_children_and_denormalize(spark, tables, relations_by_account):
+def test_collect_children_and_denormalize(spark, folder, tables, relations_by_account):
     got = [(r.account_id, _canonical_payload('{"partyRelations":' + r.relations + "}"), r.elements)
-           for r in nesting.relations_by_account(spark, FOLDER).collect()]
+           for r in nesting.relations_by_account(spark, folder).collect()]
     want = [(k, _canonical_payload(text({"partyRelations": v})), len(v)) for k, v in relations_by_account.items()]
     _same(got, want)
     got = [
         (r.account_id,
          None if r.partyRelations is None else _canonical_payload('{"partyRelations":' + r.partyRelations + "}"),
          r.elements)
-        for r in nesting.account_documents(spark, FOLDER).collect()
+        for r in nesting.account_documents(spark, folder).collect()
     ]
     want = []
     for a in tables["accounts"]:
@@ -192,8 +195,8 @@ def test_collect_children_and_denormalize(spark, tables, relations_by_account):
     _same(got, want)
 
 
-def test_published_messages(spark, tables, relations_by_account):
-    messages = events.active_account_messages(spark, FOLDER).collect()
+def test_published_messages(spark, folder, tables, relations_by_account):
+    messages = events.active_account_messages(spark, folder).collect()
     got = []
     for m in messages:
         event = json.loads(m.value)
