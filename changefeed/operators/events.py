@@ -79,5 +79,5 @@ def keyed_json_messages(df: DataFrame, key: Column | str) -> DataFrame:
     key_col = F.col(key) if isinstance(key, str) else key
     return df.select(
         key_col.cast("string").alias("key"),
-        compact_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"),
+        compact_json(F.struct(*[F.col(f"`{c}`").alias(c) for c in df.columns])).alias("value"),
     )

@@ -15,7 +15,9 @@ null key) holds a large share of the rows, that task becomes the whole job.
    recomputed, and exact copies are spread across input partitions.
 3. Lookup rows of a hot key are copied once per salt; all others keep salt 0.
 4. The join runs on (key, salt), so every bucket of a hot key meets its own copy of
-   the key's lookup rows, and no bucket holds more than its share.
+   the key's lookup rows, and no bucket holds more than its share. Only hot keys' lookup
+   rows are copied; a key hot on both sides yields rows times lookup rows in any plan,
+   so the copies stay small next to its output.
 """
 
 from __future__ import annotations
