@@ -7,9 +7,11 @@ session builder.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans on measured sizes: it
 # coalesces small shuffle partitions and turns a join into a broadcast only when the
@@ -34,11 +36,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     Jobs that must write intermediate data (staged files, cut lineage, streaming
-    progress) put it under this folder, never on a machine-local path.
+    progress) put it under this folder, never on a machine-local path. Only a session that
+    runs inside one process may leave the setting out: it gets a fresh temporary folder.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local($|\[)", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="changefeed-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; set it to a folder every executor can reach"
@@ -49,3 +55,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of ``purpose``."""
     return f"{checkpoint_root(spark)}/changefeed-{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` under the checkpoint root and read it back.
+
+    This cuts the lineage of intermediate results that several later steps read, and
+    survives the loss of executors.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, purpose)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

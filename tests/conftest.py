@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -9,6 +10,10 @@ from pyspark.sql import SparkSession
 
 from changefeed.config import CHECKPOINT_DIR_KEY
 
+# Spark's Python workers import the library from the repository too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH")]))
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
