@@ -4,7 +4,7 @@ Documents meet in tiles. A tile holds a band of set sizes; two sets as similar a
 for always share one. Within a tile the range of shingle hashes is cut into more segments
 than the two sets can have differing shingles, so at least one segment holds the same
 shingles in both: only documents with an equal segment are compared. Comparisons first
-bound the overlap from above by the bit counts of hashed 512-bit signatures, and then
+bound the overlap from above by the bit counts of hashed signatures, and then
 intersect the sorted shingle arrays exactly. No pair above the threshold is lost.
 
 Copies never meet as all pairs. Documents with equal sets stand for each other, each
@@ -26,13 +26,16 @@ from changefeed.config import stored
 from changefeed.llm import words
 from changefeed.operators.components import connected_components
 
-SIGNATURE_LONGS = 8
+#: Bits of the signatures compared within a tile, and of those compared for each pair after that.
+TILE_BITS = 512
+PAIR_BITS = 4096
 _BAND_RATIO = 1.4
 
 _PROFILE = T.StructType(
     [T.StructField(name, T.LongType()) for name in ("n_shingles", "set_a", "set_b")]
     + [T.StructField(name, T.ArrayType(T.LongType())) for name in ("signature", "segments")]
 )
+_SHINGLES = T.StructType([T.StructField(name, T.ArrayType(T.LongType())) for name in ("signature", "shingles")])
 
 
 @cache
@@ -83,9 +86,12 @@ def _segments(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
-    """A bit for each value of a 9-bit hash: whether an odd number of shingles has it."""
-    odd = np.bincount((shingles & np.uint64(511)).view(np.int64), minlength=512) & 1
+def _signature(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """A bit for each value of a hash: whether an odd number of shingles has it.
+
+    Two signatures differ in no more bits than their sets have differing shingles.
+    """
+    odd = np.bincount((shingles & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
@@ -96,7 +102,7 @@ def _profiles(length: int, percent: int):
         for shingles in words.shingle_sets(texts, words.SPACED, length):
             sizes.append(len(shingles))
             sums.append((shingles.sum(dtype=np.uint64), words.mix(shingles).sum(dtype=np.uint64)))
-            signatures.append(_signature(shingles))
+            signatures.append(_signature(shingles, TILE_BITS))
             segments.append(_segments(shingles, percent) if len(shingles) else shingles)
         sums = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
         return pa.StructArray.from_arrays(
@@ -108,9 +114,11 @@ def _profiles(length: int, percent: int):
 
 
 def _shingle_arrays(length: int):
-    @F.arrow_udf(T.ArrayType(T.LongType()))
+    @F.arrow_udf(_SHINGLES)
     def arrays(texts: pa.Array) -> pa.Array:
-        return words.long_lists(list(words.shingle_sets(texts, words.SPACED, length)))
+        sets = list(words.shingle_sets(texts, words.SPACED, length))
+        signatures = [_signature(s, PAIR_BITS) for s in sets]
+        return pa.StructArray.from_arrays([words.long_lists(signatures), words.long_lists(sets)], ["signature", "shingles"])
 
     return arrays
 
@@ -133,20 +141,31 @@ def _similar(shared: Column, sizes: Column, percent: int) -> Column:
 
 def _may_be_similar(percent: int) -> Column:
     """Whether the signatures of sets a and b leave room for enough shared shingles."""
-    differing = sum(F.bit_count(F.get("a.signature", F.lit(i)).bitwiseXOR(F.get("b.signature", F.lit(i)))) for i in range(SIGNATURE_LONGS))
+    differing = F.aggregate(F.zip_with("a.signature", "b.signature", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda x, y: x + y)
     sizes = F.col("a.n_shingles") + F.col("b.n_shingles")
     return _similar((sizes - differing) / 2, sizes, percent)
 
 
 def _links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs (a_id, b_id) whose sets share enough shingles, counted exactly."""
+    """The pairs (a_id, b_id) whose sets share enough shingles, counted exactly.
+
+    Long signatures, several times smaller than the sets, first rule out most other pairs.
+    """
     wanted = pairs.select(F.explode(F.array("a_id", "b_id")).alias("doc_id")).distinct()
-    sets = stored(texts.join(wanted, "doc_id", "left_semi").select("doc_id", _shingle_arrays(shingle_words)("text").alias("shingles")), "sets")
+    sets = texts.join(wanted, "doc_id", "left_semi").select("doc_id", _shingle_arrays(shingle_words)("text").alias("s")).select("doc_id", "s.*")
+    sets = stored(sets.withColumn("n_shingles", F.size("shingles")), "sets")
+
+    def side(name: str, *columns: str) -> DataFrame:
+        return sets.select(F.col("doc_id").alias(f"{name}_id"), F.struct(*columns).alias(name))
+
+    close = (
+        pairs.join(side("a", "n_shingles", "signature"), "a_id").join(side("b", "n_shingles", "signature"), "b_id")
+        .where(_may_be_similar(percent)).select("a_id", "b_id").distinct()
+    )
     return (
-        pairs.join(sets.select(F.col("doc_id").alias("a_id"), F.col("shingles").alias("a_shingles")), "a_id")
-        .join(sets.select(F.col("doc_id").alias("b_id"), F.col("shingles").alias("b_shingles")), "b_id")
-        .where(_similar(_shared("a_shingles", "b_shingles"), F.size("a_shingles") + F.size("b_shingles"), percent))
-        .select("a_id", "b_id")
+        close.join(side("a", "n_shingles", "shingles"), "a_id").join(side("b", "n_shingles", "shingles"), "b_id")
+        .where(_similar(_shared("a.shingles", "b.shingles"), F.col("a.n_shingles") + F.col("b.n_shingles"), percent))
+        .select("a_id", "b_id").distinct()
     )
 
 
