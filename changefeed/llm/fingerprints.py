@@ -23,6 +23,9 @@ ANCHOR_BYTES = 15
 RANGES = 64
 _EMPTY = "----"
 
+#: So many edited texts are held in memory at a time.
+EDITED_AT_ONCE = 256
+
 _RANGE_STARTS = np.arange(RANGES, dtype=np.uint64) << np.uint64(58)
 
 # Documents are put in order in so many blocks at most, of at least so many rows each.
@@ -36,7 +39,7 @@ def anchors(run: words.TextRun) -> list[tuple[np.ndarray, np.ndarray]]:
     A text shorter than an anchor is one anchor itself; an empty text has none.
     """
     data, offsets = run
-    chosen = hashes = np.empty(0, np.int64)
+    chosen, hashes = np.empty(0, np.int64), np.empty(0, np.uint64)
     if len(data) >= ANCHOR_BYTES:
         inner = words.mix(np.ndarray(len(data) - INNER_BYTES + 1, np.uint64, data, strides=(1,)) + np.uint64(1))
         least, width = inner, 1
@@ -95,12 +98,15 @@ _EDITED = T.StructType([T.StructField("edited_sha256", T.StringType()), T.Struct
 @F.arrow_udf(_EDITED)
 def _edited(texts: pa.Array, following: pa.Array) -> pa.Array:
     """Digest and fingerprint of each text with its second half replaced by the start of another."""
-    edited = []
-    for text, other in zip(texts, following, strict=True):
-        text, half = text.as_py(), len(text.as_py()) // 2
-        edited.append(text[: len(text) - half] + other.as_py()[:half])
-    digests = pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string())
-    return pa.StructArray.from_arrays([digests, pa.array(fingerprints(pa.array(edited, pa.large_string())), pa.string())], ["edited_sha256", "edited_fingerprint"])
+    digests, prints = [], []
+    for start in range(0, len(texts), EDITED_AT_ONCE):
+        edited = []
+        for text, other in zip(texts.slice(start, EDITED_AT_ONCE).to_pylist(), following.slice(start, EDITED_AT_ONCE).to_pylist(), strict=True):
+            half = len(text) // 2
+            edited.append(text[: len(text) - half] + other[:half])
+        digests += [hashlib.sha256(t.encode()).hexdigest() for t in edited]
+        prints += fingerprints(pa.array(edited, pa.large_string()))
+    return pa.StructArray.from_arrays([pa.array(digests, pa.string()), pa.array(prints, pa.string())], ["edited_sha256", "edited_fingerprint"])
 
 
 def with_following(rows: DataFrame, columns: list[str]) -> DataFrame:

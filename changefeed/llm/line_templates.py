@@ -19,15 +19,18 @@ LEADING_TOKENS = 4
 LEAST_DOCUMENTS = 5
 #: A template token is at its place in at least this share of the leaf's lines.
 TOKEN_SHARE = 0.1
-#: So much of a line must be template tokens.
+#: So many of a line's tokens without digits must be template tokens, and half of all tokens.
 TEMPLATE_SHARE = 0.8
 #: A document with more boilerplate than this is a copy as a whole, and is left as it is.
 COPY_SHARE = 0.75
 
 
+FIELD = "<*>"
+
+
 def _general(token: Column) -> Column:
     """A token with digits is a variable field wherever it stands."""
-    return F.when(token.rlike("[0-9]"), F.lit("<*>")).otherwise(token)
+    return F.when(token.rlike("[0-9]"), F.lit(FIELD)).otherwise(token)
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -63,14 +66,14 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         "token", _general(F.col("token"))
     )
     recurring = (
-        tokens.groupBy("leaf", "leaf_lines", "place", "token").agg(F.sum("documents").alias("documents"))
+        tokens.where(F.col("token") != FIELD).groupBy("leaf", "leaf_lines", "place", "token").agg(F.sum("documents").alias("documents"))
         .where((F.col("documents") >= LEAST_DOCUMENTS) & (F.col("documents") >= TOKEN_SHARE * F.col("leaf_lines")))
         .select("leaf", "place", "token", F.lit(1).alias("fixed"))
     )
     templates = (
         tokens.join(recurring, ["leaf", "place", "token"], "left")
-        .groupBy("leaf", "line_hash").agg(F.count("*").alias("tokens"), F.count("fixed").alias("fixed"))
-        .where(F.col("fixed") >= TEMPLATE_SHARE * F.col("tokens")).select("leaf", "line_hash")
+        .groupBy("leaf", "line_hash").agg(F.count("*").alias("tokens"), F.count_if(F.col("token") == FIELD).alias("fields"), F.count("fixed").alias("fixed"))
+        .where((F.col("fixed") >= TEMPLATE_SHARE * (F.col("tokens") - F.col("fields"))) & (2 * F.col("fixed") >= F.col("tokens"))).select("leaf", "line_hash")
     )
     return keys.join(templates, ["leaf", "line_hash"], "left_semi").select("doc_id", "text_hash", "line_no", "characters")
 
