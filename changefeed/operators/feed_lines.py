@@ -18,12 +18,13 @@ from changefeed import schemas
 from changefeed.operators.skew import spread_join
 
 # One CSV field: a quoted field (doubled inner quotes, commas allowed), an unquoted
-# field that does not start with a quote and holds no comma, or nothing.
-FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+# field that does not start with a quote and holds no comma, or nothing. The possessive
+# repeats never step back, so a field of any length is matched without recursion.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
 # The same, captured, with the comma before it. Lines get a leading comma before
 # extraction, so no match is empty (an empty match would make the search skip a
 # character and lose an empty first field).
-FIELD_CAPTURE = r',("(?:[^"]|"")*"|[^,"][^,]*|)'
+FIELD_CAPTURE = r',("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
 DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIMESTAMP_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})\z"
 INTEGER_SHAPE = r"\A[+-]?[0-9]+\z"
@@ -114,7 +115,7 @@ def _fields(ddl: str) -> list[T.StructField]:
 
 
 # A well-formed line: fields as above, separated by commas.
-LINE_SHAPE = r"\A" + FIELD + "(?:," + FIELD + r")*\z"
+LINE_SHAPE = r"\A" + FIELD + "(?:," + FIELD + r")*+\z"
 
 
 def _once(df: DataFrame, **columns: Column) -> DataFrame:

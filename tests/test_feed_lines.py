@@ -14,6 +14,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from changefeed.operators.feed_lines import split_fields
 from changefeed import schemas
 from changefeed.operators import feed_lines as fl
 from changefeed.plans import feeds
@@ -125,3 +126,12 @@ def test_parsed_lines_and_quarantine(spark, scratch):
     assert landed.where("valid").count() == 2
     assert spark.read.parquet(f"{scratch}/tables/relations").count() == 2
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 4
+
+
+def test_fields_of_any_length(spark):
+    # Made-up lines with a very long quoted field, closed and unclosed.
+    long_field = "x" * 1_000_000
+    lines = spark.createDataFrame([(1, f'a,"{long_field}",c'), (2, f'a,"{long_field},c')], "n int, text string")
+    rows = {r.n: r for r in split_fields(lines, "text", 3).collect()}
+    assert rows[1]._well_formed and rows[1]._values == ["a", long_field, "c"]
+    assert not rows[2]._well_formed
