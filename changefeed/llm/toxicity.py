@@ -25,7 +25,8 @@ from changefeed.llm.labelled import held_out, labelled_sample
 SAMPLE_DOCUMENTS = 20_000
 #: At most so many terms make up the vectors: those whose presence tells most about the label.
 TERMS = 2_048
-LEAST_CHI_SQUARE = 15.0
+#: Strict enough that, among a million terms, hardly one passes by chance.
+LEAST_CHI_SQUARE = 30.0
 #: A telling term is so many times as common, or as rare, among toxic examples as among all.
 LEAST_LIFT = 2.0
 NEIGHBOURS = 15
