@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changefeed import schemas
-from changefeed.operators.skew import spread_join
+from changefeed.operators.skew import hot_keys, spread_join
 
 # One CSV field: a quoted field (doubled inner quotes, commas allowed), an unquoted
 # field that does not start with a quote and holds no comma, or nothing. The possessive
@@ -166,7 +166,8 @@ def validate_lines(lines: DataFrame, feed_ddl: Mapping[str, str] = schemas.ENTIT
     valid = F.lit(False)
     for feed, ddl in feed_ddl.items():
         valid = F.when(F.col("feed") == feed, _row_ok(ddl)).otherwise(valid)
-    checked = spread_join(body, headers, "file_name", "left")
+    # Large files are found on the raw lines, so that no line is split for the estimate.
+    checked = spread_join(body, headers, "file_name", "left", hot=hot_keys(lines, "file_name"))
     return checked.select(
         "file_name",
         "line_no",

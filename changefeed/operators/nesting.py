@@ -20,10 +20,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changefeed.operators.skew import SALTS, hot_flags, hot_keys, salt_copies, salt_rows, spread_join
+from changefeed.operators.skew import hot_flags, hot_keys, salt_copies, salt_rows, spread_join
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -68,17 +68,6 @@ def collect_children(
     return rows.groupBy(*_keys(key)).agg(collected.alias(name))
 
 
-def attach_children(parents: DataFrame, children: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Attach the grouped ``children`` to every parent row with an equal ``key``.
-
-    Every parent row survives, repeats included; a parent without children, or with
-    a null key, gets null (not an empty array). Children without a parent are dropped.
-    The key columns come first, then the parents' other columns, then the child columns.
-    """
-    first, *also = _keys(key)
-    return spread_join(parents, children, first, "left", also=also)
-
-
 def nest_children(
     parents: DataFrame,
     rows: DataFrame,
@@ -90,13 +79,13 @@ def nest_children(
     sort: bool = True,
     finish: Callable[[Column], Column] | None = None,
     hot: DataFrame | None = None,
-    salts: int = SALTS,
+    salts: int | None = None,
 ) -> DataFrame:
     """``collect_children`` of ``rows`` attached to every parent row, in one shuffle per side.
 
     Every parent row survives, with ``name`` null when it has no children (or a null
     key). Children whose key names no parent are dropped. Parent keys holding a large
-    share of the parent rows, and null keys, are spread over ``salts`` buckets: the
+    share of the parent rows, and null keys, are spread over several buckets: the
     children of such a key are copied into every bucket before they are grouped, so
     each bucket's parents meet a complete array. The children are grouped by
     (key, ``by``, bucket) and the parents shuffled the same way, so the join reuses the
@@ -126,16 +115,22 @@ def as_of_lookup(
     the larger ``tie_breakers`` and then the larger ``fields`` (column by column). A row
     with no such lookup row keeps null fields. Every row survives, repeats included.
 
-    Rows get a position-based id in the scan (stable when a task is recomputed), meet
-    their key's candidates through ``spread_join`` (hot keys spread), and the pick per id
-    is a ``max_by`` that combines map-side; no group is ever sorted or collected.
+    The lookup rows become one interval per key and ``since`` date, which lasts until the
+    key's next date, so a row matches at most one of them: the join itself makes the pick,
+    and the rows are not shuffled again. Rows of hot keys are spread over buckets.
     """
-    ids = rows.withColumn("_row", F.monotonically_increasing_id())
-    candidates = lookup.where(F.col(since).isNotNull()).select(
-        key, F.struct(since, *tie_breakers, *fields).alias("_candidate")
+    best = (
+        lookup.where(F.col(since).isNotNull())
+        .groupBy(key, F.col(since).alias("_since"))
+        .agg(F.max(F.struct(*tie_breakers, *fields)).alias("_picked"))
+    )
+    until = F.lead("_since").over(Window.partitionBy(key).orderBy("_since"))
+    flags = hot_flags(hot_keys(rows, key), key)
+    intervals = salt_copies(best.withColumn("_until", until), key, flags, column="_copy")
+    intervals = intervals.withColumnRenamed(key, "_key")
+    in_force = (F.col("_since") <= F.col(at)) & (F.col("_until").isNull() | (F.col(at) < F.col("_until")))
+    same_key = (F.col(key) == F.col("_key")) & (F.col("_salt") == F.col("_copy"))
+    joined = salt_rows(rows, key, flags).join(intervals, same_key & in_force, "left")
+    return joined.select(
+        *rows.columns, F.col("_since").alias(since), *[F.col("_picked")[f].alias(f) for f in fields]
     )
-    joined = spread_join(ids, candidates, key, "left")
-    in_force = F.col("_candidate")[since] <= F.col(at)
-    ranked = F.when(in_force, F.col("_candidate"))
-    picked = joined.groupBy("_row", *rows.columns).agg(F.max_by(ranked, ranked).alias("_picked"))
-    return picked.select(*rows.columns, *[F.col("_picked")[f].alias(f) for f in (since, *fields)])

@@ -35,15 +35,19 @@ def land_feed_lines(
     Bad lines never fail the run. The validated lines are written once to
     ``work_folder`` (a table on shared storage, which also cuts the lineage), and the
     typed tables, the quarantine and the returned frame are all read from it, so the
-    lines are split and checked only once. Each feed's table lives at
+    lines are split and checked only once. That table is partitioned by feed and verdict,
+    so each later step reads only its own lines. Each feed's table lives at
     ``tables_folder/<feed>``, partitioned by delivery day so that reading one day lists
-    and scans only that day's folder. Returns the validated lines as written.
+    and scans only that day's folder; its rows are first brought together by day, in
+    partitions of the session's advisory size, so a day has few files. Returns the
+    validated lines as written, with a null feed for files of no known feed folder.
     """
-    fl.validate_lines(lines).write.mode("overwrite").parquet(work_folder)
-    validated = spark.read.parquet(work_folder)
+    checked = fl.validate_lines(lines)
+    checked.write.mode("overwrite").partitionBy("feed", "valid").parquet(work_folder)
+    validated = spark.read.schema(checked.schema).parquet(work_folder).select(*checked.columns)
     for feed, ddl in schemas.ENTITY_DDL.items():
         rows = fl.parse_valid_lines(validated, feed, ddl).select(*schemas.column_names(ddl))
-        rows.write.mode("append").partitionBy("load_date").parquet(f"{tables_folder.rstrip('/')}/{feed}")
+        rows.hint("rebalance", "load_date").write.mode("append").partitionBy("load_date").parquet(f"{tables_folder.rstrip('/')}/{feed}")
     fl.quarantined_lines(validated).write.mode("append").parquet(quarantine_path)
     return validated
 
