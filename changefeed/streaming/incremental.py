@@ -11,14 +11,16 @@ How it works
   overwrite: a batch replayed after a stop replaces exactly its own folders, so landing
   is idempotent. Publishing reads only the folders of the days it publishes, so the
   listing does not grow with the number of batches or days already landed.
-* A day is complete when every feed has delivered a later day and ``lateness_days``
-  more: the per-feed high-water marks are kept as a small progress table, and the
-  watermark is the lowest of them. Days at or below the watermark are published in
-  one job per micro-batch: the batch event job over the landed rows of those days,
-  matching relations and addresses on the delivery day.
+* A day is complete when all of its rows are landed. Give ``control_totals``, a folder of
+  Parquet files with one row per closed delivery day and its number of rows in each feed:
+  a day is published once exactly those rows have landed, however late or in whatever
+  order they come. Without it a day counts as complete when every feed has delivered a
+  day more than ``lateness_days`` later; that wait must cover the real lateness, since
+  rows arriving after it publish their day again.
+* Complete days are published in one job per micro-batch: the batch event job over the
+  landed rows of those days, matching relations and addresses on the delivery day.
 * A day is marked published only after its messages were handed to the sink, so a
-  stop in between republishes it: delivery is at least once. Rows arriving for a day
-  already published (later than the allowed lateness) make that day publish again.
+  stop in between republishes it: delivery is at least once.
 * ``flush`` publishes the days still open when the input is known to be complete.
 * With ``run_at`` every message is byte-identical on each publication (name-based event
   ids, a fixed header time), so consumers can drop the repeats a republished day brings.
@@ -28,7 +30,6 @@ All state lives under one folder on shared storage, never on a machine-local pat
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Mapping
 from datetime import date, timedelta
 
@@ -42,6 +43,10 @@ from changefeed.sources.csv import CSV_DIALECT, NO_NULL_MARKER
 
 FEEDS = ("accounts", "relations", "addresses")
 Publisher = Callable[[DataFrame, int], None]
+PROGRESS_DDL = "feed string, load_date date, rows long"
+PUBLISHED_DDL = "load_date date, rows long"
+# One row per closed delivery day: the number of its rows in each feed.
+CONTROL_TOTALS_DDL = "load_date date, " + ", ".join(f"{feed} long" for feed in FEEDS)
 
 
 class IncrementalEventJob:
@@ -56,6 +61,7 @@ class IncrementalEventJob:
         *,
         event_type: str,
         lateness_days: int = 0,
+        control_totals: str | None = None,
         files_per_trigger: int | None = None,
         keep_empty_strings: bool = True,
         run_at: str | None = None,
@@ -69,6 +75,7 @@ class IncrementalEventJob:
         self.publish = publish
         self.event_type = event_type
         self.lateness = timedelta(days=lateness_days)
+        self.control_totals = control_totals
         self.files_per_trigger = files_per_trigger
         self.keep_empty_strings = keep_empty_strings
         self.run_at = run_at
@@ -142,14 +149,30 @@ class IncrementalEventJob:
                     .partitionBy("load_date", "batch")
                     .parquet(self._landed(feed))
                 )
-            if summary:
-                spark.createDataFrame(
-                    [(r.feed, r.load_date, int(r.rows), batch_id) for r in summary],
-                    "feed string, load_date date, rows long, batch long",
-                ).write.mode("overwrite").parquet(f"{self._progress}/at={batch_id}")
         finally:
             batch.unpersist()
-        self._publish_ready(spark, batch_id, final=False)
+        landed = self._landed_before(spark, batch_id)
+        for r in summary:
+            landed[r.feed, r.load_date] = landed.get((r.feed, r.load_date), 0) + r.rows
+        rows = [(feed, day, n) for (feed, day), n in landed.items()]
+        spark.createDataFrame(rows, PROGRESS_DDL).coalesce(1).write.mode("overwrite").parquet(self._progress_of(batch_id))
+        self._publish_ready(spark, landed, batch_id, final=False)
+
+    # -- progress -----------------------------------------------------------------
+
+    def _progress_of(self, batch_id: int) -> str:
+        return f"{self._progress}/batch={batch_id}"
+
+    def _landed_before(self, spark: SparkSession, batch_id: int) -> dict[tuple[str, date], int]:
+        """Rows landed per feed and day before batch ``batch_id``.
+
+        Each batch stores the whole state, one row per feed and day, so only the previous
+        batch's file is read. A replayed batch starts from the same state again.
+        """
+        if batch_id == 0:
+            return {}
+        progress = spark.read.schema(PROGRESS_DDL).parquet(self._progress_of(batch_id - 1))
+        return {(r.feed, r.load_date): r.rows for r in progress.collect()}
 
     def _read_state(self, spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
         """A small state table, or None before anything was written there."""
@@ -160,61 +183,54 @@ class IncrementalEventJob:
                 return None
             raise
 
-    def _progress_table(self, spark: SparkSession) -> DataFrame | None:
-        return self._read_state(spark, self._progress, "feed string, load_date date, rows long, batch long")
+    def _closed_days(self, spark: SparkSession, landed: Mapping[tuple[str, date], int]) -> set[date]:
+        """Days whose landed rows are exactly those their control totals state."""
+        totals = self._read_state(spark, self.control_totals, CONTROL_TOTALS_DDL)
+        if totals is None:
+            return set()
+        return {
+            r.load_date
+            for r in totals.distinct().collect()
+            if all(landed.get((feed, r.load_date), 0) == (r[feed] or 0) for feed in FEEDS)
+        }
 
-    def _present(self, spark: SparkSession) -> set:
-        """The (feed, day) pairs that have landed rows."""
-        progress = self._progress_table(spark)
-        if progress is None:
+    def _complete_days(self, spark: SparkSession, landed: Mapping[tuple[str, date], int]) -> set[date]:
+        if self.control_totals is not None:
+            return self._closed_days(spark, landed)
+        high = {feed: max((d for f, d in landed if f == feed and d is not None), default=None) for feed in FEEDS}
+        if None in high.values():
             return set()
-        return {(r.feed, r.load_date) for r in progress.select("feed", "load_date").distinct().collect()}
+        watermark = min(high.values()) - self.lateness - timedelta(days=1)
+        return {d for _, d in landed if d is not None and d <= watermark}
 
-    def open_days(self, spark: SparkSession, final: bool) -> list[date]:
+    def open_days(self, spark: SparkSession, landed: Mapping[tuple[str, date], int], final: bool) -> list[date]:
         """Delivery days whose rows are complete and not yet published with all their rows.
 
-        The state tables are aggregated by Spark; only one row per feed and one per day
-        reach the driver, however many batches have run.
+        ``landed`` holds the number of rows per feed and day. ``final`` takes every day as complete.
         """
-        progress = self._progress_table(spark)
-        if progress is None:
-            return []
         # Rows without a delivery day belong to no day and are never published.
-        progress = progress.where(F.col("load_date").isNotNull())
-        high = {r.feed: r.day for r in progress.groupBy("feed").agg(F.max("load_date").alias("day")).collect()}
-        last_rows = {
-            r.load_date: r.batch for r in progress.groupBy("load_date").agg(F.max("batch").alias("batch")).collect()
-        }
-        published = self._read_state(spark, self._published, "load_date date, batch long")
-        last_published = {}
+        rows: dict[date, int] = {}
+        for (_, day), n in landed.items():
+            if day is not None:
+                rows[day] = rows.get(day, 0) + n
+        published = self._read_state(spark, self._published, PUBLISHED_DDL)
+        done = {}
         if published is not None:
-            last_published = {
-                r.load_date: r.batch
-                for r in published.groupBy("load_date").agg(F.max("batch").alias("batch")).collect()
-            }
-        if not last_rows:
-            return []
-        if final:
-            watermark = max(last_rows)
-        elif set(high) != set(FEEDS):
-            return []
-        else:
-            watermark = min(high.values()) - self.lateness - timedelta(days=1)
-        return sorted(
-            d for d, b in last_rows.items() if d <= watermark and last_published.get(d, -1) < b
-        )
-
-    def _publish_ready(self, spark: SparkSession, batch_id: int, final: bool) -> list[date]:
-        days = self.open_days(spark, final)
+            done = {r.load_date: r.rows for r in published.groupBy("load_date").agg(F.max("rows").alias("rows")).collect()}
+        complete = set(rows) if final else self._complete_days(spark, landed)
+        return sorted(d for d in complete if rows.get(d, 0) > done.get(d, 0))
+
+    def _publish_ready(
+        self, spark: SparkSession, landed: Mapping[tuple[str, date], int], batch_id: int, final: bool
+    ) -> list[date]:
+        days = self.open_days(spark, landed, final)
         if not days:
             return []
-        present = self._present(spark)
-        feeds = [self._landed_rows(spark, f, [d for d in days if (f, d) in present]) for f in FEEDS]
+        feeds = [self._landed_rows(spark, f, [d for d in days if (f, d) in landed]) for f in FEEDS]
         messages = contract_messages(*feeds, event_type=self.event_type, same_day=True, run_at=self.run_at)
         self.publish(messages, batch_id)
-        spark.createDataFrame([(d, batch_id) for d in days], "load_date date, batch long").write.mode(
-            "overwrite"
-        ).parquet(f"{self._published}/at={batch_id}" + (f"-final-{uuid.uuid4().hex}" if final else ""))
+        marks = [(d, sum(landed.get((f, d), 0) for f in FEEDS)) for d in days]
+        spark.createDataFrame(marks, PUBLISHED_DDL).coalesce(1).write.mode("append").parquet(self._published)
         return days
 
     def _landed_rows(self, spark: SparkSession, feed: str, days: list[date]) -> DataFrame:
@@ -228,10 +244,8 @@ class IncrementalEventJob:
 
     def flush(self) -> list[date]:
         """Publish every day still open; call when no more rows will arrive for them."""
-        return self._publish_ready(self.spark, self._next_batch_marker(), final=True)
-
-    def _next_batch_marker(self) -> int:
-        progress = self._progress_table(self.spark)
-        if progress is None:
-            return 0
-        return progress.agg(F.coalesce(F.max("batch"), F.lit(0)).alias("batch")).collect()[0].batch
+        batches = self._read_state(self.spark, self._progress, f"{PROGRESS_DDL}, batch long")
+        last = None if batches is None else batches.agg(F.max("batch").alias("batch")).collect()[0].batch
+        if last is None:
+            return []
+        return self._publish_ready(self.spark, self._landed_before(self.spark, last + 1), last, final=True)
