@@ -181,12 +181,13 @@ def contract_events(
     event_type: str,
     event_id: Column | None = None,
     event_time: Column | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``account_id`` plus ``(eventHeader, keys, payload)`` per contract document."""
+    """``account_id`` and any ``keep`` columns plus ``(eventHeader, keys, payload)`` per contract document."""
     return event_envelope(
         docs,
         event_header(event_type, event_id, event_time),
         contract_keys(),
         contract_payload(),
-        keep=["account_id"],
+        keep=["account_id", *keep],
     )

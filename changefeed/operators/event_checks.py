@@ -117,17 +117,24 @@ def message_diff(left: DataFrame, right: DataFrame) -> DataFrame:
     their text, so the shuffle carries 32 bytes per body instead of the whole event, and
     copies are summed map-side first.
     """
-    def tagged(df: DataFrame, l_n: int, r_n: int) -> DataFrame:
-        return df.select(
-            "key",
-            F.sha2(event_body(df), 256).alias("_body"),
-            F.lit(l_n).alias("_l"),
-            F.lit(r_n).alias("_r"),
-        )
+    both = left.select("key", "value", F.lit(True).alias("_left")).unionByName(
+        right.select("key", "value", F.lit(False).alias("_left"))
+    )
+    return membership_diff(both, F.col("_left"), ~F.col("_left"))
+
+
+def membership_diff(messages: DataFrame, in_left: Column, in_right: Column) -> DataFrame:
+    """``message_diff`` of two sets drawn from the same messages, which are computed only once.
 
+    ``in_left`` and ``in_right`` say whether a message belongs to each set; null means no.
+    """
     counts = (
-        tagged(left, 1, 0)
-        .unionByName(tagged(right, 0, 1))
+        messages.select(
+            "key",
+            F.sha2(event_body(messages), 256).alias("_body"),
+            F.when(in_left, 1).otherwise(0).alias("_l"),
+            F.when(in_right, 1).otherwise(0).alias("_r"),
+        )
         .groupBy("key", "_body")
         .agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
         .where(F.col("_l") != F.col("_r"))

@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefeed import schemas
+from changefeed.config import stored
 from changefeed.functions.ids import row_uuid
 from changefeed.functions.json import compact_json
 from changefeed.operators.accounts import contract_documents, contract_events, filter_active
 from changefeed.operators.events import fixed_time
+from changefeed.sinks.kafka import KafkaTopic, Writer, publish, write_to_topic
 from changefeed.sources.entities import load_entity
 
 ACCOUNT_COLUMNS = schemas.column_names(schemas.ACCOUNTS_DDL)
@@ -42,6 +44,7 @@ def contract_event_rows(
     load_date=None,
     run_at: datetime | str | None = None,
     same_day: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """``account_id`` plus ``(eventHeader, keys, payload)`` for each accounts row.
 
@@ -49,7 +52,8 @@ def contract_event_rows(
     feeds to one delivery day. ``same_day`` gives each account row only the relations
     and addresses delivered on its own day, for many days in one job. ``run_at`` makes
     the output reproducible: the header time becomes that instant in UTC and the event
-    id a UUID of the account row's values.
+    id a UUID of the account row's values. ``keep`` names accounts columns to leave beside
+    the event.
     """
     if load_date is not None:
         accounts, relations, addresses = (for_load_date(d, load_date) for d in (accounts, relations, addresses))
@@ -57,15 +61,15 @@ def contract_event_rows(
         accounts = filter_active(accounts)
     event_id: Column | None = None
     event_time: Column | None = None
-    keep: tuple[str, ...] = ()
+    carried = keep
     if run_at is not None:
         accounts = accounts.withColumn(EVENT_ID_COLUMN, row_uuid(ACCOUNT_COLUMNS))
-        keep = (EVENT_ID_COLUMN,)
+        carried = (*keep, EVENT_ID_COLUMN)
         event_id = F.col(EVENT_ID_COLUMN)
         event_time = fixed_time(run_at)
     by = ("load_date",) if same_day else ()
-    docs = contract_documents(accounts, relations, addresses, keep, by)
-    return contract_events(docs, event_type, event_id, event_time)
+    docs = contract_documents(accounts, relations, addresses, carried, by)
+    return contract_events(docs, event_type, event_id, event_time, keep)
 
 
 def contract_messages(
@@ -93,10 +97,12 @@ def contract_messages(
     return events_to_messages(events)
 
 
-def events_to_messages(events: DataFrame) -> DataFrame:
+def events_to_messages(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(key, value)`` per event, and any ``keep`` columns after them."""
     return events.select(
         F.col("account_id").alias("key"),
         compact_json(F.struct("eventHeader", "keys", "payload")).alias("value"),
+        *keep,
     )
 
 
@@ -108,15 +114,24 @@ def csv_feed_messages(
     *,
     event_type: str,
     keep_empty_strings: bool = True,
+    multi_line: bool = False,
     **options,
 ) -> DataFrame:
     """The event job over three CSV folders read strictly under their declared schemas.
 
     A malformed row or a header out of schema order fails the run. By default a quoted
     empty field keeps its empty string, so an empty title stays a present title line.
+    Each feed is parsed once, here, into a typed table under the checkpoint folder; the
+    event job reads only the columns it needs from there. ``multi_line`` allows line
+    breaks inside quoted values.
     """
     feeds = [
-        load_entity(spark, entity, csv_path=path, keep_empty_strings=keep_empty_strings)
+        stored(
+            load_entity(
+                spark, entity, csv_path=path, keep_empty_strings=keep_empty_strings, multi_line=multi_line
+            ),
+            f"{entity}-feed",
+        )
         for entity, path in (("accounts", accounts_csv), ("relations", relations_csv), ("addresses", addresses_csv))
     ]
     return contract_messages(*feeds, event_type=event_type, **options)
@@ -142,3 +157,25 @@ def catalog_feed_messages(
         )
     ]
     return contract_messages(*feeds, event_type=event_type, **options)
+
+
+def publish_csv_feeds(
+    spark,
+    accounts_csv: str,
+    relations_csv: str,
+    addresses_csv: str,
+    topic: KafkaTopic,
+    api_key: str | None = None,
+    api_secret: str | None = None,
+    *,
+    event_type: str,
+    write: Writer = write_to_topic,
+    **options,
+) -> None:
+    """Read the three CSV feeds, build the account events and publish them to ``topic``.
+
+    ``write`` receives the messages and the connection options; by default it sends them
+    with Spark's Kafka connector. ``options`` are those of ``csv_feed_messages``.
+    """
+    messages = csv_feed_messages(spark, accounts_csv, relations_csv, addresses_csv, event_type=event_type, **options)
+    publish(messages, topic, api_key, api_secret, write=write)
