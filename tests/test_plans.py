@@ -53,3 +53,16 @@ def test_no_python_evaluation_in_any_plan(spark):
     ):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan and "CartesianProduct" not in plan
+
+
+def test_landed_lines_are_split_once_and_read_by_feed(spark, scratch):
+    from changefeed.operators import feed_lines as fl
+    from changefeed.tables import read_table
+
+    lines = read_table(spark, FOLDER, "feed_lines")
+    checked = fl.validate_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert checked.count("regexp_extract_all(") == 1
+    validated = feeds.land_feed_lines(spark, lines, f"{scratch}/tables", f"{scratch}/bad", f"{scratch}/checked")
+    [scan] = _scans(_plan(fl.parse_valid_lines(validated, "relations", feeds.schemas.RELATIONS_DDL)))
+    partition_filters = scan.split("PartitionFilters")[1].split("PushedFilters")[0]
+    assert "= relations" in partition_filters and "valid" in partition_filters
