@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +66,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     survives the loss of executors.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark, purpose)
+    return _written(df, scratch_folder(spark, purpose))
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like ``stored`` whose tables are removed when the block ends.
+
+    What the block returns must not read them any more, so it has to be ``stored`` itself.
+    """
+    folder = scratch_folder(spark, "temporary")
+    try:
+        yield lambda df, purpose: _written(df, f"{folder}/{purpose}-{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,17 +37,19 @@ def _link_smaller(links: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+def connected_components(
+    links: DataFrame, left: str, right: str, store: Callable[[DataFrame, str], DataFrame] = stored
+) -> DataFrame:
     """Rows (node, component) for every node that has a link to another node.
 
     ``component`` is the smallest node reachable over the links of columns ``left`` and
     ``right``. Links with a null end and links of a node to itself are ignored.
 
     Each step re-links nodes to ever smaller ones until the graph is a set of stars; the
-    number of steps grows with the logarithm of the longest chain, and every step is
-    written to the shared checkpoint folder.
+    number of steps grows with the logarithm of the longest chain, and ``store`` writes
+    every step to the shared checkpoint folder.
     """
-    stars = stored(
+    stars = store(
         links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"), F.col(left).isNotNull() & F.col(right).isNotNull())
         .toDF("u", "v", "whole")
         .where("whole and u > v")
@@ -59,6 +63,6 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         if row == digest or not row[0]:
             break
         digest = row
-        stars = stored(_link_smaller(_link_larger(stars)), "links")
+        stars = store(_link_smaller(_link_larger(stars)), "links")
     roots = stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
