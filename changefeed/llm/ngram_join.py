@@ -3,7 +3,9 @@
 Documents meet in tiles. A tile holds a band of set sizes; two sets as similar as asked
 for always share one. Within a tile the range of shingle hashes is cut into more segments
 than the two sets can have differing shingles, so at least one segment holds the same
-shingles in both: only documents with an equal segment are compared. Comparisons first
+shingles in both: only documents with an equal segment are compared. Segments beyond that
+number let every document leave out those that hold the fewest shingles, which unlike
+documents would share by chance. Comparisons first
 bound the overlap from above by the bit counts of hashed signatures, and then
 intersect the sorted shingle arrays exactly. No pair above the threshold is lost.
 
@@ -14,6 +16,7 @@ different components are compared with each other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -22,14 +25,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changefeed.config import stored
+from changefeed.config import stored, temporary_tables
 from changefeed.llm import words
 from changefeed.operators.components import connected_components
 
+Store = Callable[[DataFrame, str], DataFrame]
+
 #: Bits of the signatures compared within a tile, and of those compared for each pair after that.
 TILE_BITS = 512
 PAIR_BITS = 4096
 _BAND_RATIO = 1.4
+#: One spare segment for so many segments that may differ.
+_SPARE = 2
 
 _PROFILE = T.StructType(
     [T.StructField(name, T.LongType()) for name in ("n_shingles", "set_a", "set_b")]
@@ -58,7 +65,7 @@ def _bands(percent: int) -> list[int]:
 def _tile(band: int, percent: int) -> tuple[int, np.ndarray, np.ndarray]:
     """(spare segments, first hash of each segment but the first, a number for each segment)."""
     differing = 2 * _bands(percent)[band] * (100 - percent) // (100 + percent)
-    spare = 2 + differing // 12
+    spare = 2 + differing // _SPARE
     count = differing + 1 + spare
     edges = [(i << 64) // count for i in range(1, count)]
     return spare, np.array(edges, np.uint64), words.mix(np.arange(count, dtype=np.uint64) + np.uint64(band << 40))
@@ -67,8 +74,10 @@ def _tile(band: int, percent: int) -> tuple[int, np.ndarray, np.ndarray]:
 def _segments(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the set's segments in every tile where it can meet a similar set.
 
-    Of the segments that two similar sets share, only as many as there are spare ones may
-    be empty. So an empty segment counts only for a set with more empty ones than that.
+    Two similar sets share more segments than there are spare ones. So each set leaves out
+    its segments of up to as many shingles as it can without leaving out more than the
+    spare ones: what either of the two leaves out of the shared ones is then never all.
+    The lowest bit of a hash tells whether the tile is that of the set's own size.
     """
     size, bands = len(shingles), _bands(percent)
     sums = np.zeros(size + 1, np.uint64)
@@ -81,8 +90,9 @@ def _segments(shingles: np.ndarray, percent: int) -> np.ndarray:
         spare, edges, numbers = _tile(band, percent)
         cuts = np.concatenate(([0], np.searchsorted(shingles, edges), [size]))
         hashes = words.mix((sums[cuts[1:]] - sums[cuts[:-1]]) * np.uint64(3) + numbers)
-        filled = cuts[1:] > cuts[:-1]
-        found.append(hashes if len(filled) - filled.sum() > spare else hashes[filled])
+        held = cuts[1:] - cuts[:-1]
+        left_out = np.searchsorted(np.cumsum(np.bincount(held)), spare, "right")
+        found.append((hashes[held >= left_out] & ~np.uint64(1)) | np.uint64(band == own))
     return np.concatenate(found)
 
 
@@ -146,14 +156,14 @@ def _may_be_similar(percent: int) -> Column:
     return _similar((sizes - differing) / 2, sizes, percent)
 
 
-def _links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int, store: Store) -> DataFrame:
     """The pairs (a_id, b_id) whose sets share enough shingles, counted exactly.
 
     Long signatures, several times smaller than the sets, first rule out most other pairs.
     """
     wanted = pairs.select(F.explode(F.array("a_id", "b_id")).alias("doc_id")).distinct()
     sets = texts.join(wanted, "doc_id", "left_semi").select("doc_id", _shingle_arrays(shingle_words)("text").alias("s")).select("doc_id", "s.*")
-    sets = stored(sets.withColumn("n_shingles", F.size("shingles")), "sets")
+    sets = store(sets.withColumn("n_shingles", F.size("shingles")), "sets")
 
     def side(name: str, *columns: str) -> DataFrame:
         return sets.select(F.col("doc_id").alias(f"{name}_id"), F.struct(*columns).alias(name))
@@ -169,47 +179,41 @@ def _links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int)
     )
 
 
-def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Rows (doc_id, n_shingles, component_id), one for each row of ``docs`` (doc_id, text).
-
-    Words are lower-cased (A to Z) and end at ASCII white space; a document's set holds its
-    distinct runs of ``shingle_words`` words, or all words as one if it has fewer. Two
-    documents are linked when their sets have a Jaccard index of ``percent`` / 100 or more.
-    ``component_id`` is the smallest ``doc_id`` reachable over links, itself included.
-
-    Null and empty texts have no shingles and no links. A row without an id keeps a null
-    ``component_id`` and links nothing. Rows that repeat an id count as one document.
-    Other columns are ignored.
-    """
-    texts = docs.select("doc_id", "text")
-    profiles = stored(texts.select("doc_id", _profiles(shingle_words, percent)("text").alias("p")).select("doc_id", "p.*"), "profiles")
+def _components(texts: DataFrame, shingle_words: int, percent: int, store: Store) -> DataFrame:
+    """The rows of ``similar_documents``."""
+    profiles = store(texts.select("doc_id", _profiles(shingle_words, percent)("text").alias("p")).select("doc_id", "p.*"), "profiles")
 
     # The smallest document of each distinct set stands for all that have the set.
     identity = ["n_shingles", "set_a", "set_b"]
     filled = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    leaders = stored(filled.groupBy(*identity).agg(F.min("doc_id").alias("leader")), "leaders")
+    leaders = store(filled.groupBy(*identity).agg(F.min("doc_id").alias("leader")), "leaders")
     distinct_sets = filled.join(leaders.withColumnRenamed("leader", "doc_id"), ["doc_id", *identity], "left_semi")
 
     same_segment = Window.partitionBy("segment")
-    shared = stored(
-        distinct_sets.select("doc_id", F.explode("segments").alias("segment"))
-        .select("*", F.min("doc_id").over(same_segment).alias("first"), F.max("doc_id").over(same_segment).alias("last"))
-        .where("first < last"),
+    shared = store(
+        distinct_sets.select("doc_id", F.explode("segments").alias("hash"))
+        .selectExpr("doc_id", "shiftright(hash, 1) AS segment", "hash & 1 AS own")
+        .select(
+            "doc_id", "segment", F.min("doc_id").over(same_segment).alias("first"),
+            F.max("doc_id").over(same_segment).alias("last"), F.max("own").over(same_segment).alias("own"),
+        )
+        # Documents that are all smaller than the tile's sizes meet in a tile of their own.
+        .where("first < last AND own = 1").drop("last", "own"),
         "shared-segments",
     )
     signatures = distinct_sets.select("doc_id", "n_shingles", "signature")
 
     # Compare every document with the smallest one of each of its segments.
     to_first = shared.where("doc_id > first").select(F.col("first").alias("a_id"), F.col("doc_id").alias("b_id")).distinct()
-    to_first = stored(
+    to_first = store(
         to_first.join(signatures.select(F.col("doc_id").alias("a_id"), F.struct("n_shingles", "signature").alias("a")), "a_id")
         .join(signatures.select(F.col("doc_id").alias("b_id"), F.struct("n_shingles", "signature").alias("b")), "b_id")
         .where(_may_be_similar(percent))
         .select("a_id", "b_id"),
         "pairs",
     )
-    links = stored(_links(to_first, texts, shingle_words, percent), "links")
-    components = connected_components(links, "a_id", "b_id")
+    links = store(_links(to_first, texts, shingle_words, percent, store), "links")
+    components = connected_components(links, "a_id", "b_id", store)
 
     # Where a segment's documents are still in several components, compare across those.
     placed = (
@@ -219,7 +223,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     )
     mixed = placed.groupBy("segment").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("documents"))
     apart = placed.join(mixed.where("low < high AND documents > 2").select("segment"), "segment").join(signatures, "doc_id")
-    apart = stored(apart, "apart")
+    apart = store(apart, "apart")
     across = (
         apart.alias("a")
         .join(apart.alias("b"), (F.col("a.segment") == F.col("b.segment")) & F.expr("a.component < b.component") & _may_be_similar(percent))
@@ -227,10 +231,26 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
         .distinct()
         .join(to_first, ["a_id", "b_id"], "left_anti")
     )
-    links = links.unionByName(_links(stored(across, "pairs"), texts, shingle_words, percent))
-    components = connected_components(links, "a_id", "b_id")
+    links = links.unionByName(_links(store(across, "pairs"), texts, shingle_words, percent, store))
+    components = connected_components(links, "a_id", "b_id", store)
 
     groups = leaders.join(components, F.col("leader") == F.col("node"), "left").select(*identity, F.coalesce("component", "leader").alias("component_id"))
     return profiles.join(groups, identity, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
+
+
+def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Rows (doc_id, n_shingles, component_id), one for each row of ``docs`` (doc_id, text).
+
+    Words are lower-cased (A to Z) and end at ASCII white space; a document's set holds its
+    distinct runs of ``shingle_words`` words, or all words as one if it has fewer. Two
+    documents are linked when their sets have a Jaccard index of ``percent`` / 100 or more.
+    ``component_id`` is the smallest ``doc_id`` reachable over links, itself included.
+
+    Null and empty texts have no shingles and no links. A row without an id keeps a null
+    ``component_id`` and links nothing. Rows that repeat an id count as one document.
+    Other columns are ignored.
+    """
+    with temporary_tables(docs.sparkSession) as store:
+        return stored(_components(docs.select("doc_id", "text"), shingle_words, percent, store), "similar-documents")
