@@ -31,9 +31,10 @@ from changefeed.operators.components import connected_components
 
 Store = Callable[[DataFrame, str], DataFrame]
 
-#: Bits of the signatures compared within a tile, and of those compared for each pair after that.
-TILE_BITS = 512
-PAIR_BITS = 4096
+#: Least and most bits of a signature; in between, it has as many as the set has shingles, or up to twice that.
+SIGNATURE_BITS = (512, 4096)
+#: Tables of ids up to this many rows (some tens of megabytes) are broadcast, larger ones shuffled.
+BROADCAST_ROWS = 1_000_000
 _BAND_RATIO = 1.4
 #: One spare segment for so many segments that may differ.
 _SPARE = 2
@@ -42,7 +43,6 @@ _PROFILE = T.StructType(
     [T.StructField(name, T.LongType()) for name in ("n_shingles", "set_a", "set_b")]
     + [T.StructField(name, T.ArrayType(T.LongType())) for name in ("signature", "segments")]
 )
-_SHINGLES = T.StructType([T.StructField(name, T.ArrayType(T.LongType())) for name in ("signature", "shingles")])
 
 
 @cache
@@ -96,11 +96,13 @@ def _segments(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _signature(shingles: np.ndarray, bits: int) -> np.ndarray:
+def _signature(shingles: np.ndarray) -> np.ndarray:
     """A bit for each value of a hash: whether an odd number of shingles has it.
 
     Two signatures differ in no more bits than their sets have differing shingles.
     """
+    least, most = SIGNATURE_BITS
+    bits = min(most, max(least, 1 << (len(shingles) - 1).bit_length()))
     odd = np.bincount((shingles & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
@@ -112,7 +114,7 @@ def _profiles(length: int, percent: int):
         for shingles in words.shingle_sets(texts, words.SPACED, length):
             sizes.append(len(shingles))
             sums.append((shingles.sum(dtype=np.uint64), words.mix(shingles).sum(dtype=np.uint64)))
-            signatures.append(_signature(shingles, TILE_BITS))
+            signatures.append(_signature(shingles))
             segments.append(_segments(shingles, percent) if len(shingles) else shingles)
         sums = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
         return pa.StructArray.from_arrays(
@@ -124,11 +126,9 @@ def _profiles(length: int, percent: int):
 
 
 def _shingle_arrays(length: int):
-    @F.arrow_udf(_SHINGLES)
+    @F.arrow_udf(T.ArrayType(T.LongType()))
     def arrays(texts: pa.Array) -> pa.Array:
-        sets = list(words.shingle_sets(texts, words.SPACED, length))
-        signatures = [_signature(s, PAIR_BITS) for s in sets]
-        return pa.StructArray.from_arrays([words.long_lists(signatures), words.long_lists(sets)], ["signature", "shingles"])
+        return words.long_lists(list(words.shingle_sets(texts, words.SPACED, length)))
 
     return arrays
 
@@ -149,32 +149,39 @@ def _similar(shared: Column, sizes: Column, percent: int) -> Column:
     return shared * (100 + percent) >= sizes * percent
 
 
+def _folded(signature: str, other: str) -> Column:
+    """The signature with half its bits where the other one is shorter: sizes of similar sets are that close."""
+    half = F.expr(f"size({signature}) div 2")
+    halves = F.zip_with(F.slice(signature, 1, half), F.slice(signature, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(signature) > F.size(other), halves).otherwise(F.col(signature))
+
+
 def _may_be_similar(percent: int) -> Column:
-    """Whether the signatures of sets a and b leave room for enough shared shingles."""
-    differing = F.aggregate(F.zip_with("a.signature", "b.signature", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda x, y: x + y)
+    """Whether sizes and signatures of sets a and b leave room for enough shared shingles."""
+    a, b = _folded("a.signature", "b.signature"), _folded("b.signature", "a.signature")
+    differing = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
     sizes = F.col("a.n_shingles") + F.col("b.n_shingles")
-    return _similar((sizes - differing) / 2, sizes, percent)
+    # Signatures too different in length to be compared give null and rule nothing out.
+    by_bits = F.coalesce(_similar((sizes - differing) / 2, sizes, percent), F.lit(True))
+    return _similar(F.least("a.n_shingles", "b.n_shingles"), sizes, percent) & by_bits
 
 
-def _links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int, store: Store) -> DataFrame:
-    """The pairs (a_id, b_id) whose sets share enough shingles, counted exactly.
+def _small(ids: DataFrame, store: Store) -> DataFrame:
+    """The rows of ``ids``, to be broadcast if they are few enough."""
+    ids = store(ids, "ids")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
-    Long signatures, several times smaller than the sets, first rule out most other pairs.
-    """
-    wanted = pairs.select(F.explode(F.array("a_id", "b_id")).alias("doc_id")).distinct()
-    sets = texts.join(wanted, "doc_id", "left_semi").select("doc_id", _shingle_arrays(shingle_words)("text").alias("s")).select("doc_id", "s.*")
-    sets = store(sets.withColumn("n_shingles", F.size("shingles")), "sets")
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(f"{name}_id"), F.struct(*columns).alias(name))
+def _links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int, store: Store) -> DataFrame:
+    """The pairs (a_id, b_id) whose sets share enough shingles, counted exactly."""
+
+    def side(name: str) -> DataFrame:
+        ids = _small(pairs.select(F.col(f"{name}_id").alias("doc_id")).distinct(), store)
+        return texts.join(ids, "doc_id", "left_semi").select(F.col("doc_id").alias(f"{name}_id"), _shingle_arrays(shingle_words)("text").alias(name))
 
-    close = (
-        pairs.join(side("a", "n_shingles", "signature"), "a_id").join(side("b", "n_shingles", "signature"), "b_id")
-        .where(_may_be_similar(percent)).select("a_id", "b_id").distinct()
-    )
     return (
-        close.join(side("a", "n_shingles", "shingles"), "a_id").join(side("b", "n_shingles", "shingles"), "b_id")
-        .where(_similar(_shared("a.shingles", "b.shingles"), F.col("a.n_shingles") + F.col("b.n_shingles"), percent))
+        pairs.join(side("a"), "a_id").join(side("b"), "b_id")
+        .where(_similar(_shared("a", "b"), F.size("a") + F.size("b"), percent))
         .select("a_id", "b_id").distinct()
     )
 
@@ -187,7 +194,8 @@ def _components(texts: DataFrame, shingle_words: int, percent: int, store: Store
     identity = ["n_shingles", "set_a", "set_b"]
     filled = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
     leaders = store(filled.groupBy(*identity).agg(F.min("doc_id").alias("leader")), "leaders")
-    distinct_sets = filled.join(leaders.withColumnRenamed("leader", "doc_id"), ["doc_id", *identity], "left_semi")
+    copies = filled.select("doc_id", *identity).join(leaders, identity).where("doc_id <> leader").select("doc_id", *identity)
+    distinct_sets = filled.join(_small(copies, store), ["doc_id", *identity], "left_anti")
 
     same_segment = Window.partitionBy("segment")
     shared = store(
