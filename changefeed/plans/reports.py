@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.operators import profiling
+from changefeed.operators.components import connected_components
 from changefeed.operators.skew import spread_join
 from changefeed.tables import read_table
 
@@ -355,3 +356,22 @@ FROM (
   FROM addresses WHERE party_id IS NOT NULL
 ) WHERE pick = 1
 """
+
+
+def connected_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that shared parties connect, directly or over other accounts, with the size of their group.
+
+    A group is named by its smallest account id. Accounts and parties are nodes of one graph
+    with a link for each relation, so a party on very many accounts adds no pairs of accounts.
+    """
+    relations = read_table(spark, folder, "relations")
+    # The leading letters keep the two kinds of id apart and let accounts sort before parties.
+    links = relations.select(F.concat(F.lit("a"), "account_id").alias("account"), F.concat(F.lit("p"), "party_id").alias("party"))
+    groups = connected_components(links, "account", "party").where("node LIKE 'a%'")
+    groups = groups.selectExpr("substr(node, 2) AS account_id", "substr(component, 2) AS group_id")
+    ids = read_table(spark, folder, "accounts").select("account_id").unionByName(relations.select("account_id"))
+    placed = (
+        ids.where("account_id IS NOT NULL").distinct().join(groups, "account_id", "left")
+        .select("account_id", F.coalesce("group_id", "account_id").alias("group_id"))
+    )
+    return placed.join(placed.groupBy("group_id").agg(F.count("*").alias("accounts")), "group_id").select("account_id", "group_id", "accounts")
