@@ -3,7 +3,8 @@
 Lines fall into the leaves of a tree of fixed depth: by their number of tokens, then by
 each of their leading tokens, where tokens with digits count as equal. Within a leaf, a
 token that recurs at its place across documents belongs to a template and any other is a
-variable field. Lines made mostly of template tokens are boilerplate.
+variable field. Lines made mostly of template tokens are boilerplate, and so is any line
+that recurs exactly in enough documents.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from changefeed.config import stored
 
 #: How many leading tokens lead to a leaf.
 LEADING_TOKENS = 4
-#: A template recurs in at least so many documents.
+#: A template, or a line as it stands, recurs in at least so many documents.
 LEAST_DOCUMENTS = 5
 #: A template token is at its place in at least this share of the leaf's lines.
 TOKEN_SHARE = 0.1
@@ -51,8 +52,10 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         )
     )
     keys = lines.drop("line")
+    # A line counts once for each document, however often the document repeats it.
+    counted = keys.groupBy("leaf", "line_hash", "doc_id").agg(F.lit(1).alias("one"))
     leaves = stored(
-        keys.groupBy("leaf").agg(F.count("*").alias("leaf_lines"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        counted.groupBy("leaf").agg(F.count("*").alias("leaf_lines"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
         .where((F.col("leaf_lines") >= LEAST_DOCUMENTS) & (F.col("low") < F.col("high"))).select("leaf", "leaf_lines"),
         "template-leaves",
     )
@@ -75,6 +78,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         .groupBy("leaf", "line_hash").agg(F.count("*").alias("tokens"), F.count_if(F.col("token") == FIELD).alias("fields"), F.count("fixed").alias("fixed"))
         .where((F.col("fixed") >= TEMPLATE_SHARE * (F.col("tokens") - F.col("fields"))) & (2 * F.col("fixed") >= F.col("tokens"))).select("leaf", "line_hash")
     )
+    templates = templates.unionByName(distinct.where(F.col("documents") >= LEAST_DOCUMENTS).select("leaf", "line_hash"))
     return keys.join(templates, ["leaf", "line_hash"], "left_semi").select("doc_id", "text_hash", "line_no", "characters")
 
 

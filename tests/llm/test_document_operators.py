@@ -104,6 +104,17 @@ def test_recurring_lines_are_dropped_from_documents(spark):
     assert drop_recurring_lines(docs).count() == len(texts + copies + ODD)
 
 
+def test_lines_recur_however_full_their_leaf_is(spark):
+    rng = random.Random(7)
+    banner, notice = "read more of our news here", "see the full list of authors"
+    texts = [(i, f"{prose(rng, 40)}\n{banner} {i}\n{notice} below") for i in range(6)]
+    # One document repeats a banner, another fills the leaf of the notice with other lines.
+    texts.append((50, "\n".join([prose(rng, 2000)] + [f"{banner} 50"] * 300)))
+    texts.append((51, "\n".join([prose(rng, 2000)] + [f"{notice} {prose(rng, 1).replace('w', 'w' * (i + 1))}x" for i in range(100)])))
+    found = {r.doc_id: r for r in drop_recurring_lines(documents(spark, texts)).collect()}
+    assert [found[i].text for i in range(6)] == [t.split("\n")[0] for _, t in texts[:6]]
+
+
 def test_shortages_go_to_siblings_first():
     supply = {("a", "x"): 10, ("a", "y"): 1000, ("b", "z"): 1000}
     assert share_budgets(supply, {}, 400) == {("a", "x"): 10, ("a", "y"): 190, ("b", "z"): 200}
