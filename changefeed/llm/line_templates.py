@@ -5,14 +5,22 @@ each of their leading tokens, where tokens with digits count as equal. Within a
 token that recurs at its place across documents belongs to a template and any other is a
 variable field. Lines made mostly of template tokens are boilerplate, and so is any line
 that recurs exactly in enough documents.
+
+Near copies of a document, found by the longer passages that they share, count as one with
+it: what recurs only among them is their text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changefeed.config import stored
+from changefeed.config import stored, temporary_tables
+from changefeed.operators.components import connected_components
+
+Store = Callable[[DataFrame, str], DataFrame]
 
 #: How many leading tokens lead to a leaf.
 LEADING_TOKENS = 4
@@ -22,8 +30,11 @@ LEAST_DOCUMENTS = 5
 TOKEN_SHARE = 0.1
 #: So many of a line's tokens without digits must be template tokens, and half of all tokens.
 TEMPLATE_SHARE = 0.8
-#: A document with more boilerplate than this is a copy as a whole, and is left as it is.
-COPY_SHARE = 0.75
+#: Documents that share a run of lines with more words than this may be near copies.
+PASSAGE_WORDS = 50
+#: Near copies share this percentage of their runs of so many words.
+COPY_PERCENT = 80
+SHINGLE_WORDS = 5
 
 
 FIELD = "<*>"
@@ -34,35 +45,71 @@ def _general(token: Column) -> Column:
     return F.when(token.rlike("[0-9]"), F.lit(FIELD)).otherwise(token)
 
 
-def recurring_lines(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, text_hash, line_no, characters) for every boilerplate line.
+def _passages(lines: DataFrame) -> DataFrame:
+    """Rows (text_hash, passage, line_nos): the shortest runs of lines with over ``PASSAGE_WORDS`` words.
 
-    Lines are numbered from 0. ``text_hash`` tells apart rows that repeat an id. Blank lines
-    and the lines of rows without an id or text are never boilerplate.
+    There is one from each line on and one up to each line, so that those of a longer run
+    cover all its lines.
     """
-    lines = (
-        docs.where("doc_id IS NOT NULL")
-        .select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", F.trim("line"))
-        .where("line != ''")
-        .withColumn("tokens", F.split("line", " "))
-        .select(
-            "doc_id", "text_hash", "line_no", F.length("line").alias("characters"), F.xxhash64("line").alias("line_hash"), "line",
-            F.xxhash64(F.size("tokens"), *[_general(F.get("tokens", F.lit(i))) for i in range(LEADING_TOKENS)]).alias("leaf"),
-        )
+    document = Window.partitionBy("text_hash")
+    onwards = document.orderBy("before").rangeBetween(0, PASSAGE_WORDS)
+    backwards = document.orderBy("upto").rangeBetween(-PASSAGE_WORDS, 0)
+    upto = F.sum("words").over(document.orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0))
+    placed = lines.withColumn("upto", upto).withColumn("before", F.col("upto") - F.col("words"))
+    line = F.struct("line_no", "line_hash", "words")
+    return (
+        placed.select("text_hash", F.collect_list(line).over(onwards).alias("onwards"), F.collect_list(line).over(backwards).alias("backwards"))
+        .select("text_hash", F.explode(F.array_distinct(F.array("onwards", "backwards"))).alias("run"))
+        .where(F.aggregate("run.words", F.lit(0), lambda a, b: a + b) > PASSAGE_WORDS)
+        .select("text_hash", F.xxhash64("run.line_hash").alias("passage"), F.col("run.line_no").alias("line_nos"))
     )
-    keys = lines.drop("line")
-    # A line counts once for each document, however often the document repeats it.
-    counted = keys.groupBy("leaf", "line_hash", "doc_id").agg(F.lit(1).alias("one"))
-    leaves = stored(
-        counted.groupBy("leaf").agg(F.count("*").alias("leaf_lines"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+
+
+def _shingles(words: str) -> Column:
+    """Hashes of the distinct runs of ``SHINGLE_WORDS`` words, or of all words if there are fewer."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS))))
+
+
+def _near_copies(pairs: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """Rows (text_hash, copies_of) for the texts of ``pairs`` (a, b) that are near copies of others.
+
+    ``copies_of`` is the same for all texts that are linked by a Jaccard index of at least
+    ``COPY_PERCENT`` / 100, directly or through others.
+    """
+    words = F.filter(F.split(F.lower("text"), r"[ \t-\r]+"), lambda word: word != "")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("text_hash")).distinct()
+    sets = store(
+        texts.join(ids, "text_hash", "left_semi").groupBy("text_hash").agg(F.first("text").alias("text"))
+        .select("text_hash", words.alias("words")).select("text_hash", _shingles("words").alias("shingles")),
+        "shingles",
+    )
+    a, b = (sets.select(F.col("text_hash").alias(name), F.col("shingles").alias(f"{name}_set")) for name in "ab")
+    sizes = F.size("a_set") + F.size("b_set")
+    links = pairs.join(a, "a").join(b, "b").where(F.size(F.array_intersect("a_set", "b_set")) * (100 + COPY_PERCENT) >= sizes * COPY_PERCENT)
+    return connected_components(store(links.select("a", "b"), "copies"), "a", "b", store).toDF("text_hash", "copies_of")
+
+
+def _with_group(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """``rows`` with ``document``, which near copies have in common."""
+    return rows.join(copies, "text_hash", "left").withColumn("document", F.coalesce("copies_of", "text_hash")).drop("copies_of")
+
+
+def _templates(lines: DataFrame, counted: DataFrame, store: Store) -> DataFrame:
+    """Rows (leaf, line_hash) for the lines that recur in ``LEAST_DOCUMENTS`` or belong to a template.
+
+    ``lines`` has the text of each line, ``counted`` one row (leaf, line_hash, document) for
+    each document that holds it, however often it does.
+    """
+    leaves = store(
+        counted.groupBy("leaf").agg(F.count("*").alias("leaf_lines"), F.min("document").alias("low"), F.max("document").alias("high"))
         .where((F.col("leaf_lines") >= LEAST_DOCUMENTS) & (F.col("low") < F.col("high"))).select("leaf", "leaf_lines"),
         "template-leaves",
     )
-    # Equal lines are counted once for each document and then stand for each other.
-    distinct = stored(
-        lines.join(leaves, "leaf").groupBy("leaf", "leaf_lines", "line_hash", "doc_id").agg(F.first("line").alias("line"))
-        .groupBy("leaf", "leaf_lines", "line_hash").agg(F.count("*").alias("documents"), F.first("line").alias("line")),
+    # Equal lines then stand for each other.
+    distinct = store(
+        counted.join(leaves, "leaf").groupBy("leaf", "leaf_lines", "line_hash").agg(F.count("*").alias("documents"))
+        .join(lines.join(leaves.select("leaf"), "leaf", "left_semi").groupBy("leaf", "line_hash").agg(F.first("line").alias("line")), ["leaf", "line_hash"]),
         "template-lines",
     )
     tokens = distinct.select("leaf", "leaf_lines", "line_hash", "documents", F.posexplode(F.split("line", " ")).alias("place", "token")).withColumn(
@@ -78,27 +125,52 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         .groupBy("leaf", "line_hash").agg(F.count("*").alias("tokens"), F.count_if(F.col("token") == FIELD).alias("fields"), F.count("fixed").alias("fixed"))
         .where((F.col("fixed") >= TEMPLATE_SHARE * (F.col("tokens") - F.col("fields"))) & (2 * F.col("fixed") >= F.col("tokens"))).select("leaf", "line_hash")
     )
-    templates = templates.unionByName(distinct.where(F.col("documents") >= LEAST_DOCUMENTS).select("leaf", "line_hash"))
-    return keys.join(templates, ["leaf", "line_hash"], "left_semi").select("doc_id", "text_hash", "line_no", "characters")
+    return templates.unionByName(distinct.where(F.col("documents") >= LEAST_DOCUMENTS).select("leaf", "line_hash"))
+
+
+def recurring_lines(docs: DataFrame, store: Store) -> DataFrame:
+    """Rows (text_hash, line_nos), one for each text with boilerplate lines.
+
+    Lines are numbered from 0. Blank lines and the lines of rows without an id or text are
+    never boilerplate.
+    """
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.xxhash64("text").alias("text_hash"), "text")
+    lines = (
+        texts.select("text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .withColumn("line", F.trim("line"))
+        .where("line != ''")
+        .withColumn("tokens", F.split("line", " "))
+        .select(
+            "text_hash", "line_no", F.size("tokens").alias("words"), F.xxhash64("line").alias("line_hash"), "line",
+            F.xxhash64(F.size("tokens"), *[_general(F.get("tokens", F.lit(i))) for i in range(LEADING_TOKENS)]).alias("leaf"),
+        )
+    )
+    # Rows with equal texts count as one document.
+    keys = store(lines.groupBy("text_hash", "line_no").agg(*[F.first(name).alias(name) for name in ("words", "line_hash", "leaf")]), "lines")
+
+    passages = store(_passages(keys), "passages")
+    shared = passages.groupBy("passage").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).where("low < high").select("passage", "low")
+    shared = store(passages.join(shared, "passage"), "shared-passages")
+    pairs = store(shared.where("low < text_hash").select(F.col("low").alias("a"), F.col("text_hash").alias("b")).distinct(), "pairs")
+    copies = store(_near_copies(pairs, texts, store), "near-copies")
+
+    counted = _with_group(keys.select("text_hash", "leaf", "line_hash"), copies).select("leaf", "line_hash", "document").distinct()
+    in_templates = keys.join(_templates(lines, counted, store), ["leaf", "line_hash"], "left_semi").select("text_hash", "line_no")
+    return in_templates.groupBy("text_hash").agg(F.collect_set("line_no").alias("line_nos"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (doc_id, text and any others) with boilerplate lines taken out.
 
-    Adds ``dropped_lines``, their number. A document that is boilerplate for the most part is
-    a copy of others rather than a holder of shared lines: it keeps its text, and is left to
-    the removal of near duplicates. ``n_chars``, if there is such a column, follows the text.
-    Rows without an id, null and empty texts stay as they are.
+    Adds ``dropped_lines``, their number. Near copies count as one document, so what only
+    they share stays, and is left to the removal of near duplicates. ``n_chars``, if there
+    is such a column, follows the text. Rows without an id, null and empty texts stay as
+    they are.
     """
-    marks = (
-        recurring_lines(docs).groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("line_no", "characters")).alias("lines"))
-        .select(F.struct("doc_id", "text_hash", F.col("lines.line_no").alias("numbers"), F.aggregate("lines.characters", F.lit(0), lambda a, b: a + b).alias("characters")).alias("_boilerplate"))
-    )
-    marked = docs.join(
-        marks, (F.col("doc_id") == F.col("_boilerplate.doc_id")) & (F.xxhash64("text") == F.col("_boilerplate.text_hash")), "left"
-    )
-    dropped = F.when(F.col("_boilerplate.characters") < COPY_SHARE * F.length("text"), F.col("_boilerplate.numbers"))
+    with temporary_tables(docs.sparkSession) as store:
+        marks = stored(recurring_lines(docs, store), "boilerplate").select(F.struct("text_hash", "line_nos").alias("_boilerplate"))
+    marked = docs.join(marks, F.col("doc_id").isNotNull() & (F.xxhash64("text") == F.col("_boilerplate.text_hash")), "left")
+    dropped = F.col("_boilerplate.line_nos")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(dropped, i)), "\n")
     cleaned = marked.withColumn("dropped_lines", F.coalesce(F.size(dropped), F.lit(0))).withColumn("text", F.when(dropped.isNull(), F.col("text")).otherwise(kept))
     if "n_chars" in docs.columns:

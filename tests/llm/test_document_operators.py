@@ -115,6 +115,15 @@ def test_lines_recur_however_full_their_leaf_is(spark):
     assert [found[i].text for i in range(6)] == [t.split("\n")[0] for _, t in texts[:6]]
 
 
+def test_documents_of_boilerplate_without_a_near_copy_lose_it(spark):
+    rng = random.Random(9)
+    blocks = [prose(rng, 30) for _ in range(6)]
+    # Each page is made of three of six blocks and a few words of its own.
+    pages = [(i, "\n".join([*rng.sample(blocks, 3), f"{prose(rng, 8)}"])) for i in range(20)]
+    found = {r.doc_id: r.text for r in drop_recurring_lines(documents(spark, pages)).collect()}
+    assert all(found[i] == t.split("\n")[-1] for i, t in pages)
+
+
 def test_shortages_go_to_siblings_first():
     supply = {("a", "x"): 10, ("a", "y"): 1000, ("b", "z"): 1000}
     assert share_budgets(supply, {}, 400) == {("a", "x"): 10, ("a", "y"): 190, ("b", "z"): 200}
