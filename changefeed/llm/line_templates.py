@@ -6,8 +6,8 @@ token that recurs at its place across documents belongs to a template and any ot
 variable field. Lines made mostly of template tokens are boilerplate, and so is any line
 that recurs exactly in enough documents.
 
-Near copies of a document, found by the longer passages that they share, count as one with
-it: what recurs only among them is their text.
+Longer passages are boilerplate as soon as two documents share them. Near copies of a
+document count as one with it: what recurs only among them is their text.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ LEAST_DOCUMENTS = 5
 TOKEN_SHARE = 0.1
 #: So many of a line's tokens without digits must be template tokens, and half of all tokens.
 TEMPLATE_SHARE = 0.8
-#: Documents that share a run of lines with more words than this may be near copies.
+#: A run of lines with more words than this is boilerplate from two documents on.
 PASSAGE_WORDS = 50
 #: Near copies share this percentage of their runs of so many words.
 COPY_PERCENT = 80
@@ -78,15 +78,24 @@ def _near_copies(pairs: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     ``COPY_PERCENT`` / 100, directly or through others.
     """
     words = F.filter(F.split(F.lower("text"), r"[ \t-\r]+"), lambda word: word != "")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("text_hash")).distinct()
+    ids = store(pairs.select(F.explode(F.array("a", "b")).alias("text_hash")).distinct(), "ids")
     sets = store(
         texts.join(ids, "text_hash", "left_semi").groupBy("text_hash").agg(F.first("text").alias("text"))
-        .select("text_hash", words.alias("words")).select("text_hash", _shingles("words").alias("shingles")),
+        .select("text_hash", words.alias("words")).select("text_hash", _shingles("words").alias("shingles"))
+        .select("text_hash", F.size("shingles").alias("size"), "shingles"),
         "shingles",
     )
-    a, b = (sets.select(F.col("text_hash").alias(name), F.col("shingles").alias(f"{name}_set")) for name in "ab")
-    sizes = F.size("a_set") + F.size("b_set")
-    links = pairs.join(a, "a").join(b, "b").where(F.size(F.array_intersect("a_set", "b_set")) * (100 + COPY_PERCENT) >= sizes * COPY_PERCENT)
+
+    def side(name: str, column: str) -> DataFrame:
+        return sets.select(F.col("text_hash").alias(name), F.col(column).alias(f"{name}_{column}"))
+
+    # Sizes alone rule out most pairs, so that few sets are shuffled.
+    least, most = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
+    pairs = store(pairs.join(side("a", "size"), "a").join(side("b", "size"), "b").where(least * 100 >= most * COPY_PERCENT), "pairs")
+    links = (
+        pairs.join(side("a", "shingles"), "a").join(side("b", "shingles").join(pairs.select("b"), "b", "left_semi"), "b")
+        .where(F.size(F.array_intersect("a_shingles", "b_shingles")) * (100 + COPY_PERCENT) >= (F.col("a_size") + F.col("b_size")) * COPY_PERCENT)
+    )
     return connected_components(store(links.select("a", "b"), "copies"), "a", "b", store).toDF("text_hash", "copies_of")
 
 
@@ -154,9 +163,13 @@ def recurring_lines(docs: DataFrame, store: Store) -> DataFrame:
     pairs = store(shared.where("low < text_hash").select(F.col("low").alias("a"), F.col("text_hash").alias("b")).distinct(), "pairs")
     copies = store(_near_copies(pairs, texts, store), "near-copies")
 
+    held = _with_group(shared, copies)
+    apart = held.groupBy("passage").agg(F.min("document").alias("low"), F.max("document").alias("high")).where("low < high").select("passage")
+    in_passages = shared.join(apart, "passage", "left_semi").select("text_hash", F.explode("line_nos").alias("line_no"))
+
     counted = _with_group(keys.select("text_hash", "leaf", "line_hash"), copies).select("leaf", "line_hash", "document").distinct()
     in_templates = keys.join(_templates(lines, counted, store), ["leaf", "line_hash"], "left_semi").select("text_hash", "line_no")
-    return in_templates.groupBy("text_hash").agg(F.collect_set("line_no").alias("line_nos"))
+    return in_passages.unionByName(in_templates).groupBy("text_hash").agg(F.collect_set("line_no").alias("line_nos"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:

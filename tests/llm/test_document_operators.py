@@ -115,6 +115,20 @@ def test_lines_recur_however_full_their_leaf_is(spark):
     assert [found[i].text for i in range(6)] == [t.split("\n")[0] for _, t in texts[:6]]
 
 
+def test_passages_of_two_documents_are_dropped(spark):
+    rng = random.Random(8)
+    long_line, short_lines = prose(rng, 60), "\n".join(prose(rng, 20) for _ in range(4))
+    texts = [(i, f"{prose(rng, 90)} {i}\n{shared}\n{prose(rng, 30)}") for i, shared in enumerate([long_line, long_line, short_lines, short_lines])]
+    # Two documents share a line too short to be a passage; two others are near copies.
+    brief = prose(rng, 20)
+    others = [(i, f"{prose(rng, 60)}\n{brief}") for i in (10, 11)]
+    copy = "\n".join(prose(rng, 60) for _ in range(5))
+    others += [(20, copy), (21, copy + " changed")]
+    found = {r.doc_id: r.text for r in drop_recurring_lines(documents(spark, texts + others)).collect()}
+    assert [found[i] for i, _ in texts] == ["\n".join(t.split("\n")[:: t.count("\n")]) for _, t in texts]
+    assert all(found[i] == t for i, t in others)
+
+
 def test_documents_of_boilerplate_without_a_near_copy_lose_it(spark):
     rng = random.Random(9)
     blocks = [prose(rng, 30) for _ in range(6)]
