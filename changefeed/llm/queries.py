@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefeed.config import scratch_folder
 from changefeed.llm.chat import rotate_perspectives
 from changefeed.llm.decontamination import contaminated_documents
 from changefeed.llm.fingerprints import compare_fingerprints
@@ -13,10 +14,12 @@ from changefeed.llm.line_templates import drop_recurring_lines
 from changefeed.llm.mixing import mix_sources
 from changefeed.llm.ngram_join import similar_documents
 from changefeed.llm.quality import score_quality
+from changefeed.llm.sharding import rebalance, record_size, slot_sizes, store_map, write_shards
 from changefeed.llm.toxicity import score_toxicity
 from changefeed.tables import read_table
 
 ARTICLE_CHARACTERS = 2000
+SHARDS = 24
 
 #: Weights among siblings; a domain, language or source that is not named has weight 1.
 MIXTURE_WEIGHTS = {("article",): 2.0, ("article", "en"): 3.0, ("note", "en"): 3.0}
@@ -75,3 +78,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document scored for text quality."""
     return score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in shards of nearly equal size, read back from the files of the shards."""
+    docs = read_table(spark, folder, "documents")
+    target = scratch_folder(spark, "shards")
+    slot_map = store_map(rebalance(slot_sizes(docs), SHARDS), f"{target}/maps", 1)
+    return write_shards(docs, slot_map, f"{target}/documents").select(
+        "doc_id", record_size(F.col("text")).alias("size"), F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
+    )
