@@ -118,7 +118,7 @@ def relations_with_address(relations: DataFrame, addresses: DataFrame, by: tuple
     return lookup_left_join(rel, lookup, ["party_id", *by])
 
 
-def _wrap_relation(element: Column) -> Column:
+def party_relation(element: Column) -> Column:
     """A raw relation element turned into its four change records."""
     return F.struct(
         change_record(element["party_id"]).alias("partyIdentifier"),
@@ -138,7 +138,7 @@ def party_relations(relations: DataFrame, addresses: DataFrame, by: tuple[str, .
     """
     joined = relations_with_address(relations, addresses, by)
     return collect_children(
-        joined, ["account_id", *by], RAW_RELATION_FIELDS, "partyRelations", finish=_wrap_relation
+        joined, ["account_id", *by], RAW_RELATION_FIELDS, "partyRelations", finish=party_relation
     )
 
 
@@ -162,7 +162,7 @@ def contract_documents(
     docs = accounts.select("account_id", *by, *keep, *RAW_ACCOUNT_FIELDS)
     joined = relations_with_address(relations, addresses, by)
     nested = nest_children(docs, joined, "account_id", RAW_RELATION_FIELDS, "partyRelations", by=by,
-                           finish=_wrap_relation)
+                           finish=party_relation)
     return nested.select("account_id", *by, *keep, *account_attribute_columns(), "partyRelations")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changefeed.functions.hashing import topic_partition
 from changefeed.functions.json import JSON_OPTIONS, compact_json, parse_json, utf8_bytes
 from changefeed.schemas import CONTRACT_EVENT, CONTRACT_PAYLOAD
 
@@ -210,3 +211,20 @@ def quarantine(messages: DataFrame, max_bytes: int = DEFAULT_MAX_MESSAGE_BYTES)
         )
         .where(F.col("reason").isNotNull())
     )
+
+
+def partition_sizes(messages: DataFrame, partitions: int) -> DataFrame:
+    """Rows (partition, messages, bytes): what each partition of a topic gets under the default dealing by key.
+
+    Every partition has a row, also without messages. A last row with a null partition
+    holds the messages without a key, which producers may send anywhere.
+    """
+    sized = messages.select(
+        topic_partition(F.col("key"), partitions).alias("partition"), F.lit(1).cast("long").alias("messages"),
+        (F.coalesce(utf8_bytes("key"), F.lit(0)) + utf8_bytes("value")).cast("long").alias("bytes"),
+    )
+    none = messages.sparkSession.range(partitions + 1).select(
+        F.when(F.col("id") < partitions, F.col("id")).cast("int").alias("partition"),
+        F.lit(0).cast("long").alias("messages"), F.lit(0).cast("long").alias("bytes"),
+    )
+    return sized.unionAll(none).groupBy("partition").agg(F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes"))

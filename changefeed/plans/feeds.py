@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed import schemas
-from changefeed.config import scratch_folder
+from changefeed.config import scratch_folder, stored
 from changefeed.operators import feed_lines as fl
+from changefeed.plans.account_events import contract_messages
+from changefeed.sinks.kafka import KafkaTopic, Writer, publish, write_to_topic
 from changefeed.tables import read_table
 
 
@@ -87,3 +89,26 @@ def parsed_relations_lines(spark: SparkSession, folder: str) -> DataFrame:
 def parsed_addresses_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Valid lines of the addresses files as typed addresses rows, also appended to the addresses table."""
     return _parsed(spark, folder, "addresses")
+
+
+def publish_landed_events(
+    spark: SparkSession,
+    lines: DataFrame,
+    folder: str,
+    topic: KafkaTopic,
+    api_key: str | None = None,
+    api_secret: str | None = None,
+    *,
+    event_type: str,
+    write: Writer = write_to_topic,
+) -> DataFrame:
+    """Carry landed lines to a topic: check, quarantine, type, nest and publish them as account events.
+
+    The lines' tables and the quarantine lie in ``folder``. Returns the messages as they
+    were handed to ``write``: one for each valid accounts line with the active flag 1.
+    """
+    validated = land_feed_lines(spark, lines, f"{folder}/tables", f"{folder}/quarantine", f"{folder}/validated")
+    rows = [fl.parse_valid_lines(validated, feed, ddl).select(*schemas.column_names(ddl)) for feed, ddl in schemas.ENTITY_DDL.items()]
+    messages = stored(contract_messages(*rows, event_type=event_type), "messages")
+    publish(messages, topic, api_key, api_secret, write=write)
+    return messages
