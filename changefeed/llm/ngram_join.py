@@ -4,8 +4,8 @@ Documents meet in tiles. A tile holds a band of set sizes; two sets as similar a
 for always share one. Within a tile the range of shingle hashes is cut into more segments
 than the two sets can have differing shingles, so at least one segment holds the same
 shingles in both: only documents with an equal segment are compared. Segments beyond that
-number let every document leave out those that hold the fewest shingles, which unlike
-documents would share by chance. Comparisons first
+number let every document leave out some: those without shingles, and then those that most
+documents hold, such as the ones in a common passage. Comparisons first
 bound the overlap from above by the bit counts of hashed signatures, and then
 intersect the sorted shingle arrays exactly. No pair above the threshold is lost.
 
@@ -36,12 +36,14 @@ SIGNATURE_BITS = (512, 4096)
 #: Tables of ids up to this many rows (some tens of megabytes) are broadcast, larger ones shuffled.
 BROADCAST_ROWS = 1_000_000
 _BAND_RATIO = 1.4
-#: One spare segment for so many segments that may differ.
-_SPARE = 2
+#: Spare segments of the smallest sets, and one more for so many segments that may differ.
+_LEAST_SPARE, _SPARE = 12, 2
+#: The lowest bits of a segment's hash: whether the tile is that of the set's own size, and the tile's band.
+_OWN_BITS, _TILE_BITS = 1, 8
 
 _PROFILE = T.StructType(
     [T.StructField(name, T.LongType()) for name in ("n_shingles", "set_a", "set_b")]
-    + [T.StructField(name, T.ArrayType(T.LongType())) for name in ("signature", "segments")]
+    + [T.StructField(name, T.ArrayType(T.LongType())) for name in ("signature", "segments", "spare")]
 )
 
 
@@ -61,39 +63,51 @@ def _bands(percent: int) -> list[int]:
     return last
 
 
+def _differing(band: int, percent: int) -> int:
+    """The most shingles that are in only one of two similar sets of this band."""
+    return 2 * _bands(percent)[band] * (100 - percent) // (100 + percent)
+
+
+def _spare(band: int, percent: int) -> int:
+    """How many segments of a tile a set may leave out."""
+    return _LEAST_SPARE + _differing(band, percent) // _SPARE
+
+
 @cache
-def _tile(band: int, percent: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """(spare segments, first hash of each segment but the first, a number for each segment)."""
-    differing = 2 * _bands(percent)[band] * (100 - percent) // (100 + percent)
-    spare = 2 + differing // _SPARE
-    count = differing + 1 + spare
+def _tile(band: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first hash of each segment but the first, a number for each segment)."""
+    count = _differing(band, percent) + 1 + _spare(band, percent)
     edges = [(i << 64) // count for i in range(1, count)]
-    return spare, np.array(edges, np.uint64), words.mix(np.arange(count, dtype=np.uint64) + np.uint64(band << 40))
+    return np.array(edges, np.uint64), words.mix(np.arange(count, dtype=np.uint64) + np.uint64(band << 40))
 
 
-def _segments(shingles: np.ndarray, percent: int) -> np.ndarray:
+def _segments(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
     """Hashes of the set's segments in every tile where it can meet a similar set.
 
-    Two similar sets share more segments than there are spare ones. So each set leaves out
-    its segments of up to as many shingles as it can without leaving out more than the
-    spare ones: what either of the two leaves out of the shared ones is then never all.
-    The lowest bit of a hash tells whether the tile is that of the set's own size.
+    Also, how many more segments the set may leave out of each tile, after the first tile's band.
+
+    Two similar sets share more segments than there are spare ones. As long as each leaves out
+    no more than the spare ones, and all do so in the same order, the last shared segment in
+    this order stays with both. Segments without shingles come first; ``_shared_segments``
+    goes on with common ones. The lowest bits of a hash hold the tile's band and whether it is
+    that of the set's own size.
     """
     size, bands = len(shingles), _bands(percent)
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(shingles, out=sums[1:])
-    found = [shingles[:0]]
     own = int(np.searchsorted(bands, size))
-    for band in range(max(own, 1), len(bands)):
+    found, left = [shingles[:0]], [max(own, 1)]
+    for band in range(left[0], len(bands)):
         if band > own and size * 100 < percent * (bands[band - 1] + 1):
             break
-        spare, edges, numbers = _tile(band, percent)
+        edges, numbers = _tile(band, percent)
         cuts = np.concatenate(([0], np.searchsorted(shingles, edges), [size]))
         hashes = words.mix((sums[cuts[1:]] - sums[cuts[:-1]]) * np.uint64(3) + numbers)
-        held = cuts[1:] - cuts[:-1]
-        left_out = np.searchsorted(np.cumsum(np.bincount(held)), spare, "right")
-        found.append((hashes[held >= left_out] & ~np.uint64(1)) | np.uint64(band == own))
-    return np.concatenate(found)
+        empty = np.flatnonzero(cuts[1:] == cuts[:-1])[: _spare(band, percent)]
+        left.append(_spare(band, percent) - len(empty))
+        hashes = np.delete(hashes, empty) >> np.uint64(_TILE_BITS) << np.uint64(_TILE_BITS)
+        found.append(hashes | np.uint64(band << _OWN_BITS | (band == own)))
+    return np.concatenate(found), left
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
@@ -110,16 +124,18 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 def _profiles(length: int, percent: int):
     @F.arrow_udf(_PROFILE)
     def profiles(texts: pa.Array) -> pa.Array:
-        sizes, sums, signatures, segments = [], [], [], []
+        sizes, sums, signatures, segments, spare = [], [], [], [], []
         for shingles in words.shingle_sets(texts, words.SPACED, length):
             sizes.append(len(shingles))
             sums.append((shingles.sum(dtype=np.uint64), words.mix(shingles).sum(dtype=np.uint64)))
             signatures.append(_signature(shingles))
-            segments.append(_segments(shingles, percent) if len(shingles) else shingles)
+            found, left = _segments(shingles, percent) if len(shingles) else (shingles, [])
+            segments.append(found)
+            spare.append(np.array(left, np.int64))
         sums = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), words.long_lists(signatures), words.long_lists(segments)],
-            ["n_shingles", "set_a", "set_b", "signature", "segments"],
+            [pa.array(sizes, pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), *map(words.long_lists, (signatures, segments, spare))],
+            ["n_shingles", "set_a", "set_b", "signature", "segments", "spare"],
         )
 
     return profiles
@@ -186,6 +202,37 @@ def _links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int,
     )
 
 
+def _shared_segments(sets: DataFrame) -> DataFrame:
+    """Rows (doc_id, segment, first): segments that several documents have, with the smallest of these.
+
+    Of each tile, a document leaves out the spare segments that most documents have, in one
+    order for all. Two similar documents share more segments than that, so the last of them
+    in this order stays with both.
+    """
+    same_segment = Window.partitionBy("segment")
+    held = (
+        sets.select("doc_id", F.explode("segments").alias("hash"))
+        .selectExpr("doc_id", f"shiftright(hash, {_OWN_BITS}) AS segment", "hash & 1 AS own")
+        .select("doc_id", "segment", F.count("*").over(same_segment).alias("documents"), F.max("own").over(same_segment).alias("own"))
+        # Documents that are all smaller than the tile's sizes meet in a tile of their own.
+        .where("documents > 1 AND own = 1")
+    )
+    band = F.col("segment").bitwiseAND(F.lit((1 << _TILE_BITS - _OWN_BITS) - 1)).cast("int")
+    common_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("documents"), "segment")
+    # An id with several texts leaves out nothing.
+    spare = sets.groupBy("doc_id").agg(F.when(F.count("*") == 1, F.first("spare")).alias("spare"))
+    allowed = F.get("spare", (F.col("band") - F.col("spare")[0] + 1).cast("int"))
+    kept = (
+        held.join(spare, "doc_id")
+        .withColumn("band", band).withColumn("place", F.row_number().over(common_first))
+        .where(F.col("place") > F.coalesce(allowed, F.lit(0)))
+    )
+    return (
+        kept.select("doc_id", "segment", F.min("doc_id").over(same_segment).alias("first"), F.max("doc_id").over(same_segment).alias("last"))
+        .where("first < last").drop("last")
+    )
+
+
 def _components(texts: DataFrame, shingle_words: int, percent: int, store: Store) -> DataFrame:
     """The rows of ``similar_documents``."""
     profiles = store(texts.select("doc_id", _profiles(shingle_words, percent)("text").alias("p")).select("doc_id", "p.*"), "profiles")
@@ -197,18 +244,7 @@ def _components(texts: DataFrame, shingle_words: int, percent: int, store: Store
     copies = filled.select("doc_id", *identity).join(leaders, identity).where("doc_id <> leader").select("doc_id", *identity)
     distinct_sets = filled.join(_small(copies, store), ["doc_id", *identity], "left_anti")
 
-    same_segment = Window.partitionBy("segment")
-    shared = store(
-        distinct_sets.select("doc_id", F.explode("segments").alias("hash"))
-        .selectExpr("doc_id", "shiftright(hash, 1) AS segment", "hash & 1 AS own")
-        .select(
-            "doc_id", "segment", F.min("doc_id").over(same_segment).alias("first"),
-            F.max("doc_id").over(same_segment).alias("last"), F.max("own").over(same_segment).alias("own"),
-        )
-        # Documents that are all smaller than the tile's sizes meet in a tile of their own.
-        .where("first < last AND own = 1").drop("last", "own"),
-        "shared-segments",
-    )
+    shared = store(_shared_segments(distinct_sets), "shared-segments")
     signatures = distinct_sets.select("doc_id", "n_shingles", "signature")
 
     # Compare every document with the smallest one of each of its segments.

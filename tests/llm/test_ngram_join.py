@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 from rows import documents
 
+from changefeed.llm import ngram_join
 from changefeed.llm.ngram_join import similar_documents
 
 
@@ -63,3 +64,13 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert similar_documents(documents(spark, []), 4, 85).collect() == []
+
+
+def test_a_passage_in_many_documents_does_not_make_them_candidates(spark):
+    rng = random.Random(6)
+    for size in (60, 400):
+        passage = [f"c{i}" for i in range(size)]
+        texts = [" ".join(passage + [f"w{rng.randrange(10**6)}" for _ in range(size)]) for _ in range(1000)]
+        sets = documents(spark, enumerate(texts)).select("doc_id", ngram_join._profiles(5, 80)("text").alias("set")).select("doc_id", "set.*")
+        together = ngram_join._shared_segments(sets).groupBy("segment").count()
+        assert (together.agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0] or 0) < 5000
