@@ -2,9 +2,10 @@
 
 Lines fall into the leaves of a tree of fixed depth: by their number of tokens, then by
 each of their leading tokens, where tokens with digits count as equal. Within a leaf, a
-token that recurs at its place across documents belongs to a template and any other is a
-variable field. Lines made mostly of template tokens are boilerplate, and so is any line
-that recurs exactly in enough documents.
+token that recurs at its place across documents is fixed and any other is a variable
+field. Lines that agree in all fixed tokens share a template. A template found in enough
+documents and made mostly of fixed tokens is boilerplate, and so is any line that recurs
+exactly in as many. The other lines of a leaf have no say in this.
 
 Longer passages are boilerplate as soon as two documents share them. Near copies of a
 document count as one with it: what recurs only among them is their text.
@@ -26,12 +27,12 @@ Store = Callable[[DataFrame, str], DataFrame]
 LEADING_TOKENS = 4
 #: A template, or a line as it stands, recurs in at least so many documents.
 LEAST_DOCUMENTS = 5
-#: A template token is at its place in at least this share of the leaf's lines.
-TOKEN_SHARE = 0.1
 #: So many of a line's tokens without digits must be template tokens, and half of all tokens.
 TEMPLATE_SHARE = 0.8
 #: A run of lines with more words than this is boilerplate from two documents on.
 PASSAGE_WORDS = 50
+#: Words of 64 bits in the filter that tells texts without boilerplate; it is broadcast.
+FILTER_WORDS = 1 << 17
 #: Near copies share this percentage of their runs of so many words.
 COPY_PERCENT = 80
 SHINGLE_WORDS = 5
@@ -111,29 +112,37 @@ def _templates(lines: DataFrame, counted: DataFrame, store: Store) -> DataFrame:
     each document that holds it, however often it does.
     """
     leaves = store(
-        counted.groupBy("leaf").agg(F.count("*").alias("leaf_lines"), F.min("document").alias("low"), F.max("document").alias("high"))
-        .where((F.col("leaf_lines") >= LEAST_DOCUMENTS) & (F.col("low") < F.col("high"))).select("leaf", "leaf_lines"),
+        counted.groupBy("leaf").agg(F.count("*").alias("lines"), F.min("document").alias("low"), F.max("document").alias("high"))
+        .where((F.col("lines") >= LEAST_DOCUMENTS) & (F.col("low") < F.col("high"))).select("leaf"),
         "template-leaves",
     )
     # Equal lines then stand for each other.
+    spread = [F.count("*").alias("documents"), F.min("document").alias("low"), F.max("document").alias("high")]
     distinct = store(
-        counted.join(leaves, "leaf").groupBy("leaf", "leaf_lines", "line_hash").agg(F.count("*").alias("documents"))
-        .join(lines.join(leaves.select("leaf"), "leaf", "left_semi").groupBy("leaf", "line_hash").agg(F.first("line").alias("line")), ["leaf", "line_hash"]),
+        counted.join(leaves, "leaf", "left_semi").groupBy("leaf", "line_hash").agg(*spread)
+        .join(lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "line_hash").agg(F.first("line").alias("line")), ["leaf", "line_hash"]),
         "template-lines",
     )
-    tokens = distinct.select("leaf", "leaf_lines", "line_hash", "documents", F.posexplode(F.split("line", " ")).alias("place", "token")).withColumn(
+    tokens = distinct.select("leaf", "line_hash", "documents", "low", "high", F.posexplode(F.split("line", " ")).alias("place", "token")).withColumn(
         "token", _general(F.col("token"))
     )
     recurring = (
-        tokens.where(F.col("token") != FIELD).groupBy("leaf", "leaf_lines", "place", "token").agg(F.sum("documents").alias("documents"))
-        .where((F.col("documents") >= LEAST_DOCUMENTS) & (F.col("documents") >= TOKEN_SHARE * F.col("leaf_lines")))
-        .select("leaf", "place", "token", F.lit(1).alias("fixed"))
+        tokens.where(F.col("token") != FIELD).groupBy("leaf", "place", "token").agg(F.sum("documents").alias("documents"))
+        .where(F.col("documents") >= LEAST_DOCUMENTS).select("leaf", "place", "token", F.lit(1).alias("fixed"))
     )
-    templates = (
+    # A template is known by its fixed tokens and their places.
+    template = F.bit_xor(F.when(F.col("fixed") == 1, F.xxhash64("place", "token")))
+    filled = (
         tokens.join(recurring, ["leaf", "place", "token"], "left")
-        .groupBy("leaf", "line_hash").agg(F.count("*").alias("tokens"), F.count_if(F.col("token") == FIELD).alias("fields"), F.count("fixed").alias("fixed"))
-        .where((F.col("fixed") >= TEMPLATE_SHARE * (F.col("tokens") - F.col("fields"))) & (2 * F.col("fixed") >= F.col("tokens"))).select("leaf", "line_hash")
+        .groupBy("leaf", "line_hash", "documents", "low", "high")
+        .agg(F.count("*").alias("tokens"), F.count_if(F.col("token") == FIELD).alias("fields"), F.count("fixed").alias("fixed"), template.alias("template"))
+        .where((F.col("fixed") >= TEMPLATE_SHARE * (F.col("tokens") - F.col("fields"))) & (2 * F.col("fixed") >= F.col("tokens")))
     )
+    common = (
+        filled.groupBy("leaf", "template").agg(F.sum("documents").alias("documents"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .where((F.col("documents") >= LEAST_DOCUMENTS) & (F.col("low") < F.col("high")))
+    )
+    templates = filled.join(common, ["leaf", "template"], "left_semi").select("leaf", "line_hash")
     return templates.unionByName(distinct.where(F.col("documents") >= LEAST_DOCUMENTS).select("leaf", "line_hash"))
 
 
@@ -172,6 +181,28 @@ def recurring_lines(docs: DataFrame, store: Store) -> DataFrame:
     return in_passages.unionByName(in_templates).groupBy("text_hash").agg(F.collect_set("line_no").alias("line_nos"))
 
 
+def _with_marks(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """``docs`` with the column ``_boilerplate`` of ``marks``, null for texts without boilerplate.
+
+    Most texts have none. A filter of one bit for each hash of a marked text tells nearly all
+    of them, so that they needn't be shuffled. It has at most ``FILTER_WORDS`` rows; when
+    many texts are marked it lets more of the others through, which changes no result.
+    """
+    def word(text_hash: Column) -> Column:
+        return F.pmod(F.shiftright(text_hash, 6), F.lit(FILTER_WORDS)).cast("int")
+
+    def bit(text_hash: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), text_hash.bitwiseAND(F.lit(63)).cast("int"))
+
+    marked = F.col("_boilerplate.text_hash")
+    bits = marks.groupBy(word(marked).alias("word")).agg(F.bit_or(bit(marked)).alias("bits")).select(F.struct("word", "bits").alias("_filter"))
+    text_hash = F.xxhash64("text")
+    tested = docs.join(F.broadcast(bits), word(text_hash) == F.col("_filter.word"), "left")
+    passes = F.coalesce(F.col("doc_id").isNotNull() & (F.col("_filter.bits").bitwiseAND(bit(text_hash)) != 0), F.lit(False))
+    plain = tested.where(~passes).drop("_filter").withColumn("_boilerplate", F.lit(None).cast(marks.schema["_boilerplate"].dataType))
+    return tested.where(passes).drop("_filter").join(marks, text_hash == marked, "left").unionByName(plain)
+
+
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (doc_id, text and any others) with boilerplate lines taken out.
 
@@ -182,7 +213,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """
     with temporary_tables(docs.sparkSession) as store:
         marks = stored(recurring_lines(docs, store), "boilerplate").select(F.struct("text_hash", "line_nos").alias("_boilerplate"))
-    marked = docs.join(marks, F.col("doc_id").isNotNull() & (F.xxhash64("text") == F.col("_boilerplate.text_hash")), "left")
+    marked = _with_marks(docs, marks)
     dropped = F.col("_boilerplate.line_nos")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(dropped, i)), "\n")
     cleaned = marked.withColumn("dropped_lines", F.coalesce(F.size(dropped), F.lit(0))).withColumn("text", F.when(dropped.isNull(), F.col("text")).otherwise(kept))

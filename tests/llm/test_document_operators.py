@@ -115,6 +115,16 @@ def test_lines_recur_however_full_their_leaf_is(spark):
     assert [found[i].text for i in range(6)] == [t.split("\n")[0] for _, t in texts[:6]]
 
 
+def test_templates_recur_however_many_other_lines_lie_beside_them(spark):
+    rng = random.Random(12)
+    name = lambda: f"n{rng.randrange(10**6)}".translate(str.maketrans("0123456789", "abcdefghij"))
+    for others in (0, 600):
+        texts = [(i, f"{prose(rng, 40)}\nthis page was last changed by {name()} for the editors") for i in range(40)]
+        texts += [(100 + i, f"{prose(rng, 40)}\nthis page was last {name()} {name()} {name()} {name()} {name()} {name()}") for i in range(others)]
+        found = {r.doc_id: r.dropped_lines for r in drop_recurring_lines(documents(spark, texts)).collect()}
+        assert [found[i] for i, _ in texts] == [1] * 40 + [0] * others
+
+
 def test_passages_of_two_documents_are_dropped(spark):
     rng = random.Random(8)
     long_line, short_lines = prose(rng, 60), "\n".join(prose(rng, 20) for _ in range(4))
