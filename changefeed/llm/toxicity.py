@@ -9,6 +9,7 @@ skipped, so the neighbours found are exactly the nearest ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,8 @@ LEAST_LIFT = 2.0
 NEIGHBOURS = 15
 BLOCK = 64
 PRIOR_VOTES = 0.5
+#: Tasks that add up the counts of all others.
+SUM_TASKS = 16
 
 _LONGS = T.ArrayType(T.LongType())
 _VECTOR = T.StructType([T.StructField("terms", _LONGS), T.StructField("counts", _LONGS)])
@@ -86,6 +89,31 @@ def _term_counts(vocabulary: np.ndarray):
     return count
 
 
+def _document_frequencies(vectors: DataFrame, vocabulary_size: int) -> np.ndarray:
+    """In how many rows of ``terms`` each term occurs.
+
+    Every task counts its rows and gives one array; these are added up in ``SUM_TASKS``
+    tasks, so that the driver gets no more arrays than that.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(vocabulary_size, np.int64)
+        for batch in batches:
+            total += np.bincount(batch["terms"].flatten().to_numpy(), minlength=vocabulary_size)
+        yield pa.RecordBatch.from_arrays([words.long_lists([total])], ["documents"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(vocabulary_size, np.int64)
+        for batch in batches:
+            total += batch["documents"].flatten().to_numpy().reshape(-1, vocabulary_size).sum(0)
+        yield pa.RecordBatch.from_arrays([words.long_lists([total])], ["documents"])
+
+    if not vocabulary_size:
+        return np.zeros(0)
+    counted = vectors.select("terms").mapInArrow(count, "documents array<bigint>").repartition(SUM_TASKS).mapInArrow(add, "documents array<bigint>")
+    return sum((np.array(row.documents) for row in counted.collect()), np.zeros(vocabulary_size))
+
+
 class ExampleIndex(NamedTuple):
     """Unit vectors of labelled examples, with the largest weight of each term in each block."""
 
@@ -158,9 +186,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     count_terms = _term_counts(vocabulary)
     vectors = stored(docs.select("doc_id", count_terms("text").alias("v")).select("doc_id", "v.*"), "term-counts")
 
-    frequencies = np.zeros(len(vocabulary))
-    for row in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        frequencies[row.term] = row["count"]
+    frequencies = _document_frequencies(vectors, len(vocabulary))
     term_weights = np.log((vectors.count() + 1) / (frequencies + 1)) + 0.1
     examples = sample.select("doc_id", "label", count_terms("text").alias("v")).select("doc_id", "label", "v.*")
     index = build_index([tuple(r) for r in examples.collect()], term_weights)
