@@ -50,12 +50,16 @@ def _fill_lightest(kept: DataFrame, free: DataFrame, shards: int) -> DataFrame:
 
     Both inputs have at most ``SLOTS`` rows; ``kept`` holds the slots that stay in their shards.
     """
-    loads = (
+    shard_loads = (
         kept.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
         .join(kept.groupBy("shard").agg(F.sum("bytes").alias("bytes")), "shard", "left")
-        .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("bytes", F.lit(0)).alias("bytes"), "shard"))).alias("loads"))
+        .select(F.struct(F.coalesce("bytes", F.lit(0)).alias("bytes"), "shard").alias("load"), F.lit(None).cast("struct<bytes:bigint,virtual_slot:int>").alias("free"))
+    )
+    slots = free.select(F.lit(None).cast("struct<bytes:bigint,shard:int>").alias("load"), F.struct("bytes", "virtual_slot").alias("free"))
+    # Lists leave out nulls, so each gets its own kind of row.
+    lists = shard_loads.unionByName(slots).agg(
+        F.sort_array(F.collect_list("load")).alias("loads"), F.sort_array(F.collect_list("free"), asc=False).alias("queue")
     )
-    queue = free.agg(F.sort_array(F.collect_list(F.struct("bytes", "virtual_slot")), asc=False).alias("queue"))
 
     def give(state: Column, slot: Column) -> Column:
         lightest = state["loads"][0]
@@ -67,7 +71,7 @@ def _fill_lightest(kept: DataFrame, free: DataFrame, shards: int) -> DataFrame:
 
     nothing = F.array().cast("array<struct<virtual_slot:int,shard:int>>")
     given = F.aggregate("queue", F.struct("loads", nothing.alias("given")), give, lambda state: state["given"])
-    return loads.crossJoin(queue).select(F.inline(given))
+    return lists.select(F.inline(given))
 
 
 def rebalance(sizes: DataFrame, shards: int, previous: DataFrame | None = None) -> DataFrame:
@@ -84,9 +88,10 @@ def rebalance(sizes: DataFrame, shards: int, previous: DataFrame | None = None)
         placed = sizes.withColumn("old", F.lit(None).cast("int"))
     else:
         placed = sizes.join(previous.select("virtual_slot", F.col("shard").alias("old")).where(F.col("old") < shards), "virtual_slot", "left")
-    share = sizes.agg(F.ceil(F.sum("bytes") / shards).alias("share"))
     larger_first = Window.partitionBy("old").orderBy(F.desc("bytes"), "virtual_slot")
-    placed = placed.withColumn("filled", F.sum("bytes").over(larger_first)).join(F.broadcast(share))
+    # One window over all slots, of which there are few.
+    share = F.ceil(F.sum("bytes").over(Window.partitionBy()) / shards)
+    placed = placed.withColumn("filled", F.sum("bytes").over(larger_first)).withColumn("share", share)
     empty = placed.where("bytes = 0").select("virtual_slot", F.coalesce("old", F.col("virtual_slot") % shards).alias("shard"))
     kept = placed.where("bytes > 0 AND old IS NOT NULL AND filled <= share").select("virtual_slot", F.col("old").alias("shard"), "bytes")
     free = placed.where("bytes > 0 AND (old IS NULL OR filled > share)")
