@@ -11,6 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changefeed.config import stored
+
 #: At most so many labelled findings are used to fit the forest.
 SAMPLE_FINDINGS = 20_000
 LEAST_LENGTH = 12
@@ -71,14 +73,17 @@ def _assembled(candidates: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(candidates)
 
 
-def fit_secret_filter(findings: DataFrame) -> RandomForestClassificationModel:
-    """Learn from ``findings``: candidates with their features and ``label``, 1 for real secrets.
+def findings_sample(findings: DataFrame) -> DataFrame:
+    """A bounded sample of ``findings``, candidates with their features and ``label``, 1 for real secrets.
 
-    A bounded sample, spread by a hash of the candidates, is enough. Findings without a label
-    are left out.
+    It is spread by a hash of the candidates. Findings without a label are left out.
     """
-    sample = findings.where("label IS NOT NULL").select(*FEATURES, F.col("label").cast("double").alias("label"), "candidate")
-    sample = sample.orderBy(F.xxhash64("candidate"), *FEATURES).limit(SAMPLE_FINDINGS)
+    labelled = findings.where("label IS NOT NULL").select(*FEATURES, F.col("label").cast("double").alias("label"), "candidate")
+    return stored(labelled.orderBy(F.xxhash64("candidate"), *FEATURES).limit(SAMPLE_FINDINGS), "findings")
+
+
+def fit_secret_filter(sample: DataFrame) -> RandomForestClassificationModel:
+    """Learn to tell secrets from a sample that holds findings of both kinds."""
     return RandomForestClassifier(numTrees=30, maxDepth=6, seed=7).fit(_assembled(sample))
 
 
@@ -87,7 +92,13 @@ def scan_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
     ``score`` is the forest's probability, learned from the labelled ``findings``, that the
     candidate is a secret; ``secret`` says whether it is 0.5 or more. Other columns of
-    ``docs`` are ignored.
+    ``docs`` are ignored. Findings of one kind can't teach a difference: every candidate then
+    scores 1 if all of them are secrets, and 0 if none is or there are no findings.
     """
-    scored = fit_secret_filter(findings).transform(_assembled(secret_candidates(docs)))
-    return scored.select("doc_id", "word", "candidate", vector_to_array("probability")[1].alias("score")).withColumn("secret", F.col("score") >= 0.5)
+    sample, candidates = findings_sample(findings), secret_candidates(docs)
+    least, most = sample.agg(F.min("label"), F.max("label")).first()
+    if least == most:
+        scored = candidates.withColumn("score", F.lit(least or 0.0))
+    else:
+        scored = fit_secret_filter(sample).transform(_assembled(candidates)).withColumn("score", vector_to_array("probability")[1])
+    return scored.select("doc_id", "word", "candidate", "score").withColumn("secret", F.col("score") >= 0.5)

@@ -175,6 +175,17 @@ def test_secrets_are_told_from_other_strings(spark):
     assert len(found) == 120 and all(r.secret == (r.doc_id % 2 == 1) for r in found)
 
 
+def test_findings_of_one_kind_and_empty_tables(spark):
+    # A made-up credential.
+    docs = documents(spark, [(1, 'the token = "0123456789abcdef0123456789abcdef" was set'), *ODD])
+    candidates = secret_candidates(docs)
+    for label, score in ((0, 0.0), (1, 1.0), (None, 0.0)):
+        found = scan_secrets(docs, candidates.withColumn("label", F.lit(label).cast("int"))).collect()
+        assert found and {(r.score, r.secret) for r in found} == {(score, score == 1)}
+    empty = documents(spark, [])
+    assert scan_secrets(empty, secret_candidates(empty).withColumn("label", F.lit(1))).collect() == []
+
+
 def test_dialogue_from_each_side(spark):
     turns = [(1, 0, "ann", "Hi"), (1, 1, "bob", "Yo"), (1, 2, "system", None), (1, 3, None, "?"), (None, 0, "ann", "lost"), (2, 0, "system", "only")]
     found = rotate_perspectives(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()
