@@ -34,7 +34,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Rows that repeat an id stay, or go, together; a row without an id stays.
     """
     copies = similar_documents(docs).where("component_id < doc_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
