@@ -1,51 +1,38 @@
-"""Documents that hold passages of a benchmark, found by spaced seeds.
+"""Documents that hold passages of a benchmark, found by joining spaced seeds.
 
 A seed is a window of words of which a mask ignores some, so that a passage still matches
-where words at the ignored places were replaced. Seeds of the documents are looked up
-among those of the benchmark items; around each match the item is laid over the document
-and their words are compared one by one.
+where words at the ignored places were replaced. The masks are chosen so that every tolerated
+passage has a seed, wherever its replaced words stand. Seeds of the documents are joined with
+those of the benchmark items; each carries the words around it, which are then compared.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changefeed.config import stored
 from changefeed.llm import words
+from changefeed.operators.skew import spread_join
 
 #: Masks over eight consecutive words: 1 counts, 0 is ignored.
-MASKS = ("11011011", "11101101", "10111011")
+MASKS = ("01101110", "10011101", "11010011", "11011010")
 SPAN = len(MASKS[0])
 #: A passage is held by a document if, of so many consecutive words, this share is equal.
 OVERLAP_WORDS = 13
 OVERLAP_SHARE = 0.8
-#: Items are searched for in blocks of about this many characters of text.
-BLOCK_CHARS = 32 << 20
 
-_FILTER_BITS = 22
-
-
-class ItemIndex(NamedTuple):
-    """Benchmark items as word hashes, and their seeds in ascending order."""
-
-    ids: list[int | None]
-    items: list[np.ndarray]
-    seeds: np.ndarray
-    item_of: np.ndarray
-    place_of: np.ndarray
-    present: np.ndarray
-
-
-class Overlap(NamedTuple):
-    item_id: int | None
-    word: int
-    equal_words: int
+# A passage around a seed reaches so many words further on either side.
+_REACH = OVERLAP_WORDS - SPAN
+_AROUND = SPAN + 2 * _REACH
+# Documents drop most seeds that no item has by looking up two bits in a map of this size (8 MB).
+_MAP_BITS = 26
+_BITS_A_BUCKET = 8 * 4096
 
 
 def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
@@ -58,103 +45,122 @@ def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     return words.mix(total)
 
 
-def index_items(items: list[tuple[int | None, str | None]]) -> ItemIndex:
-    ids, hashed = [i for i, _ in items], []
-    for run in words.word_runs(pa.array([t for _, t in items], pa.string()), words.ALPHANUMERIC):
-        hashes = words.word_hashes(run)
-        hashed += [hashes[a:b] for a, b in zip(run.bounds[:-1], run.bounds[1:], strict=True)]
-    found = [(seeds(h, mask), i) for i, h in enumerate(hashed) for mask in MASKS]
-    values = np.concatenate([s for s, _ in found]) if found else np.empty(0, np.uint64)
-    item_of = np.repeat([i for _, i in found], [len(s) for s, _ in found]).astype(np.int64)
-    place_of = np.concatenate([np.arange(len(s)) for s, _ in found]) if found else np.empty(0, np.int64)
-    order = np.argsort(values, kind="stable")
-    present = np.zeros(1 << _FILTER_BITS, bool)
-    present[values >> np.uint64(64 - _FILTER_BITS)] = True
-    return ItemIndex(ids, hashed, values[order], item_of[order], place_of[order], present)
-
-
-def _overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int]:
-    """(first word, equal words) of the best window when the item is laid over the document."""
-    first, last = max(0, -shift), min(len(item), len(document) - shift)
-    width = min(OVERLAP_WORDS, len(item))
-    if last - first < width:
-        return 0, 0
-    sums = np.concatenate(([0], np.cumsum(document[first + shift : last + shift] == item[first:last])))
-    equal = sums[width:] - sums[:-width]
-    best = int(np.argmax(equal))
-    return best + first + shift, int(equal[best])
-
-
-def find_overlaps(index: ItemIndex, texts: pa.Array) -> list[list[Overlap]]:
-    """For each text, the items that it holds a passage of, each where it overlaps most."""
-    found: list[list[Overlap]] = []
-    for run in words.word_runs(texts, words.ALPHANUMERIC):
-        hashes = words.word_hashes(run)
-        offset = len(found)
-        found += [[] for _ in range(len(run.bounds) - 1)]
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        tried: set[tuple[int, int, int]] = set()
-        for mask in MASKS:
-            values = seeds(hashes, mask)
-            places = np.flatnonzero(index.present[values >> np.uint64(64 - _FILTER_BITS)])
-            lows, highs = (np.searchsorted(index.seeds, values[places], side) for side in ("left", "right"))
-            for place, low, high in zip(places[highs > lows].tolist(), lows[highs > lows].tolist(), highs[highs > lows].tolist(), strict=True):
-                row = int(np.searchsorted(run.bounds, place, "right")) - 1
-                start, end = run.bounds[row : row + 2].tolist()
-                for item, item_place in zip(index.item_of[low:high].tolist(), index.place_of[low:high].tolist(), strict=True):
-                    shift = place - start - item_place
-                    if (row, item, shift) not in tried:
-                        tried.add((row, item, shift))
-                        word, equal = _overlap(hashes[start:end], index.items[item], shift)
-                        if equal >= OVERLAP_SHARE * min(OVERLAP_WORDS, len(index.items[item])) and equal > best.get((row, item), (0, 0))[1]:
-                            best[row, item] = (word, equal)
-        for (row, item), (word, equal) in sorted(best.items()):
-            found[offset + row].append(Overlap(index.ids[item], word, equal))
+def _may_be_present(present: np.ndarray, values: np.ndarray) -> np.ndarray:
+    low = np.uint64((1 << _MAP_BITS) - 1)
+    found = np.ones(len(values), bool)
+    for bit in (values & low, (values >> np.uint64(_MAP_BITS)) & low):
+        found &= (present[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
     return found
 
 
-_OVERLAPS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("word", T.LongType()), T.StructField("equal_words", T.LongType())]))
-_ARROW_OVERLAPS = pa.list_(pa.struct([("item_id", pa.int64()), ("word", pa.int64()), ("equal_words", pa.int64())]))
-
-
-def _overlaps_with(index: Broadcast):
-    @F.arrow_udf(_OVERLAPS)
-    def find(texts: pa.Array) -> pa.Array:
-        return pa.array([[o._asdict() for o in row] for row in find_overlaps(index.value, texts)], _ARROW_OVERLAPS)
-
-    return find
-
-
-def _overlap_columns(benchmark: DataFrame) -> list[Column]:
-    """A column of overlaps of ``text`` for each block of benchmark items.
+def _seed_table(texts: DataFrame, prefix: str, present: np.ndarray | None = None) -> DataFrame:
+    """A row for each seed of the column ``text``, with all other columns.
 
-    The number of blocks follows the size of the benchmark, so each is of bounded size.
+    Added are the seed, its place in the text, the text's number of words and the words around
+    the seed as hashes, 0 where the text has none. With ``present``, a map of seeds, only
+    seeds that may be in it are kept. Names of added columns but ``seed`` start with ``prefix``.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text")
-    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
-    columns = []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        index = benchmark.sparkSession.sparkContext.broadcast(index_items([tuple(r) for r in rows]))
-        columns.append(_overlaps_with(index)("text"))
-    return columns
+    others = [f for f in texts.schema.fields if f.name != "text"]
+    longs = [T.StructField(name, T.LongType()) for name in ("seed", f"{prefix}place", f"{prefix}words")]
+    schema = T.StructType([*others, *longs, T.StructField(f"{prefix}around", T.ArrayType(T.LongType()))])
+    shared = None if present is None else texts.sparkSession.sparkContext.broadcast(present)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offset = 0
+            for run in words.word_runs(batch["text"], words.ALPHANUMERIC):
+                hashes = words.word_hashes(run)
+                row_of = np.repeat(np.arange(len(run.bounds) - 1), np.diff(run.bounds))
+                for mask in MASKS:
+                    values = seeds(hashes, mask)
+                    kept = np.arange(len(values)) + SPAN <= run.bounds[row_of[: len(values)] + 1]
+                    if shared is not None:
+                        kept &= _may_be_present(shared.value, values)
+                    places = np.flatnonzero(kept)
+                    rows = row_of[places]
+                    first, end = run.bounds[rows], run.bounds[rows + 1]
+                    near = places[:, None] + np.arange(-_REACH, SPAN + _REACH)
+                    inside = (near >= first[:, None]) & (near < end[:, None])
+                    around = np.where(inside, hashes[np.clip(near, 0, max(len(hashes) - 1, 0))], np.uint64(0)) if len(places) else np.empty(0, np.uint64)
+                    lists = pa.ListArray.from_arrays(np.arange(len(places) + 1, dtype=np.int32) * _AROUND, around.ravel().view(np.int64))
+                    columns = [batch[f.name].take(pa.array(rows + offset)) for f in others]
+                    columns += [pa.array(x) for x in (values[places].view(np.int64), places - first, end - first)]
+                    yield pa.RecordBatch.from_arrays([*columns, lists], schema.names)
+                offset += len(run.bounds) - 1
+
+    return texts.mapInArrow(find, schema)
+
+
+def _seed_map(items: DataFrame) -> np.ndarray:
+    """Two bits for each seed, in a map whose size does not depend on the number of items."""
+    low = F.lit((1 << _MAP_BITS) - 1)
+    # Spark's bitmap functions count from 1.
+    bits = [F.col("seed").bitwiseAND(low) + 1, F.shiftrightunsigned("seed", _MAP_BITS).bitwiseAND(low) + 1]
+    buckets = (
+        items.select(F.explode(F.array(*bits)).alias("bit"))
+        .groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    )
+    present = np.zeros(((1 << _MAP_BITS) // _BITS_A_BUCKET, _BITS_A_BUCKET // 8), np.uint8)
+    for row in buckets.collect():
+        present[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    return present.ravel()
+
+
+@F.arrow_udf(T.StructType([T.StructField("start", T.LongType()), T.StructField("equal_words", T.LongType())]))
+def _best_window(around: pa.Array, item_around: pa.Array, item_words: pa.Array) -> pa.Array:
+    """Where, in the words around a seed, most words of a passage are equal, and how many."""
+    document, item = (a.flatten().to_numpy().reshape(-1, _AROUND) for a in (around, item_around))
+    widths = np.minimum(item_words.to_numpy(), OVERLAP_WORDS)
+    missing = (document == 0) | (item == 0)
+    sums = np.zeros((len(widths), _AROUND + 1), np.int64)
+    # A window in which either text has ended counts as negative.
+    np.cumsum(np.where(missing, -_AROUND, document == item), axis=1, out=sums[:, 1:])
+    start, equal = np.zeros(len(widths), np.int64), np.zeros(len(widths), np.int64)
+    for width in np.unique(widths).tolist():
+        rows = np.flatnonzero(widths == width)
+        windows = sums[rows, width:] - sums[rows, :-width]
+        start[rows] = windows.argmax(1)
+        equal[rows] = windows.max(1)
+    return pa.StructArray.from_arrays([pa.array(start), pa.array(equal)], ["start", "equal_words"])
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The columns of ``docs`` but its text, with item_row, item_id, word and equal_words, for each seed of an overlap."""
+    items = benchmark.select(F.monotonically_increasing_id().alias("item_row"), F.col("item_id").cast("bigint"), "text")
+    items = stored(_seed_table(items, "item_"), "benchmark-seeds")
+    found = stored(_seed_table(docs, "", _seed_map(items)), "document-seeds")
+    window = _best_window("around", "item_around", "item_words")
+    return (
+        spread_join(found, items, "seed", "inner")
+        .withColumn("window", window)
+        .where(F.col("window.equal_words") >= OVERLAP_SHARE * F.least("item_words", F.lit(OVERLAP_WORDS)))
+        .select(
+            *[c for c in docs.columns if c != "text"], "item_row", "item_id",
+            (F.col("place") - _REACH + F.col("window.start")).alias("word"), "window.equal_words",
+        )
+    )
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows (doc_id, item_id, word, equal_words) for each benchmark item that a document repeats.
 
     ``docs`` has (doc_id, text), ``benchmark`` (item_id, text). ``word`` is the document's
-    word, from 0, where the most similar 13 words begin, ``equal_words`` how many of them
-    are equal; items of 8 to 12 words are compared whole. Items with fewer words say too
-    little and are never found, as are null and empty texts. Repeated items and documents
-    are reported once for each row. Other columns are ignored.
+    word, from 0, where the most similar 13 words begin (the first of equals), ``equal_words``
+    how many of them are equal; items of 8 to 12 words are compared whole. Items with fewer
+    words say too little and are never found, as are null and empty texts. Repeated items and
+    documents are reported once for each row. Other columns are ignored.
     """
-    found = docs.select("doc_id", F.concat(*_overlap_columns(benchmark)).alias("overlaps"))
-    return found.select("doc_id", F.explode("overlaps").alias("o")).select("doc_id", "o.*")
+    found = _overlaps(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), benchmark)
+    best = F.max(F.struct("equal_words", (-F.col("word")).alias("back"))).alias("best")
+    return found.groupBy("row", "doc_id", "item_row", "item_id").agg(best).select("doc_id", "item_id", (-F.col("best.back")).alias("word"), "best.equal_words")
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that repeat no benchmark item."""
-    for overlaps in _overlap_columns(benchmark):
-        docs = docs.where(F.size(overlaps) == 0)
-    return docs
+    # Two hashes name a text; the stored list of them is broadcast only while it is small.
+    names = [F.xxhash64("text"), F.xxhash64(F.lit(1), "text")]
+    held = _overlaps(docs.select(names[0].alias("held_text"), names[1].alias("held_too"), "text"), benchmark)
+    held = stored(held.select("held_text", "held_too").distinct(), "texts-with-benchmark-items")
+    text = docs["text"]
+    return docs.join(held, (F.xxhash64(text) == held["held_text"]) & (F.xxhash64(F.lit(1), text) == held["held_too"]), "left_anti")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 from rows import documents
@@ -91,6 +92,51 @@ def test_leaks_with_replaced_words_are_found(spark):
     assert clean_documents(docs, benchmark.where("false")).count() == len(rows)
 
 
+def test_every_tolerated_replacement_is_found(spark):
+    rng = random.Random(13)
+    items, rows = [], []
+    for size, replaced in ((8, 1), (9, 1), (10, 2), (11, 2), (12, 2), (13, 2)):
+        item = prose(rng, size).split()
+        items.append((size, " ".join(item)))
+        for places in combinations(range(size), replaced):
+            quote = ["other" if i in places else word for i, word in enumerate(item)]
+            rows.append((len(rows), " ".join([prose(rng, 9), *quote, prose(rng, 9)]), size, size - replaced))
+        # One replaced word too many, and a quote that stops short of the passage.
+        rows.append((len(rows), " ".join(["other"] * (replaced + 1) + item[replaced + 1 :]), None, None))
+        rows.append((len(rows), " ".join(item[:-1]), None, None))
+    found = contaminated_documents(documents(spark, [r[:2] for r in rows]), spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(i, size, 9, equal) for i, _, size, equal in rows if size]
+
+
+def test_leaks_equal_those_of_comparing_all_windows(spark):
+    rng = random.Random(14)
+    items = [(i, " ".join(rng.choices("ab", k=rng.randrange(6, 30)))) for i in range(12)]
+    items.append(items[0])
+    rows = [(i, " ".join(rng.choices("ab", k=rng.randrange(0, 60)))) for i in range(60)]
+    rows += [(100, f"{prose(rng, 20000)} {items[1][1]} {prose(rng, 20000)}"), rows[0]]
+    expected = []
+    for doc_id, text in rows:
+        for item_id, item in items:
+            ours, theirs = text.split(), item.split()
+            width = min(13, len(theirs))
+            if width >= 8:
+                windows = {}
+                for j in range(len(theirs) - width + 1):
+                    for i in range(len(ours) - width + 1):
+                        if doc_id != 100 or ours[i] == theirs[j] or ours[i + 1] == theirs[j + 1]:
+                            equal = sum(a == b for a, b in zip(ours[i : i + width], theirs[j : j + width], strict=True))
+                            windows[i] = max(equal, windows.get(i, 0))
+                equal, back = max(((e, -i) for i, e in windows.items()), default=(0, 0))
+                if equal >= 0.8 * width:
+                    expected.append((doc_id, item_id, -back, equal))
+    docs, benchmark = documents(spark, rows), spark.createDataFrame(items, "item_id bigint, text string")
+    found = sorted(tuple(r) for r in contaminated_documents(docs, benchmark).collect())
+    assert found == sorted(expected) and len(found) > 20
+    held = {r[0] for r in expected}
+    assert sorted(r.doc_id for r in clean_documents(docs, benchmark).collect()) == sorted(i for i, _ in rows if i not in held)
+    assert contaminated_documents(docs.where("false"), benchmark).count() == 0
+
+
 def test_recurring_lines_are_dropped_from_documents(spark):
     rng = random.Random(5)
     texts = [(i, f"{prose(rng, 40)}\nPage {i} of the printed news letter archive\n{prose(rng, 40)}") for i in range(12)]
