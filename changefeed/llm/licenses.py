@@ -8,6 +8,7 @@ one of a surer rule is suppressed. Plain phrases of the base list are always rep
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from functools import cache
 from typing import NamedTuple
 
@@ -73,6 +74,27 @@ ATTRIBUTION_TERMS = {
 }
 ATTRIBUTION_VERSIONS = ("4 0", "3 0", "2 5", "2 0", "")
 
+#: Phrases that only stand in a license's own text or notice, after the word that must be present.
+#: "..." leaves out up to ``SKIPPED_BYTES`` of text. The longest phrase wins where they overlap.
+LICENSE_TEXTS = """
+hereby       mit           permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction
+hereby       bsl-1.0       permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license
+hereby       isc           permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies
+hereby       0bsd          permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
+hereby       postgresql    permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+redistribution bsd-3-clause redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met ... may be used to endorse or promote products derived from this software
+redistribution bsd-2-clause redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+unencumbered unlicense     this is free and unencumbered software released into the public domain
+warranty     zlib          this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software
+affero       agpl-3.0      gnu affero general public license as published by the free software foundation either version 3
+lesser       lgpl-3.0      gnu lesser general public license as published by the free software foundation either version 3
+lesser       lgpl-2.1      gnu lesser general public license as published by the free software foundation either version 2 1
+general      gpl-3.0       gnu general public license as published by the free software foundation either version 3
+general      gpl-2.0       gnu general public license as published by the free software foundation either version 2
+"""
+TEXT_SCORE = 0.98
+SKIPPED_BYTES = 2000
+
 #: Ways to state a license, surest first. A bare name may only mention it.
 STATEMENTS = {
     "spdx license identifier {}": 0.99,
@@ -98,7 +120,9 @@ class Rule(NamedTuple):
 
 def _pattern(phrase: str) -> re.Pattern[bytes]:
     """Match the phrase's words in a row, whatever separates them."""
-    return re.compile(rb"(?<!" + _WORD + rb")" + phrase.encode().replace(b" ", _GAP) + rb"(?!" + _WORD + rb")")
+    skipped = rb"[\x00-\xff]{1,%d}?(?<!" % SKIPPED_BYTES + _WORD + rb")"
+    words_in_row = phrase.encode().replace(b" ... ", b"...").replace(b" ", _GAP).replace(b"...", skipped)
+    return re.compile(rb"(?<!" + _WORD + rb")" + words_in_row + rb"(?!" + _WORD + rb")")
 
 
 @cache
@@ -108,21 +132,61 @@ def base_rules() -> tuple[Rule, ...]:
 
 @cache
 def signature_rules() -> tuple[Rule, ...]:
-    """Every statement of every license name, surest and longest first."""
-    names = []
+    """Every statement of every license name, and license texts, surest and longest first.
+
+    Besides their names, licenses are known by their SPDX identifiers. One of a single word,
+    such as MIT, only counts in a statement.
+    """
+    names, identifiers = [], set()
     for line in LICENSE_NAMES.strip().splitlines():
         keyword, label, phrases = line.split(None, 2)
         names += [(keyword, label, phrase.strip()) for phrase in phrases.split("|")]
+        identifiers.add((re.split("[-.]", label)[0], label, re.sub("[-.]", " ", label)))
     for terms, phrases in ATTRIBUTION_TERMS.items():
         for version in ATTRIBUTION_VERSIONS:
             label = f"cc-{terms}-{version.replace(' ', '.')}" if version else f"cc-{terms}"
             names.append(("cc", label, f"cc {terms.replace('-', ' ')} {version}".strip()))
             names += [("commons", label, f"creative commons {phrase.strip()}(?: international| unported)? {version}".strip()) for phrase in phrases.split("|")]
     rules = [(score, name, label, keyword, form) for keyword, label, name in names for form, score in STATEMENTS.items()]
+    known = {(label, name) for _, label, name in names}
+    rules += [
+        (score, name, label, keyword, form)
+        for keyword, label, name in sorted(identifiers) if (label, name) not in known
+        for form, score in STATEMENTS.items() if form != "{}" or " " in name
+    ]
+    for line in LICENSE_TEXTS.strip().splitlines():
+        keyword, label, phrase = line.split(None, 2)
+        rules.append((TEXT_SCORE, phrase, label, keyword, "{}"))
     rules.sort(key=lambda r: (-r[0], -len(r[1]), r[1]))
     return tuple(Rule(score, label, keyword.encode(), _pattern(form.format(name))) for score, name, label, keyword, form in rules)
 
 
+@cache
+def _keyword_pattern(keyword: bytes) -> re.Pattern[bytes]:
+    """Match words that start with the keyword."""
+    return re.compile(rb"(?<!" + _WORD + rb")" + keyword)
+
+
+class Spans:
+    """Spans of which none lies inside another, in order, so that both ends ascend."""
+
+    def __init__(self) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def add(self, start: int, end: int) -> bool:
+        """Add a span unless one that is already there contains it."""
+        place = bisect_right(self.starts, start)
+        if place and self.ends[place - 1] >= end:
+            return False
+        # Spans inside the new one follow it, but for one with the same start.
+        first = place - (place > 0 and self.starts[place - 1] == start)
+        last = max(first, bisect_right(self.ends, end))
+        self.starts[first:last] = [start]
+        self.ends[first:last] = [end]
+        return True
+
+
 class Finding(NamedTuple):
     start: int
     end: int
@@ -134,13 +198,14 @@ class Finding(NamedTuple):
 def find_licenses(text: bytes) -> list[Finding]:
     """The findings in a text whose letters A to Z are in lower case, as byte spans."""
     kept: list[Finding] = []
+    spans = Spans()
     keywords: dict[bytes, bool] = {}
     for rule in signature_rules():
         if rule.keyword not in keywords:
-            keywords[rule.keyword] = rule.keyword in text
+            keywords[rule.keyword] = rule.keyword in text and _keyword_pattern(rule.keyword).search(text) is not None
         if keywords[rule.keyword]:
             for match in rule.pattern.finditer(text):
-                if not any(k.start <= match.start() and match.end() <= k.end for k in kept):
+                if spans.add(*match.span()):
                     kept.append(Finding(*match.span(), rule.score, rule.label, False))
     for rule in base_rules():
         kept += [Finding(*match.span(), rule.score, rule.label, True) for match in rule.pattern.finditer(text)]
