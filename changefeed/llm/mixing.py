@@ -26,11 +26,14 @@ Path = tuple[str | None, ...]
 def share_budgets(capacities: Mapping[Path, int], weights: Mapping[Path, float], total: float) -> dict[Path, float]:
     """The budget of each leaf, given how many tokens each can supply.
 
-    ``weights`` has the weight of a node among its siblings, 1 where it is missing.
+    ``weights`` has the weight of a node among its siblings, 1 where it is missing. What lies
+    under a node of weight 0 is no supply.
     """
     supply: dict[Path, int] = defaultdict(int)
     children: dict[Path, set[Path]] = defaultdict(set)
     for leaf, tokens in capacities.items():
+        if any(weights.get(leaf[:depth], 1.0) <= 0 for depth in range(1, len(leaf) + 1)):
+            tokens = 0
         for depth in range(len(leaf), -1, -1):
             supply[leaf[:depth]] += tokens
             if depth:
@@ -77,7 +80,8 @@ def mix_sources(
     weight. In its last epoch a leaf takes documents in order for as long as they fit the
     budget, so it falls short by less than one document. A null in a level is a value of its
     own. Documents without text have no tokens and come along with the whole leaf or up to the
-    place where its budget ends. Rows that repeat id and text stay together.
+    place where its budget ends. Rows that repeat id and text stay together. A column ``epoch``
+    that ``docs`` has already is replaced.
     """
     spark = docs.sparkSession
     leaf = F.to_json(F.struct(*[F.col(c).cast("string").alias(f"l{i}") for i, c in enumerate(levels)]))
@@ -114,13 +118,15 @@ def mix_sources(
         .where("total > rest").groupBy("leaf").agg(F.min("place").alias("end"))
     )
     selection = spark.createDataFrame(plan.join(ends, "leaf", "left").select("leaf", "whole_epochs", "end").collect(), "leaf string, whole_epochs int, end bigint")
-    chosen = selection.select(F.struct("leaf", "whole_epochs", "end").alias("_leaf"))
-    whole = F.col("_leaf.whole_epochs")
-    partly = (whole < epochs) & (_place(whole, seed) < F.col("_leaf.end"))
+    # Longer than every column's name, so it is none of them.
+    helper = "_leaf".ljust(max(map(len, docs.columns)) + 1, "_")
+    chosen = selection.select(F.struct("leaf", "whole_epochs", "end").alias(helper))
+    whole = F.col(f"{helper}.whole_epochs")
+    partly = (whole < epochs) & (_place(whole, seed) < F.col(f"{helper}.end"))
     taken = whole + F.coalesce(partly, F.lit(False)).cast("int")
     return (
-        docs.join(F.broadcast(chosen), leaf == F.col("_leaf.leaf"))
+        docs.join(F.broadcast(chosen), leaf == F.col(f"{helper}.leaf"))
         .where(taken > 0)
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), taken)))
-        .drop("_leaf")
+        .drop(helper)
     )
