@@ -10,9 +10,18 @@ PART_TURNS = 256
 START, END = "<|im_start|>", "<|im_end|>\n"
 
 
+def _unmarked(text: Column) -> Column:
+    """The text with a backslash inside every opening of a marker, so that it can't start or end a turn.
+
+    Backslashes that already stand there stay, so taking one out gives the text back.
+    """
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
+
+
 def _header(speaker: Column, participant: Column) -> Column:
     """The participant speaks as the assistant; others are users who bear their names."""
-    role = F.when(speaker == participant, "assistant").when(speaker == "system", "system").otherwise(F.concat(F.lit("user name="), F.coalesce(speaker, F.lit("unknown"))))
+    name = _unmarked(F.regexp_replace(F.coalesce(speaker, F.lit("unknown")), r"[\r\n]+", " "))
+    role = F.when(speaker == participant, "assistant").when(speaker == "system", "system").otherwise(F.concat(F.lit("user name="), name))
     return F.concat(F.lit(START), role, F.lit("\n"))
 
 
@@ -27,13 +36,14 @@ def rotate_perspectives(conversations: DataFrame) -> DataFrame:
     255 and so on; the parts of a dialogue in order are the whole of it.
 
     Turns are ordered by number, then speaker and text; repeated rows stay repeated. A null
-    text is empty, a null speaker is the user "unknown" and no participant, and a null turn
+    text is empty, markers inside texts and names are broken by a backslash (``<\\|``), line breaks
+    in names are spaces, a null speaker is the user "unknown" and no participant, and a null turn
     number comes first, in part 0. Rows without a conversation id are left out. Other columns
     are ignored.
     """
     turns = conversations.where("conv_id IS NOT NULL").select(
         "conv_id", F.floor(F.coalesce("turn", F.lit(0)) / PART_TURNS).alias("part"),
-        F.struct("turn", "role", F.coalesce("text", F.lit("")).alias("text")).alias("said"),
+        F.struct("turn", "role", F.coalesce(_unmarked(F.col("text")), F.lit("")).alias("text")).alias("said"),
     )
     participants = turns.select("conv_id", F.col("said.role").alias("participant")).where("participant IS NOT NULL AND participant != 'system'").distinct()
     parts = turns.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("said")).alias("turns"))
