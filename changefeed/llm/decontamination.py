@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from changefeed.config import stored
 from changefeed.llm import words
+from changefeed.llm.membership import may_be_present, membership_map
 from changefeed.operators.skew import spread_join
 
 #: Masks over eight consecutive words: 1 counts, 0 is ignored.
@@ -30,9 +31,6 @@ OVERLAP_SHARE = 0.8
 # A passage around a seed reaches so many words further on either side.
 _REACH = OVERLAP_WORDS - SPAN
 _AROUND = SPAN + 2 * _REACH
-# Documents drop most seeds that no item has by looking up two bits in a map of this size (8 MB).
-_MAP_BITS = 26
-_BITS_A_BUCKET = 8 * 4096
 
 
 def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
@@ -45,14 +43,6 @@ def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     return words.mix(total)
 
 
-def _may_be_present(present: np.ndarray, values: np.ndarray) -> np.ndarray:
-    low = np.uint64((1 << _MAP_BITS) - 1)
-    found = np.ones(len(values), bool)
-    for bit in (values & low, (values >> np.uint64(_MAP_BITS)) & low):
-        found &= (present[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-    return found
-
-
 def _seed_table(texts: DataFrame, prefix: str, present: np.ndarray | None = None) -> DataFrame:
     """A row for each seed of the column ``text``, with all other columns.
 
@@ -75,7 +65,7 @@ def _seed_table(texts: DataFrame, prefix: str, present: np.ndarray | None = None
                     values = seeds(hashes, mask)
                     kept = np.arange(len(values)) + SPAN <= run.bounds[row_of[: len(values)] + 1]
                     if shared is not None:
-                        kept &= _may_be_present(shared.value, values)
+                        kept &= may_be_present(shared.value, values)
                     places = np.flatnonzero(kept)
                     rows = row_of[places]
                     first, end = run.bounds[rows], run.bounds[rows + 1]
@@ -91,22 +81,6 @@ def _seed_table(texts: DataFrame, prefix: str, present: np.ndarray | None = None
     return texts.mapInArrow(find, schema)
 
 
-def _seed_map(items: DataFrame) -> np.ndarray:
-    """Two bits for each seed, in a map whose size does not depend on the number of items."""
-    low = F.lit((1 << _MAP_BITS) - 1)
-    # Spark's bitmap functions count from 1.
-    bits = [F.col("seed").bitwiseAND(low) + 1, F.shiftrightunsigned("seed", _MAP_BITS).bitwiseAND(low) + 1]
-    buckets = (
-        items.select(F.explode(F.array(*bits)).alias("bit"))
-        .groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    )
-    present = np.zeros(((1 << _MAP_BITS) // _BITS_A_BUCKET, _BITS_A_BUCKET // 8), np.uint8)
-    for row in buckets.collect():
-        present[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
-    return present.ravel()
-
-
 @F.arrow_udf(T.StructType([T.StructField("start", T.LongType()), T.StructField("equal_words", T.LongType())]))
 def _best_window(around: pa.Array, item_around: pa.Array, item_words: pa.Array) -> pa.Array:
     """Where, in the words around a seed, most words of a passage are equal, and how many."""
@@ -129,7 +103,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The columns of ``docs`` but its text, with item_row, item_id, word and equal_words, for each seed of an overlap."""
     items = benchmark.select(F.monotonically_increasing_id().alias("item_row"), F.col("item_id").cast("bigint"), "text")
     items = stored(_seed_table(items, "item_"), "benchmark-seeds")
-    found = stored(_seed_table(docs, "", _seed_map(items)), "document-seeds")
+    found = stored(_seed_table(docs, "", membership_map(items, "seed")), "document-seeds")
     window = _best_window("around", "item_around", "item_words")
     return (
         spread_join(found, items, "seed", "inner")
