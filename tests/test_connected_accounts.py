@@ -4,7 +4,9 @@ from collections import Counter, defaultdict
 
 import pytest
 from datasets import data_dir, odd_dir
+from pyspark.sql import functions as F
 
+from changefeed.operators.components import _nearest, connected_components
 from changefeed.plans.reports import connected_accounts
 from changefeed.tables import read_table
 
@@ -37,3 +39,23 @@ def test_groups_equal_those_of_walking_the_links(spark, folder):
     found = connected_accounts(spark, folder).collect()
     assert len(found) == len({r.account_id for r in found})
     assert {r.account_id: (r.group_id, r.accounts) for r in found} == expected_groups(accounts, relations)
+
+
+def test_links_of_a_hot_node_are_spread_over_tasks(spark):
+    # Half of all links lead to one node; the others form chains of two.
+    hot = spark.range(1, 150_001).selectExpr("id AS a", "0L AS b")
+    links = hot.unionByName(spark.range(200_000, 350_000).selectExpr("2 * id AS a", "2 * id + 1 AS b"))
+    with_settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in with_settings}
+    try:
+        for name, value in with_settings.items():
+            spark.conf.set(name, value)
+        near = _nearest(links.selectExpr("b AS u", "a AS v"), hot_nodes=True)
+        rows = sorted(r["count"] for r in near.groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(rows) == 300_000 and rows[-1] < 3 * rows[len(rows) // 2]
+    found = connected_components(links, "a", "b", hot_nodes=True)
+    assert found.where("component = 0").count() == 150_001
+    assert found.where("component > 0").selectExpr("count(*)", "count(DISTINCT component)").first()[:] == (300_000, 150_000)
