@@ -10,9 +10,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changefeed.config import stored
 from changefeed.operators import profiling
 from changefeed.operators.components import connected_components
 from changefeed.operators.skew import spread_join
+from changefeed.operators.states import book_movements
 from changefeed.tables import read_table
 
 FEED_TABLES = ("accounts", "relations", "addresses", "branches", "feed_lines")
@@ -367,11 +369,50 @@ def connected_accounts(spark: SparkSession, folder: str) -> DataFrame:
     relations = read_table(spark, folder, "relations")
     # The leading letters keep the two kinds of id apart and let accounts sort before parties.
     links = relations.select(F.concat(F.lit("a"), "account_id").alias("account"), F.concat(F.lit("p"), "party_id").alias("party"))
-    groups = connected_components(links, "account", "party").where("node LIKE 'a%'")
+    groups = connected_components(links, "account", "party", hot_nodes=True).where("node LIKE 'a%'")
     groups = groups.selectExpr("substr(node, 2) AS account_id", "substr(component, 2) AS group_id")
     ids = read_table(spark, folder, "accounts").select("account_id").unionByName(relations.select("account_id"))
     placed = (
         ids.where("account_id IS NOT NULL").distinct().join(groups, "account_id", "left")
         .select("account_id", F.coalesce("group_id", "account_id").alias("group_id"))
     )
-    return placed.join(placed.groupBy("group_id").agg(F.count("*").alias("accounts")), "group_id").select("account_id", "group_id", "accounts")
+    # One group may hold most accounts.
+    placed = stored(placed, "account-groups")
+    sizes = placed.groupBy("group_id").agg(F.count("*").alias("accounts"))
+    return spread_join(placed, sizes, "group_id", "inner").select("account_id", "group_id", "accounts")
+
+
+def branch_book_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each branch's book of open accounts changed from delivery day to delivery day."""
+    return book_movements(read_table(spark, folder, "accounts"))
+
+
+BRANCH_BOOK_MOVEMENTS_SQL = """
+WITH states AS (
+  SELECT account_id, load_date, CASE WHEN active_ind = 1 THEN coalesce('b' || branch_code, '') END AS book,
+         lead(load_date) OVER (PARTITION BY account_id ORDER BY load_date) AS until
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY account_id, load_date
+          ORDER BY active_ind DESC NULLS LAST, source_sys DESC NULLS LAST, account_start_date DESC NULLS LAST,
+                   legal_title_1 DESC NULLS LAST, legal_title_2 DESC NULLS LAST, tax_id_type DESC NULLS LAST,
+                   tax_id DESC NULLS LAST, branch_code DESC NULLS LAST) AS pick
+        FROM accounts WHERE account_id IS NOT NULL)
+  WHERE pick = 1),
+days AS (SELECT load_date, lag(load_date) OVER (ORDER BY load_date) AS previous FROM (SELECT DISTINCT load_date FROM states)),
+held AS (
+  SELECT d.load_date, s.account_id, s.book
+  FROM days d JOIN states s ON d.load_date >= s.load_date AND (s.until IS NULL OR d.load_date < s.until)
+  WHERE s.book IS NOT NULL),
+before AS (SELECT d.load_date, h.account_id, h.book FROM held h JOIN days d ON h.load_date = d.previous),
+pairs AS (
+  SELECT load_date, h.book AS book, b.book AS old FROM held h FULL JOIN before b USING (load_date, account_id)),
+sides AS (
+  SELECT load_date, book, 0 AS opening, (old IS NULL)::INT AS opened, (old <> book)::INT AS moved_in, 0 AS closed, 0 AS moved_out, 1 AS closing
+  FROM pairs WHERE book IS NOT NULL
+  UNION ALL
+  SELECT load_date, old, 1, 0, 0, (book IS NULL)::INT, (old <> book)::INT, 0 FROM pairs WHERE old IS NOT NULL)
+SELECT load_date, CASE WHEN book <> '' THEN substr(book, 2) END AS branch_code,
+       sum(opening)::BIGINT AS opening, sum(opened)::BIGINT AS opened, coalesce(sum(moved_in), 0)::BIGINT AS moved_in,
+       sum(closed)::BIGINT AS closed, coalesce(sum(moved_out), 0)::BIGINT AS moved_out, sum(closing)::BIGINT AS closing
+FROM sides GROUP BY load_date, book
+"""
