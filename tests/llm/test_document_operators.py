@@ -17,7 +17,7 @@ from changefeed.llm.licenses import Spans, scan_licenses
 from changefeed.llm.line_templates import drop_recurring_lines
 from changefeed.llm.mixing import mix_sources, share_budgets
 from changefeed.llm.quality import score_quality
-from changefeed.llm.secret_scan import scan_secrets, secret_candidates
+from changefeed.llm.secret_scan import common_words, scan_secrets, secret_candidates
 from changefeed.llm.toxicity import score_toxicity
 
 ODD = [(None, "no id here"), (900, None), (901, ""), (902, " \n\t"), (903, "same"), (903, "same")]
@@ -249,21 +249,41 @@ def test_secrets_are_told_from_other_strings(spark):
         # Made-up credentials and addresses.
         token = "".join(rng.choices("0123456789abcdef", k=32))
         rows.append((i, f'the token = "{token}" was set' if i % 2 else f"write to user{i}.name@mail{i}.example.com soon"))
-    candidates = secret_candidates(documents(spark, rows + ODD))
-    findings = candidates.where("doc_id < 80").withColumn("label", F.col("doc_id") % 2)
-    found = scan_secrets(documents(spark, rows + ODD), findings).collect()
+    docs = with_clashing_columns(documents(spark, rows + ODD))
+    dictionary = common_words(docs)
+    findings = secret_candidates(docs, dictionary).where("doc_id < 80").withColumn("label", F.col("doc_id") % 2)
+    found = scan_secrets(docs, findings, dictionary).collect()
     assert len(found) == 120 and all(r.secret == (r.doc_id % 2 == 1) for r in found)
 
 
 def test_findings_of_one_kind_and_empty_tables(spark):
     # A made-up credential.
     docs = documents(spark, [(1, 'the token = "0123456789abcdef0123456789abcdef" was set'), *ODD])
-    candidates = secret_candidates(docs)
+    candidates = secret_candidates(docs, [])
     for label, score in ((0, 0.0), (1, 1.0), (None, 0.0)):
-        found = scan_secrets(docs, candidates.withColumn("label", F.lit(label).cast("int"))).collect()
+        found = scan_secrets(docs, candidates.withColumn("label", F.lit(label).cast("int")), []).collect()
         assert found and {(r.score, r.secret) for r in found} == {(score, score == 1)}
     empty = documents(spark, [])
-    assert scan_secrets(empty, secret_candidates(empty).withColumn("label", F.lit(1))).collect() == []
+    assert common_words(empty) == []
+    assert scan_secrets(empty, secret_candidates(empty, []).withColumn("label", F.lit(1)), []).collect() == []
+
+
+def test_strings_that_may_be_secrets(spark):
+    # Made-up passwords, with and without digits, and ordinary words beside them.
+    cases = {
+        "password: hunter, said the keeper": ["hunter,"], "password=correcthorse": ["password=correcthorse"], "Token = abc now": ["abc"],
+        "use CorrectHorseBattery instead": ["CorrectHorseBattery"], "extraordinarily well-known people's MONKEYS": [], "the key idea is plain": [],
+        f"{'plain ' * 100_000}a1b2c3d4": ["a1b2c3d4"], "x" * 500_000: [], "aB" * 200_000: ["aB" * 200_000], "password:": [],
+    }
+    found = secret_candidates(documents(spark, list(enumerate(cases))), ["correct", "horse"]).collect()
+    assert {i: [r.candidate for r in found if r.doc_id == i] for i in range(len(cases))} == dict(enumerate(cases.values()))
+    shares = {r.candidate: r.dictionary for r in found}
+    assert shares["CorrectHorseBattery"] == 12 / 19 and shares["a1b2c3d4"] == 0
+
+
+def test_dictionary_holds_the_words_of_most_documents(spark):
+    rows = [(1, "apple pear apple apple ox"), (2, "readApple PEAR"), (3, "pear fig fig"), *ODD]
+    assert common_words(documents(spark, rows), 4) == ["pear", "apple", "same", "fig"]
 
 
 def test_dialogue_from_each_side(spark):
