@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefeed.operators.skew import spread_join
@@ -83,3 +83,45 @@ def stack_metrics(row: DataFrame, metrics: Sequence[str], name_col: str = "metri
     """Turn a one-row frame of named numbers into rows of (``name_col``, ``value_col``)."""
     pairs = ", ".join(f"'{m}', CAST(`{m}` AS BIGINT)" for m in metrics)
     return row.selectExpr(f"stack({len(metrics)}, {pairs}) AS ({name_col}, {value_col})")
+
+
+def value_drift(df: DataFrame, name: str, day: str = "load_date") -> DataFrame:
+    """Rows (feed, column_name, load_date, overlap, new_rows): how each day's values differ from those of all days before.
+
+    ``overlap`` adds up, over the values of a column, the smaller of the value's shares of
+    the day's rows and of all earlier rows: 1 for the same mix, 0 for nothing in common.
+    ``new_rows`` counts the day's rows whose value is new. Null is a value; times are compared
+    as instants; rows without a day are left out, and the first day has nothing to compare.
+
+    Rows are counted per value and day inside each task first, so a value that most rows
+    share is one small row there. Shares are added up as whole numbers over a common
+    denominator, which gives the same result in any order.
+    """
+    dated = df.where(F.col(day).isNotNull())
+    instants = {f.name for f in df.schema.fields if f.dataType.typeName() == "timestamp"}
+    cells = [
+        F.struct(F.lit(c).alias("column_name"), (F.unix_micros(c) if c in instants else F.col(c)).cast("string").alias("value"))
+        for c in df.columns if c != day
+    ]
+    counts = dated.select(F.col(day).alias("load_date"), F.explode(F.array(*cells)).alias("cell")).groupBy("load_date", "cell.column_name", "cell.value").agg(
+        F.count("*").alias("rows")
+    )
+    before = (Window.unboundedPreceding, -1)
+    known = F.coalesce(F.sum("rows").over(Window.partitionBy("column_name", "value").orderBy("load_date").rowsBetween(*before)), F.lit(0))
+    # One row for each delivery day.
+    days = dated.groupBy(F.col(day).alias("load_date")).agg(F.count("*").alias("day_rows"))
+    days = days.withColumn("earlier_rows", F.sum("day_rows").over(Window.orderBy("load_date").rowsBetween(*before))).where("earlier_rows IS NOT NULL")
+
+    def product(a: str, b: str) -> Column:
+        return F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(18,0)")
+
+    shared = F.sum(F.least(product("rows", "earlier_rows"), product("known", "day_rows")))
+    return (
+        counts.withColumn("known", known).join(days, "load_date")
+        .groupBy("column_name", "load_date")
+        .agg(
+            (shared.cast("double") / F.first(product("day_rows", "earlier_rows")).cast("double")).alias("overlap"),
+            F.sum(F.when(F.col("known") == 0, F.col("rows")).otherwise(0)).alias("new_rows"),
+        )
+        .select(F.lit(name).alias("feed"), "column_name", "load_date", "overlap", "new_rows")
+    )

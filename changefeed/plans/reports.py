@@ -416,3 +416,44 @@ SELECT load_date, CASE WHEN book <> '' THEN substr(book, 2) END AS branch_code,
        sum(closed)::BIGINT AS closed, coalesce(sum(moved_out), 0)::BIGINT AS moved_out, sum(closing)::BIGINT AS closing
 FROM sides GROUP BY load_date, book
 """
+
+
+def feed_value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How the values of every feed column differ, day by day, from those delivered before.
+
+    A delivery with shifted columns, a new code list or a broken export shows here before
+    its events are published.
+    """
+    return reduce(DataFrame.unionByName, [profiling.value_drift(read_table(spark, folder, t), t) for t in ("accounts", "relations", "addresses")])
+
+
+FEED_VALUE_DRIFT_SQL = """
+WITH cells AS (
+  SELECT 'accounts' AS feed, load_date, column_name, value FROM (FROM
+    (SELECT load_date, CAST(COLUMNS(* EXCLUDE (load_date)) AS VARCHAR) FROM accounts)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (load_date)))))
+  UNION ALL
+  SELECT 'relations', load_date, column_name, value FROM (FROM
+    (SELECT load_date, CAST(COLUMNS(* EXCLUDE (load_date)) AS VARCHAR) FROM relations)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (load_date)))))
+  UNION ALL
+  SELECT 'addresses', load_date, column_name, value FROM (FROM
+    (SELECT load_date, CAST(COLUMNS(* EXCLUDE (load_date)) AS VARCHAR) FROM addresses)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (load_date)))))),
+counts AS (SELECT feed, column_name, load_date, value, count(*) AS n FROM cells WHERE load_date IS NOT NULL GROUP BY ALL),
+totals AS (SELECT feed, column_name, load_date, sum(n) AS n FROM counts GROUP BY ALL),
+pairs AS (
+  SELECT t.feed, t.column_name, t.load_date, t.n, sum(e.n) AS earlier
+  FROM totals t JOIN totals e ON e.feed = t.feed AND e.column_name = t.column_name AND e.load_date < t.load_date
+  GROUP BY ALL),
+known AS (
+  SELECT c.feed, c.column_name, c.load_date, c.value, c.n, coalesce(sum(e.n), 0) AS earlier
+  FROM counts c LEFT JOIN counts e
+    ON e.feed = c.feed AND e.column_name = c.column_name AND e.value IS NOT DISTINCT FROM c.value AND e.load_date < c.load_date
+  GROUP BY ALL)
+SELECT p.feed, p.column_name, p.load_date,
+       sum(least(k.n * p.earlier, k.earlier * p.n))::DOUBLE / any_value(p.n * p.earlier)::DOUBLE AS overlap,
+       sum(CASE WHEN k.earlier = 0 THEN k.n ELSE 0 END)::BIGINT AS new_rows
+FROM pairs p JOIN known k USING (feed, column_name, load_date)
+GROUP BY p.feed, p.column_name, p.load_date
+"""
