@@ -16,14 +16,13 @@ Everything lies in one folder on shared storage, the stream's checkpoint too.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
 
 from changefeed import schemas
 from changefeed.operators.states import daily_states
+from changefeed.streaming.batches import BatchTable
 
 VALUES = [c for c in schemas.ACCOUNTS.names if c not in ("load_date", "account_id")]
 HISTORY_COLUMNS = ["account_id", "valid_from", "valid_to", *VALUES]
@@ -47,68 +46,24 @@ def account_versions(accounts: DataFrame) -> DataFrame:
     return versions.select("account_id", "valid_from", next_one.alias("valid_to"), "state.*", "days")
 
 
-def _no_versions(spark: SparkSession) -> DataFrame:
-    return account_versions(spark.createDataFrame([], schemas.ACCOUNTS))
-
+class AccountHistory(BatchTable):
+    """The history table in ``folder``, updated by a stream of accounts rows."""
 
-class AccountHistory:
-    """The history table in ``folder``, updated by a stream."""
+    def table(self) -> DataFrame:
+        """The history after the last batch that was applied in full."""
+        return self._stored().select(HISTORY_COLUMNS)
 
-    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 20) -> None:
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.compact_every = compact_every
+    def _schema(self) -> T.StructType:
+        return account_versions(self.spark.createDataFrame([], schemas.ACCOUNTS)).schema
 
-    def start(self, accounts: DataFrame, available_now: bool = True) -> StreamingQuery:
-        """Apply the rows of the stream ``accounts`` from where the last run stopped."""
-        writer = accounts.writeStream.foreachBatch(self._apply).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(availableNow=True) if available_now else writer).start()
+    def _changes(self, rows: DataFrame, batch: int) -> DataFrame:
+        days = new = rows.select(schemas.ACCOUNTS.names).where(F.col("account_id").isNotNull())
+        if batch > 0:
+            known = self._written(batch - 1).join(new.select("account_id").distinct(), "account_id", "left_semi")
+            days = new.unionByName(known.withColumn("load_date", F.explode("days")).select(schemas.ACCOUNTS.names))
+        return account_versions(days)
 
-    def table(self) -> DataFrame:
-        """The history after the last batch that was applied in full."""
-        applied = f"{self.folder}/applied"
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(applied)
-        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
-            return _no_versions(self.spark).select(HISTORY_COLUMNS)
-        last = self.spark.read.schema("batch long").parquet(applied).agg(F.max("batch")).first()[0]
-        return self._latest(self._written(last)).select(HISTORY_COLUMNS)
-
-    def _apply(self, rows: DataFrame, batch: int) -> None:
-        new = rows.select(schemas.ACCOUNTS.names).where(F.col("account_id").isNotNull()).persist()
-        try:
-            days = new
-            if batch > 0:
-                known = self._written(batch - 1).join(new.select("account_id").distinct(), "account_id", "left_semi")
-                days = new.unionByName(known.withColumn("load_date", F.explode("days")).select(schemas.ACCOUNTS.names))
-            self._write(account_versions(days), "changes", batch)
-        finally:
-            new.unpersist()
-        if (batch + 1) % self.compact_every == 0:
-            self._write(self._latest(self._written(batch, whole_before=batch)), "whole", batch)
-        done = self.spark.range(1).select(F.lit(batch).cast("long").alias("batch"))
-        done.write.mode("overwrite").parquet(f"{self.folder}/applied/of={batch}")
-
-    def _write(self, versions: DataFrame, kind: str, batch: int) -> None:
-        versions.write.mode("overwrite").parquet(f"{self.folder}/{kind}/batch={batch}")
-
-    def _written(self, batch: int, whole_before: int | None = None) -> DataFrame:
-        """The histories written up to ``batch`` with the batch of each, from the last whole table on.
-
-        Outdated ones are among them; they hold no day that the latest one lacks.
-        ``whole_before`` leaves out a whole table of that batch or later.
-        """
-        tables = batch + 1 if whole_before is None else whole_before
-        whole = tables // self.compact_every * self.compact_every - 1
-        folders = [("whole", whole)] * (whole >= 0) + [("changes", number) for number in range(whole + 1, batch + 1)]
-        schema = _no_versions(self.spark).schema
-        parts = [
-            self.spark.read.schema(schema).parquet(f"{self.folder}/{kind}/batch={number}").withColumn("batch", F.lit(number))
-            for kind, number in folders
-        ]
-        return reduce(DataFrame.unionByName, parts)
-
-    @staticmethod
-    def _latest(written: DataFrame) -> DataFrame:
-        """Each account's latest history."""
+    def _latest(self, written: DataFrame) -> DataFrame:
+        """Each account's latest history; outdated ones hold no day that it lacks."""
         newest = F.max("batch").over(Window.partitionBy("account_id"))
         return written.withColumn("newest", newest).where("batch = newest").drop("batch", "newest")
