@@ -7,7 +7,8 @@ the integers that float32 holds exactly, and the signed score is put together ag
 its residues (Chinese remaindering).
 
 Anchors and rows meet as blocks. Only the blocks of anchors are copied, once for each
-block of rows; a task holds one block of each.
+block of rows; a task holds one block of each. Anchors are always shuffled: Spark
+estimates the size of their copies without the copying and would collect them on the driver.
 """
 
 from __future__ import annotations
@@ -203,13 +204,13 @@ def hard_negatives(
         def compared(chosen: DataFrame, compare, schema: str) -> DataFrame:
             # Each block of anchors meets every block of rows.
             copies = _blocks(chosen, "anchors", anchor_blocks).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))))
-            return others.join(copies, ["width", "block"]).select("anchors", "others").mapInArrow(compare, schema)
+            return others.join(copies.hint("merge"), ["width", "block"]).select("anchors", "others").mapInArrow(compare, schema)
 
         near = compared(chosen, _positives(positives), "anchor_id bigint, positive_id bigint, positive_score bigint")
         order = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
         near = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= positives)
         near = near.groupBy("anchor_id").agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
-        chosen = chosen.join(near, F.col("anchor_id") == F.col("vec_id")).select(*chosen.columns, "positives")
+        chosen = chosen.join(near.hint("merge"), F.col("anchor_id") == F.col("vec_id")).select(*chosen.columns, "positives")
 
         found = compared(
             chosen, _negatives(negatives, *window),

@@ -50,6 +50,19 @@ def test_equals_comparing_all_vectors(spark, monkeypatch):
     assert len(found) == len(set(found)) and {tuple(r) for r in found} == expected(rows, lambda i: i % 3 == 0)
 
 
+def test_copies_of_anchors_are_never_broadcast(spark, monkeypatch):
+    frame, plans = spark.createDataFrame([(*r, "x") for r in vectors(50)], SCHEMA), []
+    compare = type(frame).mapInArrow
+
+    def noted(blocks, *args):
+        plans.append(blocks._jdf.queryExecution().executedPlan().toString())
+        return compare(blocks, *args)
+
+    monkeypatch.setattr(type(frame), "mapInArrow", noted)
+    hard_negatives(frame, F.col("vec_id") % 3 == 0)
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_odd_rows(spark):
     good = vectors(40) + [(100, 1, [0.5] * 3), (101, 1, [0.5] * 3), (102, 2, [0.4] * 3)]
     v = [0.5] * 6
