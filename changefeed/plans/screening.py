@@ -15,12 +15,12 @@ def _plain_name(column: str) -> Column:
 
 
 def _with_one_left_out(name: Column) -> Column:
-    """The name, and what is left of it without each one of its characters.
+    """Hashes of the name and of what is left of it without each one of its characters.
 
     Names that differ by one added, missing or replaced character have one of these in common.
     """
     shorter = F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: F.concat(F.substr(name, F.lit(1), i - 1), F.substr(name, i + 1)))
-    return F.array_distinct(F.concat(F.array(name), shorter))
+    return F.array_distinct(F.transform(F.concat(F.array(name), shorter), lambda form: F.xxhash64(form)))
 
 
 def returning_holders(accounts: DataFrame) -> DataFrame:
@@ -33,17 +33,27 @@ def returning_holders(accounts: DataFrame) -> DataFrame:
 
     Accounts are counted per name before names are compared, so a very common name is one
     row. Only names that share a shortened form meet, and few distinct names can share one.
+    A name has about as many forms as characters, so forms travel as hashes and names as
+    numbers; whoever meets is then compared by name.
     """
     latest = largest_rows(accounts.where("account_id IS NOT NULL"), ["account_id"]).where("active_ind IN (0, 1)")
     names = F.array_distinct(F.filter(F.array(_plain_name("legal_title_1"), _plain_name("legal_title_2")), lambda name: name != ""))
     holders = stored(latest.groupBy("active_ind", names.alias("names")).agg(F.count("*").alias("accounts")), "holders")
 
-    named = holders.select("active_ind", "accounts", F.explode("names").alias("name")).groupBy("active_ind", "name").agg(F.sum("accounts").alias("accounts"))
-    named = named.withColumn("form", F.explode(_with_one_left_out(F.col("name"))))
-    opened = named.where("active_ind = 1").select("form", "name", F.col("accounts").alias("open_accounts"))
-    closed = named.where("active_ind = 0").select("form", F.col("name").alias("match"), F.col("accounts").alias("closed_accounts"))
-    matches = opened.join(closed, "form").drop("form").withColumn("distance", F.levenshtein("name", "match")).where("distance <= 1").distinct()
-    matches = stored(matches, "matching-names")
+    # Sums are null for names without open, or closed, accounts.
+    sums = [F.sum(F.when(F.col("active_ind") == active, F.col("accounts"))).alias(name) for active, name in ((1, "open_accounts"), (0, "closed_accounts"))]
+    named = holders.select("active_ind", "accounts", F.explode("names").alias("name")).groupBy("name").agg(*sums)
+    named = stored(named.withColumn("id", F.monotonically_increasing_id()), "names")
+    opened = named.where("open_accounts IS NOT NULL").select("id", "name", "open_accounts")
+    closed = named.where("closed_accounts IS NOT NULL").select(F.col("id").alias("match_id"), F.col("name").alias("match"), "closed_accounts")
+    form = F.explode(_with_one_left_out(F.col("name"))).alias("form")
+    other_form = F.explode(_with_one_left_out(F.col("match"))).alias("form")
+    # Spark would estimate the size of the forms by that of the names, and might broadcast them.
+    met = opened.select("id", form).join(closed.select("match_id", other_form).hint("merge"), "form").where("id <> match_id").select("id", "match_id").distinct()
+    near = met.join(opened, "id").join(closed, "match_id").withColumn("distance", F.levenshtein("name", "match")).where("distance = 1")
+    same = named.where("open_accounts IS NOT NULL AND closed_accounts IS NOT NULL").withColumns({"match": F.col("name"), "distance": F.lit(0)})
+    columns = ["name", "open_accounts", "match", "closed_accounts", "distance"]
+    matches = stored(near.select(columns).unionByName(same.select(columns)), "matching-names")
 
     # A closed account whose two names both match would count twice. Such names are no more
     # than two characters apart, so a common name has few partners here.

@@ -9,9 +9,10 @@ from datetime import date
 
 import pytest
 from datasets import data_dir, odd_dir
+from pyspark.sql import functions as F
 
 from changefeed import schemas
-from changefeed.plans.screening import returning_holders
+from changefeed.plans.screening import _with_one_left_out, returning_holders
 from changefeed.tables import read_table
 
 
@@ -60,3 +61,10 @@ def test_names_that_are_hardly_apart(spark):
     found = sorted(tuple(r) for r in returning_holders(accounts).collect())
     assert len(found) > 20 and found == expected(accounts.collect())
     assert returning_holders(accounts.where("false")).count() == 0
+
+
+def test_shortened_names_travel_as_hashes(spark):
+    forms = spark.range(1).select(*[_with_one_left_out(F.lit(name)).alias(name) for name in ("anna", "ana", "otto")])
+    assert {kind for _, kind in forms.dtypes} == {"array<bigint>"}
+    anna, ana, otto = map(set, forms.first())
+    assert len(anna) == 4 and anna & ana and not anna & otto
