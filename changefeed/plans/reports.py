@@ -363,14 +363,14 @@ FROM (
 def connected_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that shared parties connect, directly or over other accounts, with the size of their group.
 
-    A group is named by its smallest account id. Accounts and parties are nodes of one graph
-    with a link for each relation, so a party on very many accounts adds no pairs of accounts.
+    A group is named by its smallest account id. Each account is linked to the smallest one
+    of each of its parties, so a party on very many accounts adds no pairs of accounts, and
+    accounts that share no party are not in the graph at all.
     """
     relations = read_table(spark, folder, "relations")
-    # The leading letters keep the two kinds of id apart and let accounts sort before parties.
-    links = relations.select(F.concat(F.lit("a"), "account_id").alias("account"), F.concat(F.lit("p"), "party_id").alias("party"))
-    groups = connected_components(links, "account", "party", hot_nodes=True).where("node LIKE 'a%'")
-    groups = groups.selectExpr("substr(node, 2) AS account_id", "substr(component, 2) AS group_id")
+    held = relations.where("account_id IS NOT NULL AND party_id IS NOT NULL").select("account_id", "party_id")
+    links = spread_join(held, held.groupBy("party_id").agg(F.min("account_id").alias("first")), "party_id", "inner")
+    groups = connected_components(links, "account_id", "first", hot_nodes=True).toDF("account_id", "group_id")
     ids = read_table(spark, folder, "accounts").select("account_id").unionByName(relations.select("account_id"))
     placed = (
         ids.where("account_id IS NOT NULL").distinct().join(groups, "account_id", "left")

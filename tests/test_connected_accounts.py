@@ -6,7 +6,9 @@ import pytest
 from datasets import data_dir, odd_dir
 from pyspark.sql import functions as F
 
+from changefeed import schemas
 from changefeed.operators.components import _nearest, connected_components
+from changefeed.plans import reports
 from changefeed.plans.reports import connected_accounts
 from changefeed.tables import read_table
 
@@ -59,3 +61,21 @@ def test_links_of_a_hot_node_are_spread_over_tasks(spark):
     found = connected_components(links, "a", "b", hot_nodes=True)
     assert found.where("component = 0").count() == 150_001
     assert found.where("component > 0").selectExpr("count(*)", "count(DISTINCT component)").first()[:] == (300_000, 150_000)
+
+
+def test_only_accounts_that_share_a_party_are_in_the_graph(spark, scratch, monkeypatch):
+    held = [("a", "p"), ("b", "p"), ("c", "p"), ("d", "q"), ("d", "q"), ("e", None), (None, "p")]
+    columns = [c for c in schemas.RELATIONS.fieldNames() if c not in ("account_id", "party_id")]
+    rows = spark.createDataFrame(held, "account_id string, party_id string").select("*", *[F.lit(None).cast(schemas.RELATIONS[c].dataType).alias(c) for c in columns])
+    rows.write.parquet(f"{scratch}/relations.parquet")
+    spark.createDataFrame([], schemas.ACCOUNTS).write.parquet(f"{scratch}/accounts.parquet")
+    graphs = []
+
+    def noted(links, left, right, **options):
+        graphs.append({tuple(r) for r in links.select(left, right).where(F.col(left) != F.col(right)).collect()})
+        return connected_components(links, left, right, **options)
+
+    monkeypatch.setattr(reports, "connected_components", noted)
+    found = {tuple(r) for r in connected_accounts(spark, scratch).collect()}
+    assert found == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)}
+    assert graphs == [{("b", "a"), ("c", "a")}]
