@@ -23,3 +23,14 @@ def tokens(secret: str) -> Callable[[str], Column]:
         return None if value is None else hmac.digest(key, value.encode(), "sha256").hex()
 
     return token
+
+
+def token_lists(secret: str) -> Callable[[str], Column]:
+    """Like ``tokens``, for a column of lists of strings."""
+    key = secret.encode()
+
+    @F.udf("array<string>", useArrow=True)
+    def listed(values: list[str | None] | None) -> list[str | None] | None:
+        return None if values is None else [None if v is None else hmac.digest(key, v.encode(), "sha256").hex() for v in values]
+
+    return listed

@@ -68,3 +68,14 @@ def test_plans_do_not_show_the_secret(spark):
     assert feed.collect()[0] == (token("a"), None)
     assert SECRET not in feed._jdf.queryExecution().toString()
     assert SECRET.encode().hex() not in feed._jdf.queryExecution().toString().lower()
+
+
+def test_feeds_meet_before_tokens_take_the_place_of_values(spark):
+    handed = []
+    publish_pseudonymised_events(
+        *read_feeds(spark, data_dir("sf0.001")), SECRET, KafkaTopic("broker.example:9092", "events"), "key", "secret",
+        event_type="test", write=lambda messages, _options: handed.append(messages),
+    )
+    plan = handed[0]._jdf.queryExecution().executedPlan().toString()
+    # Plans start with the last step.
+    assert plan.rindex("ArrowEvalPython") < plan.index("Join") and SECRET not in plan
