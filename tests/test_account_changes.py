@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 from collections import defaultdict
 from datetime import timedelta, timezone
 from itertools import groupby
@@ -206,3 +207,11 @@ def test_key_hash_and_partition_sizes(spark):
     assert sizes == {p: (0, 0) for p in range(12)} | {3: (2, 8), 6: (1, 8), None: (1, 3)}
     total = topic_partition_sizes(spark, FOLDERS[0]).agg(F.count("*").alias("rows"), F.sum("messages").alias("messages")).first()
     assert tuple(total) == (13, active_account_messages(spark, FOLDERS[0]).count())
+
+
+def test_latest_accounts_are_shuffled_once(spark):
+    plan = state_events(*read_feeds(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    # One for the accounts and one for their relations.
+    assert len([keys for keys in shuffles if re.fullmatch(r"_?account_id#\d+", keys)]) == 2
+    assert not any("account_id" in keys and "_salt" in keys for keys in shuffles)
