@@ -215,3 +215,9 @@ def test_latest_accounts_are_shuffled_once(spark):
     # One for the accounts and one for their relations.
     assert len([keys for keys in shuffles if re.fullmatch(r"_?account_id#\d+", keys)]) == 2
     assert not any("account_id" in keys and "_salt" in keys for keys in shuffles)
+
+
+def test_states_of_all_days_take_one_shuffle_by_account(spark):
+    plan = state_changes(*read_feeds(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert shuffles and not any("load_date" in keys and "account_id" in keys for keys in shuffles)
