@@ -10,11 +10,13 @@ from itertools import combinations
 from pyspark.sql import functions as F
 from rows import documents
 
+from changefeed.llm import line_templates
 from changefeed.llm.chat import rotate_perspectives
 from changefeed.llm.decontamination import clean_documents, contaminated_documents
 from changefeed.llm.fingerprints import compare_fingerprints
 from changefeed.llm.licenses import Spans, scan_licenses
 from changefeed.llm.line_templates import drop_recurring_lines
+from changefeed.llm.membership import split_by_presence
 from changefeed.llm.mixing import mix_sources, share_budgets
 from changefeed.llm.quality import score_quality
 from changefeed.llm.secret_scan import common_words, scan_secrets, secret_candidates
@@ -179,6 +181,30 @@ def test_recurring_lines_are_dropped_from_documents(spark):
     assert drop_recurring_lines(docs).count() == len(texts + copies + ODD)
 
 
+def test_texts_stay_where_they_are_when_boilerplate_is_taken_out(spark, monkeypatch):
+    rng = random.Random(6)
+    texts = [(i, f"{prose(rng, 40)}\nread more of our news here" if i % 2 else prose(rng, 40)) for i in range(20)]
+    expected = {i: t.split("\n")[0] for i, t in texts} | {i: t for i, t in ODD if i is not None}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cleaned = drop_recurring_lines(documents(spark, texts + ODD))
+        assert "hashpartitioning" not in cleaned._jdf.queryExecution().executedPlan().toString()
+        assert {r.doc_id: r.text for r in cleaned.collect() if r.doc_id is not None} == expected
+        # With too many marks to broadcast, only texts that may be marked are shuffled.
+        monkeypatch.setattr(line_templates, "BROADCAST_LINES", 0)
+        assert {r.doc_id: r.text for r in drop_recurring_lines(documents(spark, texts + ODD)).collect() if r.doc_id is not None} == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rows_are_split_by_what_a_table_may_hold(spark):
+    rows = spark.range(5000).selectExpr("nullif(id, 7) AS id", "'wide' AS text")
+    possible, absent = split_by_presence(rows, F.xxhash64("id"), spark.range(0, 5000, 50).select(F.xxhash64("id")))
+    found, others = [r.id for r in possible.collect()], [r.id for r in absent.collect()]
+    assert set(range(0, 5000, 50)) <= set(found) and len(found) < 150
+    assert len(found) + len(others) == 5000 and possible.columns == absent.columns == rows.columns
+
+
 def test_lines_recur_however_full_their_leaf_is(spark):
     rng = random.Random(7)
     banner, notice = "read more of our news here", "see the full list of authors"
