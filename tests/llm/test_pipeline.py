@@ -50,6 +50,21 @@ def test_each_stage_does_its_work(spark, tables):
     assert ids["source mixing"] and ids["source mixing"] <= everything
 
 
+def test_documents_without_a_copy_are_not_shuffled(spark):
+    rng = random.Random(3)
+    docs = documents(spark, [(i, prose(rng, 40)) for i in range(400)] + [(None, "no id")])
+    docs = docs.unionByName(docs.where("doc_id < 5").withColumn("doc_id", F.col("doc_id") + 1000))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = pipeline.keep_one_of_each_group(spark, docs, "")
+        # Documents that are surely no copies take a branch of their own, without an exchange.
+        branch = kept._jdf.queryExecution().optimizedPlan().children().last().toString()
+        assert "LeftAnti" not in branch and "LeftOuter" in branch
+        assert sorted(r.doc_id for r in kept.where("doc_id IS NOT NULL").collect()) == list(range(400)) and kept.count() == 401
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_stages_accept_empty_tables(spark, tables):
     nothing = documents(spark, [])
     for name, stage in pipeline.STAGES:
