@@ -1,5 +1,5 @@
 """Streaming form of the event job: feed files land day by day, and each delivery day's
-events are published once all of its rows have arrived.
+events are published as its rows arrive, or once all of them have.
 
 How it works
 ------------
@@ -15,8 +15,10 @@ How it works
   Parquet files with one row per closed delivery day and its number of rows in each feed:
   a day is published once exactly those rows have landed, however late or in whatever
   order they come. Without it a day counts as complete when every feed has delivered a
-  day more than ``lateness_days`` later; that wait must cover the real lateness, since
-  rows arriving after it publish their day again.
+  day more than ``lateness_days`` later. With ``on_arrival`` no day is waited for.
+* Rows that arrive after their day was published publish again the messages that they
+  change, and only those: of the accounts that they or their parties' relations name.
+  With ``with_day`` the messages have their day, and ``latest_messages`` drops outdated ones.
 * Complete days are published in one job per micro-batch: the batch event job over the
   landed rows of those days, matching relations and addresses on the delivery day.
 * A day is marked published only after its messages were handed to the sink, so a
@@ -32,23 +34,56 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changefeed import schemas
+from changefeed.config import stored, temporary_tables
+from changefeed.operators.presence import split_by_presence
+from changefeed.operators.skew import spread_join
 from changefeed.plans.account_events import contract_messages
 from changefeed.sources.csv import CSV_DIALECT, NO_NULL_MARKER
 
 FEEDS = ("accounts", "relations", "addresses")
 Publisher = Callable[[DataFrame, int], None]
 PROGRESS_DDL = "feed string, load_date date, rows long"
-PUBLISHED_DDL = "load_date date, rows long"
+PUBLISHED_DDL = "load_date date, rows long, batch long"
 # One row per closed delivery day: the number of its rows in each feed.
 CONTROL_TOTALS_DDL = "load_date date, " + ", ".join(f"{feed} long" for feed in FEEDS)
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The ``rows`` whose delivery day and ``key`` are in ``keys``, stored with ``keep``.
+
+    The keys that both sides have are found first, without the other columns, so that most
+    rows without a match are not shuffled.
+    """
+    on = ["load_date", key]
+    shared = keep(spread_join(rows.select(on), keys, key, "left_semi", also=["load_date"]).distinct(), "shared-keys")
+    possible, _ = split_by_presence(rows, F.xxhash64(*on), shared.select(F.xxhash64(*on)))
+    return keep(spread_join(possible, shared, key, "left_semi", also=["load_date"]), "rows-with-keys")
+
+
+def latest_messages(topic: DataFrame) -> DataFrame:
+    """The messages of ``topic`` without those that a later batch published again.
+
+    ``topic`` has the columns ``(key, value, load_date, batch)``. An account's messages of one
+    delivery day are published again together, so those of its last batch hold.
+    Messages without a key are never published again.
+    """
+    batches = topic.groupBy("load_date", "key").agg(F.min("batch").alias("first"), F.max("batch").alias("last"))
+    again = stored(batches.where("first < last AND key IS NOT NULL").select("load_date", "key", "last"), "published-again")
+    at = F.xxhash64("load_date", "key")
+    possible, once = split_by_presence(topic, at, again.select(at))
+    latest = spread_join(possible, again, "key", also=["load_date"]).where("last IS NULL OR batch = last")
+    return latest.select(*topic.columns).unionAll(once)
+
+
 class IncrementalEventJob:
     """Publish each delivery day's account events as that day's feed files arrive."""
 
@@ -65,6 +100,8 @@ class IncrementalEventJob:
         files_per_trigger: int | None = None,
         keep_empty_strings: bool = True,
         run_at: str | None = None,
+        on_arrival: bool = False,
+        with_day: bool = False,
     ) -> None:
         missing = set(FEEDS) - set(landing)
         if missing:
@@ -79,6 +116,8 @@ class IncrementalEventJob:
         self.files_per_trigger = files_per_trigger
         self.keep_empty_strings = keep_empty_strings
         self.run_at = run_at
+        self.on_arrival = on_arrival
+        self.keep = ("load_date",) if with_day else ()
 
     # -- state layout -------------------------------------------------------------
 
@@ -146,6 +185,7 @@ class IncrementalEventJob:
                     .select(f"{feed}.*", F.lit(batch_id).alias("batch"))
                     .write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
+                    .option("compression", "zstd")
                     .partitionBy("load_date", "batch")
                     .parquet(self._landed(feed))
                 )
@@ -156,7 +196,7 @@ class IncrementalEventJob:
             landed[r.feed, r.load_date] = landed.get((r.feed, r.load_date), 0) + r.rows
         rows = [(feed, day, n) for (feed, day), n in landed.items()]
         spark.createDataFrame(rows, PROGRESS_DDL).coalesce(1).write.mode("overwrite").parquet(self._progress_of(batch_id))
-        self._publish_ready(spark, landed, batch_id, final=False)
+        self._publish_ready(spark, landed, batch_id, final=self.on_arrival)
 
     # -- progress -----------------------------------------------------------------
 
@@ -213,34 +253,87 @@ class IncrementalEventJob:
         for (_, day), n in landed.items():
             if day is not None:
                 rows[day] = rows.get(day, 0) + n
-        published = self._read_state(spark, self._published, PUBLISHED_DDL)
-        done = {}
-        if published is not None:
-            done = {r.load_date: r.rows for r in published.groupBy("load_date").agg(F.max("rows").alias("rows")).collect()}
+        done = {day: mark.rows for day, mark in self._last_published(spark).items()}
         complete = set(rows) if final else self._complete_days(spark, landed)
         return sorted(d for d in complete if rows.get(d, 0) > done.get(d, 0))
 
+    def _last_published(self, spark: SparkSession) -> dict[date, Row]:
+        """For each published day its number of ``rows`` and the last ``batch`` then landed."""
+        published = self._read_state(spark, self._published, PUBLISHED_DDL)
+        if published is None:
+            return {}
+        last = published.groupBy("load_date").agg(F.max("rows").alias("rows"), F.max("batch").alias("batch"))
+        return {r.load_date: r for r in last.collect()}
+
     def _publish_ready(
         self, spark: SparkSession, landed: Mapping[tuple[str, date], int], batch_id: int, final: bool
     ) -> list[date]:
         days = self.open_days(spark, landed, final)
         if not days:
             return []
-        feeds = [self._landed_rows(spark, f, [d for d in days if (f, d) in landed]) for f in FEEDS]
-        messages = contract_messages(*feeds, event_type=self.event_type, same_day=True, run_at=self.run_at)
-        self.publish(messages, batch_id)
-        marks = [(d, sum(landed.get((f, d), 0) for f in FEEDS)) for d in days]
+        since = {d: m.batch for d, m in self._last_published(spark).items() if d in days and m.batch is not None}
+        feeds = [self._landed_rows(spark, f, [d for d in days if (f, d) in landed and d not in since]) for f in FEEDS]
+        with temporary_tables(spark) as keep:
+            if since:
+                changed = self._changed_rows(spark, landed, since, keep)
+                feeds = [new.unionByName(again) for new, again in zip(feeds, changed)]
+            messages = contract_messages(
+                *feeds, event_type=self.event_type, same_day=True, run_at=self.run_at, keep=self.keep
+            )
+            self.publish(messages, batch_id)
+        marks = [(d, sum(landed.get((f, d), 0) for f in FEEDS), batch_id) for d in days]
         spark.createDataFrame(marks, PUBLISHED_DDL).coalesce(1).write.mode("append").parquet(self._published)
         return days
 
-    def _landed_rows(self, spark: SparkSession, feed: str, days: list[date]) -> DataFrame:
-        """The landed rows of ``feed`` for ``days``, reading only those days' folders."""
+    def _changed_rows(
+        self,
+        spark: SparkSession,
+        landed: Mapping[tuple[str, date], int],
+        since: Mapping[date, int],
+        keep: Callable[[DataFrame, str], DataFrame],
+    ) -> list[DataFrame]:
+        """The rows of each feed for the accounts that changed after the batch ``since`` of their day.
+
+        An account changes with a late row of its own, of its relations or of their parties' addresses.
+        """
+        accounts, relations, addresses = (
+            self._landed_rows(spark, f, [d for d in since if (f, d) in landed], ("batch",)) for f in FEEDS
+        )
+        days_of: dict[int, list[date]] = {}
+        for day, batch in since.items():
+            days_of.setdefault(batch, []).append(day)
+        is_late = reduce(or_, [F.col("load_date").isin(days) & (F.col("batch") > batch) for batch, days in days_of.items()])
+        late = [rows.where(is_late).drop("batch") for rows in (accounts, relations, addresses)]
+        accounts, relations, addresses = (rows.where(~is_late).drop("batch") for rows in (accounts, relations, addresses))
+        by_party = spread_join(
+            relations.select("load_date", "party_id", "account_id"),
+            late[2].select("load_date", "party_id"),
+            "party_id",
+            "left_semi",
+            also=["load_date"],
+        )
+        named = [rows.select("load_date", "account_id") for rows in (late[0], late[1], by_party)]
+        # An account without an id has no relations, so only its own arrival publishes it.
+        keys = keep(reduce(DataFrame.unionAll, named).where("account_id IS NOT NULL").distinct(), "changed-accounts")
+        relations = late[1].unionAll(rows_with_keys(relations, keys, "account_id", keep))
+        return [
+            late[0].unionAll(rows_with_keys(accounts, keys, "account_id", keep)),
+            relations,
+            late[2].unionAll(rows_with_keys(addresses, relations.select("load_date", "party_id"), "party_id", keep)),
+        ]
+
+    def _landed_rows(self, spark: SparkSession, feed: str, days: list[date], also: tuple[str, ...] = ()) -> DataFrame:
+        """The landed rows of ``feed`` for ``days``, reading only those days' folders.
+
+        ``also`` may name the column ``batch``, the batch that landed each row.
+        """
         schema = schemas.entity_schema(feed)
+        columns = [*schema.fields, *[T.StructField(c, T.LongType()) for c in also]]
         if not days:
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], T.StructType(columns))
         root = self._landed(feed)
         rows = spark.read.option("basePath", root).parquet(*[f"{root}/load_date={d.isoformat()}" for d in days])
-        return rows.select(*[F.col(c.name).cast(c.dataType) for c in schema.fields])
+        return rows.select(*[F.col(c.name).cast(c.dataType) for c in columns])
 
     def flush(self) -> list[date]:
         """Publish every day still open; call when no more rows will arrive for them."""

@@ -16,7 +16,7 @@ from changefeed.llm.decontamination import clean_documents, contaminated_documen
 from changefeed.llm.fingerprints import compare_fingerprints
 from changefeed.llm.licenses import Spans, scan_licenses
 from changefeed.llm.line_templates import drop_recurring_lines
-from changefeed.llm.membership import split_by_presence
+from changefeed.operators.presence import split_by_presence
 from changefeed.llm.mixing import mix_sources, share_budgets
 from changefeed.llm.quality import score_quality
 from changefeed.llm.secret_scan import common_words, scan_secrets, secret_candidates
